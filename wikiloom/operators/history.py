@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wikiloom.operators.crawls import complete_crawls, item_pages
-from wikiloom.operators.pages import (CRAWL_ORDER, apply_crawls, candidate_records,
+from wikiloom.operators.pages import (crawl_order, apply_crawls, candidate_records,
                                       chosen_per_crawl, crawl_items, current_edges)
 
 
@@ -28,7 +28,7 @@ def page_version_history(chosen: DataFrame) -> DataFrame:
 
 
 def _latest_per_space(log: DataFrame) -> DataFrame:
-    w = Window.partitionBy("space_key").orderBy(*CRAWL_ORDER)
+    w = Window.partitionBy("space_key").orderBy(*crawl_order())
     return (complete_crawls(log).withColumn("_r", F.row_number().over(w))
             .select("space_key", "crawl_id", "started_at", "_r"))
 

@@ -22,11 +22,17 @@ from wikiloom.operators.crawls import complete_crawls
 
 RECORD_NO_CONTENT = [c for c in P.RECORD_COLUMNS if c != "content"]
 
-# Order of records within one crawl, best first.
-WITHIN_CRAWL = [F.col("version").desc_nulls_last(), F.col("fetched_at").desc(),
-                F.col("item_id").desc()]
-# Order of crawls, latest first.
-CRAWL_ORDER = [F.col("started_at").desc(), F.col("crawl_id").desc()]
+
+
+def within_crawl() -> list[Column]:
+    """Order of one crawl's records of a page, best first."""
+    return [F.col("version").desc_nulls_last(), F.col("fetched_at").desc(),
+            F.col("item_id").desc()]
+
+
+def crawl_order() -> list[Column]:
+    """Order in which crawls apply, latest first."""
+    return [F.col("started_at").desc(), F.col("crawl_id").desc()]
 
 
 def unwrap_envelope(feed: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def _parsed(items: DataFrame, keep: list[str]) -> DataFrame:
     return items.select(*keep, P.unwrap_page("payload").alias("page"))
 
 
-def _is_record(page: Column) -> Column:
+def is_record(page: Column) -> Column:
     return page.isNotNull() & P.page_id(page).isNotNull() & P.has_title_key(page)
 
 
@@ -73,7 +79,7 @@ def page_records(feed: DataFrame) -> DataFrame:
     a page, with the defaults the ingest gives absent fields."""
     items = feed.dropDuplicates(["item_id"])
     parsed = _parsed(items, ["item_id", "space_key"])
-    return (parsed.where(_is_record(F.col("page")))
+    return (parsed.where(is_record(F.col("page")))
             .select("item_id", *P.record_columns(F.col("page"), F.col("space_key"))))
 
 
@@ -100,7 +106,7 @@ def candidate_records(items: DataFrame) -> DataFrame:
     stated edges."""
     parsed = _parsed(items, ["item_id", "crawl_id", "started_at", "fetched_at", "space_key"])
     page = F.col("page")
-    return (parsed.where(_is_record(page)).select(
+    return (parsed.where(is_record(page)).select(
         "item_id", "crawl_id", "started_at", "fetched_at",
         *P.record_columns(page, F.col("space_key"), with_content=False),
         P.edge_structs(page).alias("edges")))
@@ -113,7 +119,7 @@ def chosen_per_crawl(candidates: DataFrame) -> DataFrame:
     later per-page step reuse that partitioning without another shuffle.
     Repeated landed rows tie on every key and collapse here as well.
     """
-    w = Window.partitionBy("id", "crawl_id").orderBy(*WITHIN_CRAWL)
+    w = Window.partitionBy("id", "crawl_id").orderBy(*within_crawl())
     return (candidates.repartition("id")
             .withColumn("_rank", F.row_number().over(w))
             .where("_rank = 1").drop("_rank"))
@@ -121,7 +127,7 @@ def chosen_per_crawl(candidates: DataFrame) -> DataFrame:
 
 def apply_crawls(chosen: DataFrame) -> DataFrame:
     """Per page id, the chosen record of the last crawl that returned it."""
-    w = Window.partitionBy("id").orderBy(*CRAWL_ORDER)
+    w = Window.partitionBy("id").orderBy(*crawl_order())
     return (chosen.withColumn("_rank", F.row_number().over(w))
             .where("_rank = 1").drop("_rank"))
 
@@ -178,7 +184,7 @@ def full_refresh(feed: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]
     """Pages and hierarchy rebuilt from each space's latest complete crawl
     only; nothing from earlier crawls survives."""
     crawls = complete_crawls(log)
-    w = Window.partitionBy("space_key").orderBy(*CRAWL_ORDER)
+    w = Window.partitionBy("space_key").orderBy(*crawl_order())
     latest = crawls.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
     chosen = chosen_per_crawl(candidate_records(crawl_items(feed, latest)))
     return as_page_table(apply_crawls(chosen)), merge_edges(chosen)

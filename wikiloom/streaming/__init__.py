@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: feed monitoring, ingest, vector upkeep and
+prompt building as data arrives."""

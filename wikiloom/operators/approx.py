@@ -40,13 +40,25 @@ def _unit(df: DataFrame) -> DataFrame:
 
 
 def train_lists(vectors: DataFrame, lists: int, max_iter: int = 20) -> DataFrame:
-    """Centroids (list_id, embedding) of ``lists`` k-means lists over the
-    normalised vectors."""
+    """Unit-length centroids (list_id, embedding) of ``lists`` k-means lists
+    over the normalised vectors. Centroids are renormalised, so that both
+    list assignment and probing rank centroids by cosine (spherical
+    k-means); with raw MLlib centres the two rules would disagree."""
     feats = _unit(vectors).select(array_to_vector("embedding").alias("features"))
     model = KMeans(k=lists, seed=SEED, maxIter=max_iter, initMode="k-means||").fit(feats)
     spark = vectors.sparkSession
-    rows = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-    return spark.createDataFrame(rows, "list_id int, embedding array<double>"), model
+    rows = []
+    for i, c in enumerate(model.clusterCenters()):
+        size = math.sqrt(sum(float(x) * float(x) for x in c)) or 1.0
+        rows.append((i, [float(x) / size for x in c]))
+    return spark.createDataFrame(rows, "list_id int, embedding array<double>")
+
+
+def nearest_lists(vectors: DataFrame, key: str, centroids: DataFrame, n: int) -> DataFrame:
+    """(key, list_id) for the ``n`` centroids most similar to each vector."""
+    return (rank_top_k(score_blocks(vectors, centroids, n, qkey=key, ikey="list_id",
+                                    item_blocks=1), n, key, "list_id")
+            .select(key, "list_id"))
 
 
 def approx_top_k(questions: DataFrame, vectors: DataFrame, k: int = 5,
@@ -56,6 +68,7 @@ def approx_top_k(questions: DataFrame, vectors: DataFrame, k: int = 5,
     ``questions`` holds (question_id, embedding) and ``vectors`` holds
     (chunk_id, embedding), both usable. Every returned chunk is a candidate
     and every score exact; a question gets min(k, candidates probed) rows.
+    The centroid table is bounded by ``lists`` rows, not by the data.
     """
     n = vectors.count()
     if n == 0:
@@ -63,17 +76,10 @@ def approx_top_k(questions: DataFrame, vectors: DataFrame, k: int = 5,
                                        ikey="chunk_id"), k, "question_id", "chunk_id")
     lists = lists or default_lists(n)
     probes = min(lists, probes or default_probes(lists))
-    centroids, model = train_lists(vectors, lists)
-    assigned = (model.transform(_unit(vectors).select(
-        "chunk_id", array_to_vector("embedding").alias("features")))
-        .select("chunk_id", F.col("prediction").cast("int").alias("list_id")))
-    items = vectors.join(assigned, "chunk_id")
-    probe = (rank_top_k(score_blocks(questions, centroids, probes, qkey="question_id",
-                                     ikey="list_id", item_blocks=1), probes,
-                        "question_id", "list_id")
-             .select("question_id", "list_id"))
-    scoped_q = questions.join(probe, "question_id")
+    centroids = train_lists(vectors, lists)
+    items = vectors.join(nearest_lists(vectors, "chunk_id", centroids, 1), "chunk_id")
+    scoped_q = questions.join(nearest_lists(questions, "question_id", centroids, probes),
+                              "question_id")
     cands = score_blocks(scoped_q, items, k, qkey="question_id", ikey="chunk_id",
-                         scope="list_id", item_blocks=max(1, n // 16384 + 1))
+                         scope="list_id")
     return rank_top_k(cands, k, "question_id", "chunk_id")
-

@@ -110,12 +110,14 @@ def score_blocks(queries: DataFrame, items: DataFrame, k: int | None, *,
 
     q = queries.select(
         *fresh(qkey, "embedding", *scope_cols),
-        F.pmod(F.xxhash64(qkey), F.lit(query_blocks)).alias("_qb"),
+        F.pmod(F.xxhash64(qkey), F.lit(query_blocks)).cast("int").alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("_ib"))
     it = items.select(
         *fresh(ikey, "embedding", *scope_cols),
-        F.pmod(F.xxhash64(ikey), F.lit(item_blocks)).alias("_ib"),
+        F.pmod(F.xxhash64(ikey), F.lit(item_blocks)).cast("int").alias("_ib"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("_qb"))
+    # Both sides must agree on key types: cogroup hashes an int and a bigint
+    # of equal value to different partitions.
     group = [*scope_cols, "_qb", "_ib"]
     schema = (f"{qkey} {_type_of(queries, qkey)}, {ikey} {_type_of(items, ikey)}, "
               "score double")

@@ -3,7 +3,8 @@
 An item is JSON text. It is parsed once into a VARIANT, so that every later
 field lookup is a binary navigation on the JVM instead of a second parse.
 The key order of the top level, which a VARIANT does not keep, is read with
-``json_object_keys`` only for the few items that need the fallback scan.
+``json_object_keys`` only for the few items that need the fallback scan
+(wrapped items, with a handful of top-level keys).
 """
 
 from __future__ import annotations

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.vectors import norm
-from wikiloom.operators.retrieve import rank_top_k, score_blocks
+from wikiloom.operators.retrieve import (ITEM_BLOCK_ROWS, QUERY_BLOCK_ROWS, rank_top_k,
+                                         score_blocks)
 
 SEED = 7
 
@@ -35,8 +36,11 @@ def default_probes(lists: int) -> int:
 
 
 def _unit(df: DataFrame) -> DataFrame:
-    n = norm("embedding")
-    return df.withColumn("embedding", F.transform("embedding", lambda x: x / n))
+    # The norm is a column first: referenced inside the lambda it would be
+    # recomputed for every element.
+    return (df.withColumn("_norm", norm("embedding"))
+            .withColumn("embedding", F.transform("embedding", lambda x: x / F.col("_norm")))
+            .drop("_norm"))
 
 
 def train_lists(vectors: DataFrame, lists: int, max_iter: int = 20) -> DataFrame:
@@ -55,7 +59,8 @@ def train_lists(vectors: DataFrame, lists: int, max_iter: int = 20) -> DataFrame
 
 
 def nearest_lists(vectors: DataFrame, key: str, centroids: DataFrame, n: int) -> DataFrame:
-    """(key, list_id) for the ``n`` centroids most similar to each vector."""
+    """(key, list_id) for the ``n`` centroids most similar to each vector.
+    The centroid table has one row per list, so it forms a single block."""
     return (rank_top_k(score_blocks(vectors, centroids, n, qkey=key, ikey="list_id",
                                     item_blocks=1), n, key, "list_id")
             .select(key, "list_id"))
@@ -70,7 +75,13 @@ def approx_top_k(questions: DataFrame, vectors: DataFrame, k: int = 5,
     and every score exact; a question gets min(k, candidates probed) rows.
     The centroid table is bounded by ``lists`` rows, not by the data.
     """
-    n = vectors.count()
+    from wikiloom.session import shared_dir
+    shared_dir(vectors.sparkSession)
+    # Both inputs are read several times (sizing, training, assignment,
+    # scoring): materialise them once in the shared folder.
+    vectors = vectors.checkpoint()
+    questions = questions.checkpoint()
+    n, n_q = vectors.count(), questions.count()
     if n == 0:
         return rank_top_k(score_blocks(questions, vectors, k, qkey="question_id",
                                        ikey="chunk_id"), k, "question_id", "chunk_id")
@@ -81,5 +92,7 @@ def approx_top_k(questions: DataFrame, vectors: DataFrame, k: int = 5,
     scoped_q = questions.join(nearest_lists(questions, "question_id", centroids, probes),
                               "question_id")
     cands = score_blocks(scoped_q, items, k, qkey="question_id", ikey="chunk_id",
-                         scope="list_id")
+                         scope="list_id",
+                         query_blocks=max(1, math.ceil(n_q * probes / QUERY_BLOCK_ROWS)),
+                         item_blocks=max(1, math.ceil(n / ITEM_BLOCK_ROWS)))
     return rank_top_k(cands, k, "question_id", "chunk_id")

@@ -48,25 +48,27 @@ def dim_documents(stg: DataFrame, pages: DataFrame, hierarchy: DataFrame) -> Dat
                     F.size(words("content")).cast("bigint").alias("n_words")))
 
 
-def chunk_texts(text: Column, size: int = CHUNK_WORDS, overlap: int = CHUNK_OVERLAP) -> Column:
-    """Overlapping word windows of a text, as an array of chunk texts.
+def chunk_texts(word_array: Column, size: int = CHUNK_WORDS,
+                overlap: int = CHUNK_OVERLAP) -> Column:
+    """Overlapping word windows over an array of words, as chunk texts.
 
     Window i starts at word (size - overlap) * i, for every start up to
     max(n - overlap - 1, 0), and holds up to ``size`` words joined by single
-    spaces; together the windows cover every word, in order. Each window is
-    built once from the word array, so a long document is not copied once
-    per chunk.
+    spaces; together the windows cover every word, in order. ``word_array``
+    must be a column reference: an expression would be evaluated again
+    inside the lambda for every window.
     """
-    w = words(text)
-    n = F.size(w)
+    n = F.size(word_array)
     starts = F.sequence(F.lit(0), F.greatest(n - overlap - 1, F.lit(0)), F.lit(size - overlap))
-    chunks = F.transform(starts, lambda s: F.array_join(F.slice(w, s + 1, size), " "))
+    chunks = F.transform(starts, lambda s: F.array_join(F.slice(word_array, s + 1, size), " "))
     return F.when(n > 0, chunks).otherwise(F.array().cast("array<string>"))
 
 
 def _chunk(df: DataFrame, key: str, title: Column, text: Column, key_type: str) -> DataFrame:
-    exploded = df.select(F.col(key), title.alias("title"),
-                         F.posexplode(chunk_texts(text)).alias("chunk_index", "chunk_text"))
+    with_words = df.select(F.col(key), title.alias("title"), words(text).alias("_w"))
+    exploded = with_words.select(
+        F.col(key), "title",
+        F.posexplode(chunk_texts(F.col("_w"))).alias("chunk_index", "chunk_text"))
     return exploded.select(
         F.concat(F.col(key).cast("string"), F.lit(":"), F.col("chunk_index").cast("string"))
         .alias("chunk_id"),

@@ -147,13 +147,22 @@ def top_k_per_question(questions: DataFrame, chunks: DataFrame, k: int = 5, **bl
 
 
 def space_scoped_top_k(questions: DataFrame, chunks: DataFrame, chunk_spaces: DataFrame,
-                       k: int = 5, **blocks) -> DataFrame:
+                       k: int = 5, query_blocks: int | None = None,
+                       item_blocks: int | None = None) -> DataFrame:
     """Top-k per question; a question that names a space sees only chunks
     of pages in that space, the others see every chunk.
 
     ``questions`` holds (question_id, embedding, space_key) and
-    ``chunk_spaces`` (chunk_id, space_key).
+    ``chunk_spaces`` (chunk_id, space_key). Block counts come from the two
+    vector tables, not from the space join, so sizing them never computes
+    the chunk table. A space holding a third of all chunks is spread over
+    the vector blocks like the rest.
     """
+    if query_blocks is None:
+        query_blocks = _blocks(questions.count(), QUERY_BLOCK_ROWS)
+    if item_blocks is None:
+        item_blocks = _blocks(chunks.count(), ITEM_BLOCK_ROWS)
+    blocks = {"query_blocks": query_blocks, "item_blocks": item_blocks}
     scoped_q = questions.where(F.col("space_key").isNotNull())
     open_q = questions.where(F.col("space_key").isNull()).select("question_id", "embedding")
     scoped_items = chunks.join(chunk_spaces.where(F.col("space_key").isNotNull()), "chunk_id")

@@ -10,7 +10,7 @@ from wikiloom.operators import answer as AN
 from wikiloom.operators import embed as E
 from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
-from wikiloom.plans.curate import chunks_frame
+from wikiloom.plans.curate import staged_chunks
 from wikiloom.plans.retrieval import build_context
 from wikiloom.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def answer_questions(spark: SparkSession, tables_dir: str, encoder=None,
             .select("question_id", "embedding"))
     chunk_vecs = V.usable_chunk_vectors(read_table(spark, tables_dir, "chunk_vectors"))
     hits = R.top_k_per_question(qvec, chunk_vecs, k)
-    context = R.build_context(questions, R.lookup_chunks(hits, chunks_frame(spark, tables_dir)))
+    context = R.build_context(questions, R.lookup_chunks(hits, staged_chunks(spark, tables_dir)))
     prompts = AN.truncate_prompts(AN.question_prompts(questions, context))
     answers = AN.generate_answers(prompts, generator_factory)
     return (questions.select("question_id", "question")

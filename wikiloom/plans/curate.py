@@ -18,7 +18,7 @@ from wikiloom.operators import hierarchy as HY
 from wikiloom.plans.ingest import hierarchy_frame, pages_frame, run_ingest
 from wikiloom.session import fresh_dir
 from wikiloom.sources import snapshots
-from wikiloom.sources.tables import read_table
+from wikiloom.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,25 @@ def chunks_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.fct_chunks(documents_frame(spark, tables_dir))
 
 
+def stage(df: DataFrame, name: str, key: list[str] | None = None) -> DataFrame:
+    """Write a derived table once to the shared folder and read it back, for
+    jobs that read it more than once: later reads cost a scan instead of a
+    recomputation, and a lost executor cannot force the work to be redone."""
+    root = os.path.join(fresh_dir(df.sparkSession, name), name)
+    return snapshots.replace(df, root, key)
+
+
+def staged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage(documents_frame(spark, tables_dir), "dim_documents", ["page_id"])
+
+
+def staged_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage(chunks_frame(spark, tables_dir), "fct_chunks", ["chunk_id"])
+
+
 def fct_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the chunk table and write it keyed by chunk_id; rows read back."""
-    root = os.path.join(fresh_dir(spark, "chunks"), "fct_chunks")
-    return snapshots.replace(chunks_frame(spark, tables_dir), root, ["chunk_id"])
+    return staged_chunks(spark, tables_dir)
 
 
 def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,9 +67,9 @@ def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = pages_frame(spark, tables_dir)
-    hierarchy = hierarchy_frame(spark, tables_dir)
-    docs = M.dim_documents(M.stg_pages(pages), pages, hierarchy)
+    pages = stage(pages_frame(spark, tables_dir), "pages", ["id"])
+    hierarchy = stage(hierarchy_frame(spark, tables_dir), "hierarchy", ["page_id", "ancestor_id"])
+    docs = stage(M.dim_documents(M.stg_pages(pages), pages, hierarchy), "dim_documents", ["page_id"])
     return report_checks(M.data_checks(pages, hierarchy, docs, M.fct_chunks(docs),
                                        read_table(spark, tables_dir, "chunk_vectors")))
 
@@ -70,7 +85,7 @@ def report_checks(checks: DataFrame) -> DataFrame:
 
 
 def space_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = documents_frame(spark, tables_dir)
+    docs = staged_documents(spark, tables_dir)
     return M.space_summary(read_table(spark, tables_dir, "spaces"), docs, M.fct_chunks(docs))
 
 
@@ -113,14 +128,14 @@ def duplicate_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.near_duplicate_chunks(chunks_frame(spark, tables_dir))
+    return D.near_duplicate_chunks(staged_chunks(spark, tables_dir))
 
 
 def run_refresh(spark: SparkSession, tables_dir: str, warehouse: str) -> dict[str, str]:
     """The orchestrated refresh: ingest pages and hierarchy, build staging and
     documents, write the chunk table, then run and report the data tests.
     Each stage reads what the previous one committed."""
-    roots = run_ingest(spark, read_table(spark, tables_dir, "page_feed"),
+    roots = run_ingest(spark, spread(read_table(spark, tables_dir, "page_feed")),
                        read_table(spark, tables_dir, "crawl_log"), warehouse)
     pages = snapshots.read_latest(spark, roots["pages"], schemas.PAGE_RECORD)
     hierarchy = snapshots.read_latest(spark, roots["hierarchy"], schemas.HIERARCHY)

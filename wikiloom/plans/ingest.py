@@ -21,7 +21,7 @@ from wikiloom.operators import history as H
 from wikiloom.operators import pages as PG
 from wikiloom.session import fresh_dir
 from wikiloom.sources import snapshots
-from wikiloom.sources.tables import read_table
+from wikiloom.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ DEFAULT_AS_OF = "2024-07-01 00:00:00"
 
 
 def _feed(spark, d):
-    return read_table(spark, d, "page_feed")
+    return spread(read_table(spark, d, "page_feed"))
 
 
 def _log(spark, d):

@@ -11,7 +11,7 @@ from wikiloom.operators import approx as A
 from wikiloom.operators import dedupe as D
 from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
-from wikiloom.plans.curate import chunks_frame, documents_frame
+from wikiloom.plans.curate import stage, staged_chunks
 from wikiloom.sources.tables import read_table
 
 TOP_K = 5
@@ -64,8 +64,11 @@ def space_scoped_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_K) ->
     questions = (_question_vectors(spark, tables_dir)
                  .join(read_table(spark, tables_dir, "questions").select("question_id", "space_key"),
                        "question_id"))
-    chunk_spaces = (chunks_frame(spark, tables_dir).select("chunk_id", "page_id")
-                    .join(documents_frame(spark, tables_dir).select("page_id", "space_key"), "page_id")
+    from wikiloom.operators import curate as M
+    from wikiloom.plans.curate import documents_frame
+    docs = stage(documents_frame(spark, tables_dir), "dim_documents", ["page_id"])
+    chunk_spaces = (M.fct_chunks(docs).select("chunk_id", "page_id")
+                    .join(docs.select("page_id", "space_key"), "page_id")
                     .select("chunk_id", "space_key"))
     return R.space_scoped_top_k(questions, _chunk_vectors(spark, tables_dir), chunk_spaces, k)
 
@@ -75,7 +78,7 @@ def related_chunks(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> Data
 
 
 def lookup_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.lookup_chunks(top_k_per_question(spark, tables_dir), chunks_frame(spark, tables_dir))
+    return R.lookup_chunks(top_k_per_question(spark, tables_dir), staged_chunks(spark, tables_dir))
 
 
 def build_context(spark: SparkSession, tables_dir: str) -> DataFrame:

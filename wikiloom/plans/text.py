@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiloom.functions import text as T
-from wikiloom.sources.tables import read_table
+from wikiloom.sources.tables import read_table, spread
 
 
 def _html(spark, d):
-    return read_table(spark, d, "pages").select("page_id", "html")
+    return spread(read_table(spark, d, "pages").select("page_id", "html"))
 
 
 def strip_markup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wikiloom import schemas
 from wikiloom.operators import curate as M
 from wikiloom.operators import embed as E
 from wikiloom.operators import vectors as V
-from wikiloom.plans.curate import chunks_frame
+from wikiloom.plans.curate import chunks_frame, stage, staged_chunks
 from wikiloom.plans.ingest import pages_frame
 from wikiloom.session import fresh_dir
 from wikiloom.sources import snapshots
@@ -43,8 +43,9 @@ def orphan_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embedding_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.embedding_coverage(chunks_frame(spark, tables_dir), _vectors(spark, tables_dir),
-                                M.stg_pages(pages_frame(spark, tables_dir)))
+    pages = stage(pages_frame(spark, tables_dir).select("id", "updated"), "pages", ["id"])
+    stg = pages.select(F.col("id").alias("page_id"), M.parse_instant(F.col("updated")).alias("updated_at"))
+    return V.embedding_coverage(staged_chunks(spark, tables_dir), _vectors(spark, tables_dir), stg)
 
 
 def embedding_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def replace_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     chunk that exists; orphans are reported and not written."""
     latest = V.latest_chunk_vectors(_vectors(spark, tables_dir))
     root = os.path.join(fresh_dir(spark, "vectors"), "chunk_embeddings")
-    return store_vectors(latest, chunks_frame(spark, tables_dir), root)
+    return store_vectors(latest, staged_chunks(spark, tables_dir), root)
 
 
 def run_embed_and_store(spark: SparkSession, chunks: DataFrame, root: str,
@@ -96,7 +97,6 @@ def run_embed_and_store(spark: SparkSession, chunks: DataFrame, root: str,
 
 def embed_and_store_chunks(spark: SparkSession, tables_dir: str, encoder=None) -> DataFrame:
     root = os.path.join(fresh_dir(spark, "vectors"), "chunk_embeddings")
-    chunks_root = os.path.join(os.path.dirname(root), "fct_chunks")
-    chunks = snapshots.replace(chunks_frame(spark, tables_dir), chunks_root, ["chunk_id"])
+    chunks = staged_chunks(spark, tables_dir)
     return run_embed_and_store(spark, chunks, root, encoder).select(
         F.col("chunk_id"), F.col("embedding").cast(schemas.VECTOR_TABLE["embedding"].dataType))

@@ -95,7 +95,7 @@ def hierarchy_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, feed: DataFrame, crawl_log: DataFrame,
-               warehouse: str) -> dict[str, str]:
+               warehouse: str, rebuild: bool = False) -> dict[str, str]:
     """The ingest job: merge every complete crawl into the pages and
     hierarchy tables under ``warehouse`` and write the rejected items.
 
@@ -113,12 +113,29 @@ def run_ingest(spark: SparkSession, feed: DataFrame, crawl_log: DataFrame,
     pages_root = os.path.join(warehouse, "pages")
     edges_root = os.path.join(warehouse, "hierarchy")
     quarantine_root = os.path.join(warehouse, "quarantine")
-    snapshots.upsert(PG.as_page_table(PG.apply_crawls(chosen)), pages_root, ["id"])
-    snapshots.upsert(PG.merge_edges(chosen), edges_root, ["page_id", "ancestor_id"])
+    pages, edges = PG.as_page_table(PG.apply_crawls(chosen)), PG.merge_edges(chosen)
+    if not rebuild:
+        # Check both tables before writing either, so a conflict leaves both as they were.
+        snapshots.check_compatible(spark, pages_root, pages.schema, ["id"])
+        snapshots.check_compatible(spark, edges_root, edges.schema, ["page_id", "ancestor_id"])
+    snapshots.upsert(pages, pages_root, ["id"], rebuild=rebuild)
+    snapshots.upsert(edges, edges_root, ["page_id", "ancestor_id"], rebuild=rebuild)
     snapshots.replace(PG.quarantine_feed_items(feed, crawl_log), quarantine_root, ["item_id"])
     return {"pages": pages_root, "hierarchy": edges_root, "quarantine": quarantine_root}
 
 
+def run_ingest_with_rebuild(spark: SparkSession, feed: DataFrame, crawl_log: DataFrame,
+                            warehouse: str) -> dict[str, str]:
+    """The ingest job, rebuilding the raw tables from scratch once when the
+    load would change a stored key or column type; any other error, or a
+    second conflict, propagates."""
+    try:
+        return run_ingest(spark, feed, crawl_log, warehouse)
+    except snapshots.SchemaConflict as conflict:
+        log.warning("schema conflict, rebuilding the raw tables: %s", conflict)
+        return run_ingest(spark, feed, crawl_log, warehouse, rebuild=True)
+
+
 def ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest job into a fresh warehouse; the pages table read back."""
     roots = run_ingest(spark, _feed(spark, tables_dir), _log(spark, tables_dir),

@@ -10,12 +10,18 @@ DataFrames instead.
 
 from __future__ import annotations
 
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
+META = "_table"
+
+
+class SchemaConflict(Exception):
+    """A load would change a stored table's key or a column's type."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,16 +80,62 @@ def replace(df: DataFrame, root: str, key: list[str] | None = None) -> DataFrame
     keeps later keyed joins and lookups cheap."""
     spark = df.sparkSession
     path = write_version(df, root, sort_within=key)
+    if key:
+        write_meta(spark, root, key, df.schema)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def upsert(incoming: DataFrame, root: str, key: list[str]) -> DataFrame:
+def read_meta(spark: SparkSession, root: str) -> dict | None:
+    """The key and schema recorded with a table, or None for a new table."""
+    fs, jroot = _fs(spark, f"{root.rstrip('/')}/{META}")
+    if not fs.exists(jroot):
+        return None
+    row = spark.read.json(f"{root.rstrip('/')}/{META}").first()
+    return None if row is None else {"key": list(row["key"]),
+                                     "schema": StructType.fromJson(json.loads(row["schema"]))}
+
+
+def write_meta(spark: SparkSession, root: str, key: list[str], schema: StructType) -> None:
+    spark.createDataFrame([(key, json.dumps(schema.jsonValue()))], "key array<string>, schema string") \
+        .coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/{META}")
+
+
+def check_compatible(spark: SparkSession, root: str, incoming: StructType, key: list[str]) -> None:
+    """Raise SchemaConflict when loading ``incoming`` keyed by ``key`` would
+    change the stored key or the type of a stored column. New columns and
+    columns the load lacks are additive and allowed."""
+    meta = read_meta(spark, root)
+    if meta is None:
+        return
+    if meta["key"] != list(key):
+        raise SchemaConflict(f"{root}: key {meta['key']} would become {list(key)}")
+    stored = {f.name: f.dataType for f in meta["schema"].fields}
+    for f in incoming.fields:
+        if f.name in stored and stored[f.name] != f.dataType:
+            raise SchemaConflict(f"{root}: column {f.name} {stored[f.name].simpleString()} "
+                                 f"would become {f.dataType.simpleString()}")
+
+
+def upsert(incoming: DataFrame, root: str, key: list[str], rebuild: bool = False) -> DataFrame:
     """Keyed merge: incoming rows replace stored rows with the same key and
     stored rows without a match stay. Incoming rows must be unique on ``key``.
-    The merged table is written as a new version and returned as read back."""
+    The merged table is written as a new version and returned as read back.
+
+    A load that changes the stored key or a column type raises
+    SchemaConflict; columns added or dropped by the load merge with nulls.
+    With ``rebuild`` the stored rows are ignored and the table restarts from
+    the incoming rows under the new schema.
+    """
     spark = incoming.sparkSession
-    stored = read_latest(spark, root)
-    merged = incoming if stored is None else (
-        stored.select(*incoming.columns).join(incoming.select(*key), key, "left_anti")
-        .unionByName(incoming))
-    return replace(merged, root, key)
+    stored = None
+    if not rebuild:
+        check_compatible(spark, root, incoming.schema, key)
+        stored = read_latest(spark, root)
+    if stored is None:
+        merged = incoming
+    else:
+        kept = stored.join(incoming.select(*key), key, "left_anti")
+        merged = incoming.unionByName(kept, allowMissingColumns=True)
+    out = replace(merged, root, key)
+    write_meta(spark, root, key, merged.schema)
+    return out

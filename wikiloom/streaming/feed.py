@@ -29,7 +29,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
         reader = reader.option("maxFilesPerTrigger", max_files)
     sub = os.path.join(folder, name)
     if os.path.isdir(sub):
-        return reader.parquet(sub)
+        return reader.option("pathGlobFilter", "*.parquet").parquet(sub)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 

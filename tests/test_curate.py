@@ -96,3 +96,20 @@ def test_near_duplicates_against_all_pairs(spark):
     assert all(s >= 0.7 for s in got.values())
     assert len(true) > 40
     assert len(true & got.keys()) >= 0.95 * len(true)
+
+
+def test_label_case_variants(spark):
+    from wikiloom.operators import hierarchy as HY
+    pages = spark.createDataFrame(
+        [("1", "ENG", ["Runbook", "ops"]), ("2", "ENG", ["runbook", "runbook"]), ("3", "OPS", ["RUNBOOK"]),
+         ("4", "ENG", [])], "id string, space_key string, labels array<string>")
+    got = {(r.space_key, r.folded_label): (r.variants, r.pages)
+           for r in M.label_case_variants(HY.page_label_rows(pages), pages).collect()}
+    assert got == {("ENG", "runbook"): (["Runbook", "runbook"], 2)}
+
+
+def test_dangling_parents(spark):
+    from wikiloom.operators import hierarchy as HY
+    pages = spark.createDataFrame([("1", None, "A"), ("2", "1", "A"), ("3", "9", "B"), ("4", "3", "B")],
+                                  "id string, parent_id string, space_key string")
+    assert [tuple(r) for r in HY.dangling_parents(pages).collect()] == [("3", "9", "B")]

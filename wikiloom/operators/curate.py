@@ -158,3 +158,14 @@ def duplicate_chunks(chunks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_chunks"),
         F.array_sort(F.collect_list("chunk_id")).alias("chunk_ids"))
         .where("n_chunks >= 2").select("first_chunk_id", "n_chunks", "chunk_ids"))
+
+
+def label_case_variants(label_rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per space, labels that are equal once lower-cased but spelled in more
+    than one way ('Runbook', 'runbook'): the spellings, sorted, and the pages
+    carrying any of them."""
+    rows = label_rows.join(pages.select(F.col("id").alias("page_id"), "space_key"), "page_id")
+    return (rows.groupBy("space_key", F.lower("label").alias("folded_label")).agg(
+        F.array_sort(F.collect_set("label")).alias("variants"),
+        F.count_distinct("page_id").alias("pages"))
+        .where(F.size("variants") >= 2))

@@ -98,3 +98,12 @@ def subtree_sizes(pages: DataFrame) -> DataFrame:
             .join(children, "page_id", "left").join(below, "page_id", "left")
             .select("page_id", F.coalesce("children", F.lit(0)).cast("bigint").alias("children"),
                     F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
+
+
+def dangling_parents(pages: DataFrame) -> DataFrame:
+    """Stored pages whose parent id names no stored page: the parent was
+    deleted, moved out of every crawled space, or never crawled."""
+    ids = pages.select(F.col("id").alias("parent_id"))
+    return (pages.where(F.col("parent_id").isNotNull())
+            .join(ids, "parent_id", "left_anti")
+            .select(F.col("id").alias("page_id"), "parent_id", "space_key"))

@@ -94,6 +94,15 @@ def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.label_counts(HY.page_label_rows(pages), pages)
 
 
+def label_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = pages_frame(spark, tables_dir)
+    return M.label_case_variants(HY.page_label_rows(pages), pages)
+
+
+def dangling_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return HY.dangling_parents(pages_frame(spark, tables_dir))
+
+
 def page_ancestor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HY.page_ancestor_rows(pages_frame(spark, tables_dir))
 

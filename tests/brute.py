@@ -258,3 +258,107 @@ def closure(pages):
                 break
             cur, d = parent[cur], d + 1
     return out
+
+
+def chosen_ordered(feed, log):
+    best, cs = chosen(feed, log)
+    return best, cs, {cid: (c["started_at"], cid) for cid, c in cs.items()}
+
+
+def version_history(feed, log):
+    best, _, _ = chosen_ordered(feed, log)
+    out = {}
+    for (pid, cid), (rec, row, _) in best.items():
+        k = (pid, rec["version"])
+        lo, hi, crawls_seen = out.get(k, (row["fetched_at"], row["fetched_at"], set()))
+        crawls_seen.add(cid)
+        out[k] = (min(lo, row["fetched_at"]), max(hi, row["fetched_at"]), crawls_seen)
+    return {k: (a, b, len(c)) for k, (a, b, c) in out.items()}
+
+
+def deleted_pages(feed, log):
+    best, cs, order = chosen_ordered(feed, log)
+    latest = latest_per_space(cs)
+    last = {}
+    for (pid, cid), (rec, row, _) in best.items():
+        k = (pid, row["space_key"])
+        if k not in last or order[cid] > order[last[k][0]]:
+            last[k] = (cid, rec["version"])
+    return {k: v for k, v in last.items() if latest.get(k[1]) != v[0]}
+
+
+def changed_pages(feed, log):
+    best, cs, order = chosen_ordered(feed, log)
+    per_space = {}
+    for c in cs.values():
+        if c["complete"]:
+            per_space.setdefault(c["space_key"], []).append(order[c["crawl_id"]])
+    out = {}
+    for space, crawls_ in per_space.items():
+        if len(crawls_) < 2:
+            continue
+        crawls_.sort()
+        last, prev = crawls_[-1][1], crawls_[-2][1]
+        new = {pid: rec["version"] for (pid, cid), (rec, _, _) in best.items() if cid == last}
+        old = {pid: rec["version"] for (pid, cid), (rec, _, _) in best.items() if cid == prev}
+        for pid in new.keys() | old.keys():
+            if pid not in old:
+                out[(pid, space)] = ("new", None, new[pid])
+            elif pid not in new:
+                out[(pid, space)] = ("removed", old[pid], None)
+            elif old[pid] != new[pid]:
+                out[(pid, space)] = ("updated", old[pid], new[pid])
+    return out
+
+
+def stale_edges(feed, log):
+    best, cs = chosen(feed, log)
+    current = apply(best, cs)
+    stated = {(pid, anc) for pid, (_, _, es) in current.items() for anc, _ in es}
+    return {k: v for k, v in ingest_hierarchy(feed, log).items() if k not in stated}
+
+
+def crawl_status(feed, log):
+    out = {}
+    for r in log:
+        c = out.setdefault(r["crawl_id"], {"space_key": r["space_key"], "started": r["requested_at"],
+                                           "last": r["requested_at"], "requests": 0, "failed": 0,
+                                           "items": set(), "pages": set(), "complete": False})
+        c["started"] = min(c["started"], r["requested_at"])
+        c["last"] = max(c["last"], r["requested_at"])
+        c["requests"] += 1
+        c["failed"] += r["http_status"] != 200
+        c["complete"] |= r["http_status"] == 200 and r["result_count"] == 0
+    for row in feed:
+        c = out.get(row["crawl_id"])
+        if c is None:
+            continue
+        c["items"].add(row["item_id"])
+        page = page_of(row)
+        if page is not None and page.get("id") is not None:
+            c["pages"].add(text(page["id"]))
+    return {k: (c["space_key"], c["started"], c["last"], c["requests"], c["failed"],
+                len(c["items"]), len(c["pages"]), c["complete"]) for k, c in out.items()}
+
+
+def crawl_duplicates(feed):
+    seen = {}
+    for row in distinct_items(feed):
+        page = page_of(row)
+        if page is not None and page.get("id") is not None:
+            seen.setdefault((row["crawl_id"], text(page["id"])), set()).add(row["item_id"])
+    return {k: len(v) for k, v in seen.items() if len(v) >= 2}
+
+
+def flatten(feed):
+    out = {}
+    for row in distinct_items(feed):
+        ok, obj = parse(row["payload"])
+        if not ok:
+            continue
+        elements = obj if isinstance(obj, list) else [obj]
+        for seq, e in enumerate(elements):
+            page = unwrap(e)
+            if page is not None:
+                out[(row["item_id"], seq)] = text(page.get("id"))
+    return out

@@ -137,3 +137,61 @@ def test_rerun_changes_nothing(spark, tables, scratch):
     again = _spark_records(snapshots.read_latest(spark, roots["pages"]))
     assert first == again
     assert len(snapshots.committed_versions(spark, roots["pages"])) == 2
+
+
+def test_page_version_history(spark, tables):
+    folder, feed, log = tables
+    got = {(r.page_id, r.version): (r.first_seen_at, r.last_seen_at, r.n_crawls)
+           for r in ingest.page_version_history(spark, folder).collect()}
+    assert got == brute.version_history(feed, log)
+
+
+def test_deleted_pages(spark, tables):
+    folder, feed, log = tables
+    got = {(r.page_id, r.space_key): (r.last_crawl_id, r.last_version)
+           for r in ingest.deleted_pages(spark, folder).collect()}
+    assert got == brute.deleted_pages(feed, log)
+
+
+def test_changed_pages(spark, tables):
+    folder, feed, log = tables
+    got = {(r.page_id, r.space_key): (r.change, r.old_version, r.new_version)
+           for r in ingest.changed_pages(spark, folder).collect()}
+    assert got == brute.changed_pages(feed, log)
+
+
+def test_stale_hierarchy_edges(spark, tables):
+    folder, feed, log = tables
+    got = {(r.page_id, r.ancestor_id): r.level for r in ingest.stale_hierarchy_edges(spark, folder).collect()}
+    assert got == brute.stale_edges(feed, log)
+
+
+def test_crawl_status(spark, tables):
+    folder, feed, log = tables
+    got = {r.crawl_id: (r.space_key, r.started_at, r.last_request_at, r.requests, r.failed_requests,
+                        r.items, r.pages, r.complete)
+           for r in ingest.crawl_status(spark, folder).collect()}
+    assert got == brute.crawl_status(feed, log)
+
+
+def test_crawl_duplicate_items(spark, tables):
+    folder, feed, _ = tables
+    got = {(r.crawl_id, r.page_id): r.items for r in ingest.crawl_duplicate_items(spark, folder).collect()}
+    assert got == brute.crawl_duplicates(feed)
+
+
+def test_flatten_batches(spark, tables):
+    folder, feed, _ = tables
+    got = {(r.item_id, r.seq): r.page_id for r in ingest.flatten_batches(spark, folder).collect()}
+    assert got == brute.flatten(feed)
+
+
+def test_rest_page_scan_counts_match_requests(spark, tables):
+    folder, feed, log = tables
+    rows = ingest.rest_page_scan(spark, folder).collect()
+    per_request = {}
+    for r in brute.distinct_items(feed):
+        per_request[r["request_id"]] = per_request.get(r["request_id"], 0) + 1
+    ok = {r["request_id"]: r["result_count"] for r in log if r["http_status"] == 200}
+    assert len(rows) == sum(n for req, n in per_request.items() if req in ok)
+    assert all(per_request.get(req, 0) == n for req, n in ok.items() if n is not None)

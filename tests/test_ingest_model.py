@@ -107,7 +107,7 @@ def test_snapshot_as_of(spark, tables):
     folder, feed, log = tables
     moment = dt.datetime(2024, 7, 1)
     want = _pages_want(feed, log, lambda c: c["completed_at"] <= moment)
-    got = _spark_records(ingest.page_snapshot_as_of(spark, folder, "2024-07-01 00:00:00"))
+    got = _spark_records(ingest.page_snapshot_as_of(spark, folder, "2024-07-01T00:00:00Z"))
     assert got == want
 
 

@@ -191,8 +191,9 @@ def full_refresh(feed: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def snapshot_as_of(feed: DataFrame, log: DataFrame, moment) -> DataFrame:
-    """The pages table as it stood at ``moment``: only crawls whose first
-    completing request ran at or before it are applied."""
+    """The pages table as it stood at ``moment`` (a timestamp, or an
+    ISO-8601 string; give strings an offset such as 'Z' to pin the instant):
+    only crawls whose first completing request ran at or before it apply."""
     crawls = complete_crawls(log).where(F.col("completed_at") <= F.lit(moment).cast("timestamp"))
     chosen = chosen_per_crawl(candidate_records(crawl_items(feed, crawls)))
     return as_page_table(apply_crawls(chosen))

@@ -25,8 +25,9 @@ from wikiloom.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
-# A moment in the crawl year at which to show the pages table by default.
-DEFAULT_AS_OF = "2024-07-01 00:00:00"
+# A moment in the crawl year at which to show the pages table by default, as
+# an instant (with its offset, so the session time zone does not move it).
+DEFAULT_AS_OF = "2024-07-01T00:00:00Z"
 
 
 def _feed(spark, d):

@@ -24,7 +24,8 @@ class SchemaConflict(Exception):
     """A load would change a stored table's key or a column's type."""
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -32,7 +33,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Version folders of a table that hold a committed write, oldest first."""
-    fs, jroot = _fs(spark, root)
+    fs, jroot = filesystem(spark, root)
     if not fs.exists(jroot):
         return []
     jvm = spark.sparkContext._jvm
@@ -87,7 +88,7 @@ def replace(df: DataFrame, root: str, key: list[str] | None = None) -> DataFrame
 
 def read_meta(spark: SparkSession, root: str) -> dict | None:
     """The key and schema recorded with a table, or None for a new table."""
-    fs, jroot = _fs(spark, f"{root.rstrip('/')}/{META}")
+    fs, jroot = filesystem(spark, f"{root.rstrip('/')}/{META}")
     if not fs.exists(jroot):
         return None
     row = spark.read.json(f"{root.rstrip('/')}/{META}").first()

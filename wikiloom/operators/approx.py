@@ -43,12 +43,26 @@ def _unit(df: DataFrame) -> DataFrame:
             .drop("_norm"))
 
 
-def train_lists(vectors: DataFrame, lists: int, max_iter: int = 20) -> DataFrame:
+TRAIN_POINTS_PER_LIST = 256
+
+
+def train_lists(vectors: DataFrame, lists: int, max_iter: int = 20,
+                n_vectors: int | None = None) -> DataFrame:
     """Unit-length centroids (list_id, embedding) of ``lists`` k-means lists
     over the normalised vectors. Centroids are renormalised, so that both
     list assignment and probing rank centroids by cosine (spherical
-    k-means); with raw MLlib centres the two rules would disagree."""
-    feats = _unit(vectors).select(array_to_vector("embedding").alias("features"))
+    k-means); with raw MLlib centres the two rules would disagree.
+
+    Centroids are fitted on at most ``TRAIN_POINTS_PER_LIST`` vectors per
+    list, drawn at random, so training cost stays bounded on very large
+    tables. This only places the lists: every vector is still assigned to a
+    list and scored exactly."""
+    train = vectors
+    if n_vectors is not None:
+        fraction = TRAIN_POINTS_PER_LIST * lists / max(n_vectors, 1)
+        if fraction < 1:
+            train = vectors.sample(fraction=fraction, seed=SEED)
+    feats = _unit(train).select(array_to_vector("embedding").alias("features"))
     model = KMeans(k=lists, seed=SEED, maxIter=max_iter, initMode="k-means||").fit(feats)
     spark = vectors.sparkSession
     rows = []
@@ -87,7 +101,7 @@ def approx_top_k(questions: DataFrame, vectors: DataFrame, k: int = 5,
                                        ikey="chunk_id"), k, "question_id", "chunk_id")
     lists = lists or default_lists(n)
     probes = min(lists, probes or default_probes(lists))
-    centroids = train_lists(vectors, lists)
+    centroids = train_lists(vectors, lists, n_vectors=n)
     items = vectors.join(nearest_lists(vectors, "chunk_id", centroids, 1), "chunk_id")
     scoped_q = questions.join(nearest_lists(questions, "question_id", centroids, probes),
                               "question_id")

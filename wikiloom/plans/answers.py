@@ -37,19 +37,31 @@ def extract_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, tables_dir: str, encoder=None,
-                     generator_factory=AN.ExtractiveGenerator, k: int = 5) -> DataFrame:
+                     generator_factory=AN.ExtractiveGenerator, k: int = 5,
+                     chunk_vectors: str = "landed") -> DataFrame:
     """The question-answering entry point, as one plan over the questions
     table: embed each question with the configured encoder, retrieve its top-k
     chunk vectors, attach chunk text, build the context and prompt, cut the
     prompt to the model's budget, generate and extract one answer per
     question. Questions without a usable vector still get an answer, from an
-    empty context."""
+    empty context.
+
+    ``chunk_vectors='landed'`` scores against the current landed vector of
+    each chunk, which must come from the same model as ``encoder``;
+    ``'encode'`` encodes the chunk table with ``encoder`` in the same job."""
+    encoder = encoder or E.HashedBagOfWords()
     questions = read_table(spark, tables_dir, "questions")
-    qvec = (E.embed_questions(questions, encoder).where(V.usable("embedding"))
+    chunks = staged_chunks(spark, tables_dir)
+    qvec = (E.embed_questions(questions, encoder).where(V.usable("embedding", encoder.dim))
             .select("question_id", "embedding"))
-    chunk_vecs = V.usable_chunk_vectors(read_table(spark, tables_dir, "chunk_vectors"))
+    if chunk_vectors == "encode":
+        chunk_vecs = (E.embed_chunks(chunks, encoder).where(V.usable("embedding", encoder.dim))
+                      .select("chunk_id", "embedding"))
+    else:
+        chunk_vecs = V.usable_chunk_vectors(read_table(spark, tables_dir, "chunk_vectors"),
+                                            encoder.dim)
     hits = R.top_k_per_question(qvec, chunk_vecs, k)
-    context = R.build_context(questions, R.lookup_chunks(hits, staged_chunks(spark, tables_dir)))
+    context = R.build_context(questions, R.lookup_chunks(hits, chunks))
     prompts = AN.truncate_prompts(AN.question_prompts(questions, context))
     answers = AN.generate_answers(prompts, generator_factory)
     return (questions.select("question_id", "question")

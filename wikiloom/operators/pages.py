@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from wikiloom.functions import payload as P
 from wikiloom.functions.text import storage_to_text
 from wikiloom.operators.crawls import complete_crawls
+from wikiloom.sources.tables import small_side
 
 RECORD_NO_CONTENT = [c for c in P.RECORD_COLUMNS if c != "content"]
 
@@ -96,8 +97,11 @@ def page_edges(feed: DataFrame) -> DataFrame:
 
 
 def crawl_items(feed: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Landed rows of the given crawls, with the crawls' order columns."""
-    return feed.join(crawls.select("crawl_id", "started_at"), "crawl_id")
+    """Landed rows of the given crawls, with the crawls' order columns. The
+    crawl summary (one row per crawl) is broadcast when its measured size
+    allows, so a crawl that holds a large share of the feed never lands in
+    one join task."""
+    return feed.join(small_side(crawls.select("crawl_id", "started_at")), "crawl_id")
 
 
 def candidate_records(items: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from wikiloom.operators import history as H
 from wikiloom.operators import pages as PG
 from wikiloom.session import fresh_dir
 from wikiloom.sources import snapshots
-from wikiloom.sources.tables import read_table, spread
+from wikiloom.sources.tables import read_table, small_side, spread
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +42,8 @@ def rest_page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of successful REST responses as landed, once each, with the
     request's offset: the source the rest of the ingest reads."""
     feed = _feed(spark, tables_dir).dropDuplicates(["item_id"])
-    ok = (_log(spark, tables_dir).where(F.col("http_status") == 200)
-          .select("request_id", "start_offset"))
+    ok = small_side(_log(spark, tables_dir).where(F.col("http_status") == 200)
+                    .select("request_id", "start_offset"))
     return (feed.join(ok, "request_id").select(
         "item_id", "crawl_id", "space_key", "start_offset", "position", "fetched_at", "payload"))
 

@@ -31,3 +31,19 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+# Most rows a join side may have to be broadcast by ``small_side``.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows it has at most
+    ``max_rows`` rows, else unchanged (the join then shuffles, and adaptive
+    execution splits skewed keys). Used for summaries such as one row per
+    crawl, joined to a feed in which a single crawl can hold a large share of
+    all rows."""
+    from pyspark.sql import functions as F
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

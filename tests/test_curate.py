@@ -113,3 +113,23 @@ def test_dangling_parents(spark):
     pages = spark.createDataFrame([("1", None, "A"), ("2", "1", "A"), ("3", "9", "B"), ("4", "3", "B")],
                                   "id string, parent_id string, space_key string")
     assert [tuple(r) for r in HY.dangling_parents(pages).collect()] == [("3", "9", "B")]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 900), st.sampled_from([" ", "\t", "\r\n", "  ", "\n"])),
+                min_size=1, max_size=4))
+def test_chunks_cover_words_property(spark, docs):
+    rows = [(i, sep.join(f"w{j}" for j in range(n)), "s") for i, (n, sep) in enumerate(docs)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    chunks = M.chunk_documents(df).collect()
+    for i, (n, _) in enumerate(docs):
+        mine = sorted((r.chunk_index, r.chunk_text) for r in chunks if r.doc_id == i)
+        expected = 0 if n == 0 else len(range(0, max(n - 41, 0) + 1, 160))
+        assert len(mine) == expected
+        seen = [w for _, t in mine for w in t.split(" ")]
+        assert set(seen) == {f"w{j}" for j in range(n)}
+        assert all(len(t.split(" ")) <= 200 for _, t in mine)

@@ -66,9 +66,21 @@ def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.chunk_documents(read_table(spark, tables_dir, "documents"))
 
 
+def staged_ingest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Pages and hierarchy tables derived from one written copy of the
+    records each complete crawl contributes (one parse of the feed)."""
+    from wikiloom.operators import history as H
+    from wikiloom.operators import pages as PG
+    from wikiloom.sources.tables import spread
+    chosen = stage(H.chosen_records(spread(read_table(spark, tables_dir, "page_feed")),
+                                    read_table(spark, tables_dir, "crawl_log")), "chosen")
+    pages = stage(PG.as_page_table(PG.apply_crawls(chosen)), "pages", ["id"])
+    hierarchy = stage(PG.merge_edges(chosen), "hierarchy", ["page_id", "ancestor_id"])
+    return pages, hierarchy
+
+
 def data_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = stage(pages_frame(spark, tables_dir), "pages", ["id"])
-    hierarchy = stage(hierarchy_frame(spark, tables_dir), "hierarchy", ["page_id", "ancestor_id"])
+    pages, hierarchy = staged_ingest(spark, tables_dir)
     docs = stage(M.dim_documents(M.stg_pages(pages), pages, hierarchy), "dim_documents", ["page_id"])
     return report_checks(M.data_checks(pages, hierarchy, docs, M.fct_chunks(docs),
                                        read_table(spark, tables_dir, "chunk_vectors")))

@@ -362,3 +362,24 @@ def flatten(feed):
             if page is not None:
                 out[(row["item_id"], seq)] = text(page.get("id"))
     return out
+
+
+def space_freshness(spaces, feed, log):
+    cs = crawls(log)
+    latest = latest_per_space(cs)
+    out = {}
+    for s in spaces:
+        key = s["space_key"]
+        mine = [c for c in cs.values() if c["space_key"] == key]
+        done = [r["requested_at"] for r in log if r["space_key"] == key
+                and r["http_status"] == 200 and r["result_count"] == 0]
+        pages = set()
+        if key in latest:
+            for row in feed:
+                if row["crawl_id"] == latest[key]:
+                    page = page_of(row)
+                    if page is not None and page.get("id") is not None:
+                        pages.add(text(page["id"]))
+        out[key] = (sum(c["complete"] for c in mine), sum(not c["complete"] for c in mine),
+                    max(done) if done else None, len(pages))
+    return out

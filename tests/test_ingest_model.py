@@ -195,3 +195,10 @@ def test_rest_page_scan_counts_match_requests(spark, tables):
     ok = {r["request_id"]: r["result_count"] for r in log if r["http_status"] == 200}
     assert len(rows) == sum(n for req, n in per_request.items() if req in ok)
     assert all(per_request.get(req, 0) == n for req, n in ok.items() if n is not None)
+
+
+def test_space_freshness(spark, tables):
+    folder, feed, log = tables
+    got = {r.space_key: (r.complete_crawls, r.incomplete_crawls, r.last_complete_at, r.pages_in_last)
+           for r in ingest.space_freshness(spark, folder).collect()}
+    assert got == brute.space_freshness(brute.load(folder, "spaces"), feed, log)

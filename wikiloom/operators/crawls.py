@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wikiloom.functions.payload import page_id, unwrap_page
+from wikiloom.sources.tables import small_side
 
 PAGE_SIZE = 100
 
@@ -99,7 +100,7 @@ def space_freshness(spaces: DataFrame, log: DataFrame, feed: DataFrame) -> DataF
     counts = summary.groupBy("space_key").agg(
         F.count_if("complete").alias("complete_crawls"),
         F.count_if(~F.col("complete")).alias("incomplete_crawls"))
-    latest = latest_complete_per_space(log)
+    latest = small_side(latest_complete_per_space(log))
     pages_in_last = (item_pages(feed.join(latest.select("crawl_id"), "crawl_id", "left_semi"))
                      .join(latest, "crawl_id")
                      .groupBy("space_key").agg(F.count_distinct("page_id").alias("pages_in_last")))

@@ -202,3 +202,18 @@ def test_space_freshness(spark, tables):
     got = {r.space_key: (r.complete_crawls, r.incomplete_crawls, r.last_complete_at, r.pages_in_last)
            for r in ingest.space_freshness(spark, folder).collect()}
     assert got == brute.space_freshness(brute.load(folder, "spaces"), feed, log)
+
+
+def test_job_writes_all_three_tables_from_one_pass(spark, tables, scratch):
+    folder, feed, log = tables
+    from wikiloom.sources import snapshots
+    from wikiloom.sources.tables import read_table
+    roots = ingest.run_ingest(spark, read_table(spark, folder, "page_feed"),
+                              read_table(spark, folder, "crawl_log"), scratch)
+    quarantine = {r.item_id: (r.crawl_id, r.reason)
+                  for r in snapshots.read_latest(spark, roots["quarantine"]).collect()}
+    assert quarantine == brute.quarantine(feed, log)
+    edges = {(r.page_id, r.ancestor_id): r.level
+             for r in snapshots.read_latest(spark, roots["hierarchy"]).collect()}
+    assert edges == brute.ingest_hierarchy(feed, log)
+    assert _spark_records(snapshots.read_latest(spark, roots["pages"])) == _pages_want(feed, log)

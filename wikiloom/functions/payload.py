@@ -54,17 +54,18 @@ def is_json(payload) -> Column:
     return _col(payload).isNull() | parse(payload).isNotNull()
 
 
-def unwrap_page(payload) -> Column:
+def unwrap_page(payload, parsed: Column | None = None) -> Column:
     """The page object inside one landed item, as a VARIANT, or null.
 
     The item itself when it is an object with an ``id`` key (whatever its
     value); else the first wrapper key in ``WRAPPER_KEYS`` that holds an
     object with a non-empty id; else, scanning the top-level values in
     document order, the first such object or the first such element of a
-    list. Items that are not objects hold no page.
+    list. Items that are not objects hold no page. ``parsed`` may pass the
+    payload's VARIANT when the caller has parsed it already.
     """
     text = _col(payload)
-    v = parse(text)
+    v = parse(text) if parsed is None else parsed
     wrapped = F.coalesce(*[
         F.when(has_id(vget(v, f"$.{k}")), vget(v, f"$.{k}")) for k in WRAPPER_KEYS])
     fields = F.try_variant_get(v, "$", "map<string,variant>")

@@ -116,6 +116,35 @@ def candidate_records(items: DataFrame) -> DataFrame:
         P.edge_structs(page).alias("edges")))
 
 
+def records_and_rejects(items: DataFrame) -> DataFrame:
+    """Every crawl item parsed once: a candidate record (with its edges)
+    when it holds one, else the reason it is rejected. Rejected rows keep
+    their item id and crawl id; their record columns are null."""
+    parsed = items.select("item_id", "crawl_id", "started_at", "fetched_at", "space_key",
+                          "payload", P.parse("payload").alias("_v"))
+    with_page = parsed.select("*", P.unwrap_page("payload", F.col("_v")).alias("page"))
+    page = F.col("page")
+    reason = (F.when(F.col("_v").isNull(), F.lit("not_json"))
+              .when(page.isNull() | P.page_id(page).isNull(), F.lit("no_page"))
+              .when(~P.has_title_key(page), F.lit("no_title")))
+    return with_page.select(
+        "item_id", "crawl_id", "started_at", "fetched_at",
+        *P.record_columns(page, F.col("space_key"), with_content=False),
+        P.edge_structs(page).alias("edges"), reason.alias("reason"))
+
+
+def chosen_with_rejects(parsed: DataFrame) -> DataFrame:
+    """Per (page id, crawl) the chosen record, plus each rejected item once,
+    in one pass. Rejected items are grouped by their own item id, so they
+    spread over partitions instead of gathering under a null page id."""
+    group = F.when(F.col("reason").isNull(), F.col("id")).otherwise(
+        F.concat(F.lit("\u0001"), F.col("item_id").cast("string")))
+    keyed = parsed.withColumn("_g", group)
+    w = Window.partitionBy("_g", "crawl_id").orderBy(*within_crawl())
+    return (keyed.repartition("_g").withColumn("_rank", F.row_number().over(w))
+            .where("_rank = 1").drop("_rank", "_g"))
+
+
 def chosen_per_crawl(candidates: DataFrame) -> DataFrame:
     """The one record per (page id, crawl) that a crawl contributes.
 

@@ -100,17 +100,20 @@ def run_ingest(spark: SparkSession, feed: DataFrame, crawl_log: DataFrame,
     """The ingest job: merge every complete crawl into the pages and
     hierarchy tables under ``warehouse`` and write the rejected items.
 
-    The feed is read once: the records each crawl contributes are written to
-    a work table, and both merged tables are derived from that one copy.
-    Every table is written as a new committed version, so a job that stops
+    The feed is read and parsed once: the records each crawl contributes
+    and the rejected items are written to one work table, and the pages,
+    hierarchy and quarantine tables are all derived from that copy. Every
+    table is written as a new committed version, so a job that stops
     part-way leaves the previous versions readable, and running it again
     gives the same tables (the merge is keyed and idempotent).
     """
     items = PG.crawl_items(feed, C.complete_crawls(crawl_log))
-    chosen = PG.chosen_per_crawl(PG.candidate_records(items))
     work = os.path.join(warehouse, "_work", f"chosen-{os.urandom(6).hex()}")
-    chosen.write.parquet(work)
-    chosen = spark.read.parquet(work)
+    PG.chosen_with_rejects(PG.records_and_rejects(items)).write.parquet(work)
+    landed = spark.read.parquet(work)
+    chosen = landed.where(F.col("reason").isNull()).drop("reason")
+    rejects = (landed.where(F.col("reason").isNotNull())
+               .select("item_id", "crawl_id", "reason"))
     pages_root = os.path.join(warehouse, "pages")
     edges_root = os.path.join(warehouse, "hierarchy")
     quarantine_root = os.path.join(warehouse, "quarantine")
@@ -121,7 +124,7 @@ def run_ingest(spark: SparkSession, feed: DataFrame, crawl_log: DataFrame,
         snapshots.check_compatible(spark, edges_root, edges.schema, ["page_id", "ancestor_id"])
     snapshots.upsert(pages, pages_root, ["id"], rebuild=rebuild)
     snapshots.upsert(edges, edges_root, ["page_id", "ancestor_id"], rebuild=rebuild)
-    snapshots.replace(PG.quarantine_feed_items(feed, crawl_log), quarantine_root, ["item_id"])
+    snapshots.replace(rejects, quarantine_root, ["item_id"])
     return {"pages": pages_root, "hierarchy": edges_root, "quarantine": quarantine_root}
 
 

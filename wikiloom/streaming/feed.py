@@ -89,19 +89,15 @@ def start_ingest(feed: DataFrame, work: str, checkpoint: str):
     rejects_root = os.path.join(work, "rejects")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["item_id"]).persist()
-        parsed = batch.select("item_id", "crawl_id", "fetched_at", "space_key", "payload",
-                              P.unwrap_page("payload").alias("page"))
-        page = F.col("page")
-        records = parsed.where(PG.is_record(page)).select(
-            "item_id", "crawl_id", "fetched_at",
-            *P.record_columns(page, F.col("space_key"), with_content=False),
-            P.edge_structs(page).alias("edges"))
-        write_batch(records, records_root, batch_id)
-        rejects = batch.select("item_id", "crawl_id",
-                               PG.reject_reason(F.col("payload")).alias("reason"))
-        write_batch(rejects.where(F.col("reason").isNotNull()), rejects_root, batch_id)
-        batch.unpersist()
+        # Each micro-batch is parsed once and held while both outputs are written.
+        parsed = PG.records_and_rejects(
+            batch.dropDuplicates(["item_id"])
+            .withColumn("started_at", F.lit(None).cast("timestamp"))).persist()
+        write_batch(parsed.where(F.col("reason").isNull()).drop("started_at", "reason"),
+                    records_root, batch_id)
+        write_batch(parsed.where(F.col("reason").isNotNull())
+                    .select("item_id", "crawl_id", "reason"), rejects_root, batch_id)
+        parsed.unpersist()
 
     return (feed.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -22,8 +22,7 @@ def page_label_rows(pages: DataFrame) -> DataFrame:
             .select("page_id", F.col("position").cast("int"), "label"))
 
 
-def closure_from_parents(pages: DataFrame, checkpoint_every: int = 4,
-                         max_steps: int | None = None) -> DataFrame:
+def closure_from_parents(pages: DataFrame, max_steps: int | None = None) -> DataFrame:
     """Every page's ancestor chain, found by following stored parent pointers.
 
     The walk from page p steps to its parent, that page's parent, and so on.
@@ -31,9 +30,12 @@ def closure_from_parents(pages: DataFrame, checkpoint_every: int = 4,
     a null parent ends it; a step back onto an id already on the walk (p
     included) ends it without a row. Each round is one distributed join of
     the open walks with the parent pointers, so the number of Spark jobs grows
-    with the depth of the tree, never with its size; lineage is cut every few
-    rounds with a reliable checkpoint.
+    with the depth of the tree, never with its size. Every round is written
+    as a reliable checkpoint, which keeps lineage short and lets a lost
+    executor cost at most one round.
     """
+    from wikiloom.session import shared_dir
+    shared_dir(pages.sparkSession)
     parents = pages.select("id", "parent_id")
     open_walks = (parents.where(F.col("parent_id").isNotNull()).select(
         F.col("id").alias("page_id"), F.col("parent_id").alias("ancestor_id"),
@@ -43,22 +45,18 @@ def closure_from_parents(pages: DataFrame, checkpoint_every: int = 4,
     step = 0
     while True:
         step += 1
-        open_walks = open_walks.where(~F.array_contains("seen", F.col("ancestor_id")))
-        if step % checkpoint_every == 0:
-            open_walks = open_walks.checkpoint()
-        else:
-            open_walks = open_walks.cache()
+        open_walks = (open_walks.where(~F.array_contains("seen", F.col("ancestor_id")))
+                      .checkpoint())
         if open_walks.isEmpty():
             break
         done.append(open_walks.select("page_id", "ancestor_id", "distance"))
         if max_steps is not None and step >= max_steps:
             break
-        nxt = (open_walks.join(parents.withColumnRenamed("id", "ancestor_id"), "ancestor_id")
-               .where(F.col("parent_id").isNotNull())
-               .select("page_id", F.col("parent_id").alias("ancestor_id"),
-                       (F.col("distance") + 1).alias("distance"),
-                       F.concat("seen", F.array("ancestor_id")).alias("seen")))
-        open_walks = nxt
+        open_walks = (open_walks.join(parents.withColumnRenamed("id", "ancestor_id"), "ancestor_id")
+                      .where(F.col("parent_id").isNotNull())
+                      .select("page_id", F.col("parent_id").alias("ancestor_id"),
+                              (F.col("distance") + 1).alias("distance"),
+                              F.concat("seen", F.array("ancestor_id")).alias("seen")))
     if not done:
         return pages.sparkSession.createDataFrame(
             [], "page_id string, ancestor_id string, distance bigint")

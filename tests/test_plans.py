@@ -50,3 +50,9 @@ def test_top_k_is_blocked_and_group_limited(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(vectors.vector_quality(spark, data_dir("sf0.01")))
     assert "embedded_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_crawl_summary_join_is_broadcast(spark):
+    plan = _plan(ingest.pages_frame(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan

@@ -83,17 +83,22 @@ def ancestor_path_mismatch(pages: DataFrame, closure: DataFrame) -> DataFrame:
 
 def subtree_sizes(pages: DataFrame) -> DataFrame:
     """Per stored page: direct children (pages whose parent_id is its id) and
-    descendants (pages whose stored ancestor list names it). Counting is a
-    partial aggregation, so a root with most of the wiki below it is cheap."""
-    children = (pages.where(F.col("parent_id") != F.col("id"))
-                .groupBy(F.col("parent_id").alias("page_id"))
-                .agg(F.count(F.lit(1)).alias("children")))
-    below = (pages.select("id", F.explode(F.array_distinct(
-        F.transform("ancestors", lambda a: a.getField("id")))).alias("page_id"))
-        .where(F.col("page_id") != F.col("id"))
-        .groupBy("page_id").agg(F.count(F.lit(1)).alias("descendants")))
-    return (pages.select(F.col("id").alias("page_id"))
-            .join(children, "page_id", "left").join(below, "page_id", "left")
+    descendants (pages whose stored ancestor list names it). Each page emits
+    one contribution per distinct ancestor it names (flagged when that
+    ancestor is its parent), and a single partial aggregation counts them,
+    so a root with most of the wiki below it is cheap."""
+    ancestor_ids = F.array_distinct(F.transform("ancestors", lambda a: a.getField("id")))
+    contributions = pages.select(
+        "id", "parent_id",
+        F.explode(F.array_union(ancestor_ids,
+                                F.when(F.col("parent_id").isNotNull(), F.array("parent_id"))
+                                .otherwise(F.array().cast("array<string>")))).alias("target"),
+        ancestor_ids.alias("_named"))
+    counts = (contributions.where(F.col("target") != F.col("id"))
+              .groupBy(F.col("target").alias("page_id")).agg(
+                  F.count_if(F.col("target") == F.col("parent_id")).alias("children"),
+                  F.count_if(F.array_contains("_named", F.col("target"))).alias("descendants")))
+    return (pages.select(F.col("id").alias("page_id")).join(counts, "page_id", "left")
             .select("page_id", F.coalesce("children", F.lit(0)).cast("bigint").alias("children"),
                     F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
 

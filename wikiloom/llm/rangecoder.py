@@ -89,12 +89,14 @@ def _shape(n: int) -> tuple[int, int]:
     return lanes, -(-n // lanes)
 
 
-def _choice(p1: np.ndarray, p2: np.ndarray, is1: np.ndarray, is2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(start, share) of the part chosen: order 2, then 1, then the rest."""
-    start = p2 * ~is2
-    share = _ALL - p1 - p2
-    start += p1 * ~(is1 | is2)
-    return start.astype(_U), np.where(is2, p2, np.where(is1, p1, share)).astype(_U)
+def _choice(p1: np.ndarray, p2: np.ndarray, is1: np.ndarray, is2: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, share) of the part chosen: order 2, then 1, then the rest; and
+    where it is the rest."""
+    rest = ~(is1 | is2)
+    start = p2 * ~is2 + p1 * rest
+    share = p2 * is2 + p1 * is1 + (_ALL - p1 - p2) * rest
+    return start.view(_U), share.view(_U), rest
 
 
 def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,12 +129,12 @@ def encode(ids: np.ndarray) -> bytes:
         p1, p2 = model.part1, model.part2
         is2 = (now == model.guess2) & (p2 > 0)
         is1 = (now == model.guess1) & (p1 > 0) & ~is2
-        start, share = _choice(p1, p2, is1, is2)
+        start, share, missed = _choice(p1, p2, is1, is2)
         unit = size >> _U(_TRUST_BITS)
         low += unit * start
         size = unit * share
         # What both orders missed is coded by its frequency.
-        unit, missed = size >> _U(model.bits), ~(is1 | is2)
+        unit = size >> _U(model.bits)
         low += unit * model.start.take(now, mode="clip") * missed
         size = np.where(missed, unit * model.share.take(now, mode="clip"), size)
         out = np.flatnonzero(size <= _WORD)
@@ -194,11 +196,11 @@ def _symbols(block: bytes, at: int, n: int, n_known: int) -> np.ndarray:
         slot = (code // unit).astype(np.int64)
         is2 = slot < p2
         is1 = (slot < p1 + p2) & ~is2
-        start, share = _choice(p1, p2, is1, is2)
+        start, share, missed = _choice(p1, p2, is1, is2)
         skip = unit * start
         size = unit * share
         rest = code - skip
-        unit, missed = size >> _U(model.bits), ~(is1 | is2)
+        unit = size >> _U(model.bits)
         s = model.symbol.take((rest // unit).astype(np.int64), mode="clip")
         skip += unit * model.start.take(s, mode="clip") * missed
         size = np.where(missed, unit * model.share.take(s, mode="clip"), size)

@@ -41,38 +41,51 @@ BLOCKS = "part int, block int, doc_ids array<bigint>, sizes array<bigint>, n_ids
 class WordTokenizer:
     """Token ids of whole texts, with repeated words tokenised once.
 
-    A byte-level tokenizer splits text before each single space that stands
-    between two other characters, so text can be cut there and the parts' ids
-    joined.
+    A byte-level tokenizer never joins what stands on both sides of a single
+    space between two other characters, nor a letter and the full stop, comma
+    or line break beside it. Text can be cut there and the parts' ids joined.
     """
 
     _wide = re.compile(r"\s\s")
-    _cut = re.compile(r"(?<=\S) (?=\S)")
+    _spaces = re.compile(r"(?<=\S) (?=\S)")
+    # Letters of Western European languages.
+    _marks = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(words, found)}
+        self.parts: dict[str, bytes] = {}
+        # Ids of what follows a space, by the text after it.
+        self.words: dict[str, bytes] = {}
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from those of its parts."""
+        cut = [self._marks.split(w) for w in words]
+        new = list({p for parts in cut for p in parts if p not in self.parts})
+        if len(self.parts) > _KNOWN_WORDS:
+            self.parts.clear()
+            new = list({p for parts in cut for p in parts})
+        for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.parts[p] = np.array(e.ids, dtype="<u4").tobytes()
+        found = [b"".join([self.parts[p] for p in parts]) for parts in cut]
+        for p in new:
+            if len(p) > _KNOWN_CHARS:
+                del self.parts[p]
+        return found
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        words = self._cut.split(text) if self._wide.search(text) else text.split(" ")
-        first, words = words[0], words[1:]
-        words = [" " + w for w in words]
-        words.insert(0, first)
-        found = list(map(self.known.get, words))
+        first, *words = self._spaces.split(text) if self._wide.search(text) else text.split(" ")
+        found = list(map(self.words.get, words))
         if None in found:
-            new = self._learn(list({w for w, ids in zip(words, found) if ids is None}))
-            found = [new[w] if ids is None else ids for w, ids in zip(words, found)]
-            if len(self.known) + len(new) > _KNOWN_WORDS:
-                self.known.clear()
-            self.known.update((w, ids) for w, ids in new.items() if len(w) <= _KNOWN_CHARS)
-        return b"".join(found)
+            if len(self.words) > _KNOWN_WORDS:
+                self.words.clear()
+            new = list({w for w, ids in zip(words, found) if ids is None})
+            ids_of = dict(zip(new, self._encode([" " + w for w in new])))
+            found = [ids_of[w] if ids is None else ids for w, ids in zip(words, found)]
+            self.words.update((w, ids) for w, ids in ids_of.items() if len(w) <= _KNOWN_CHARS)
+        return self._encode([first])[0] + b"".join(found)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = None,

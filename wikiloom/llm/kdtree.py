@@ -142,7 +142,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     shards, blocks = max(1, math.ceil(count / shard_rows)), max(1, math.ceil(asking / query_rows))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
-    items = rows.select("vec_id", "v", "dim", shard.alias("shard"),
+    # Aliases, because both sides come from one table.
+    items = rows.select(*[F.col(c).alias(c) for c in ("vec_id", "v", "dim")], shard.alias("shard"),
                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "v", "dim",
                                         shard.alias("home"), block.alias("block"))

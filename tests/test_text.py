@@ -98,12 +98,11 @@ def test_html_module_agrees(spark):
     assert json.dumps(_one(spark, T.decode_entities, s))
 
 
-def test_answer_questions_with_one_encoder(spark):
+def test_answer_questions(spark):
     import os
     from conftest import data_dir
     from wikiloom.plans import answers
-    rows = answers.answer_questions(spark, data_dir("sf0.01"), chunk_vectors="encode").collect()
+    rows = answers.answer_questions(spark, data_dir("sf0.01")).collect()
     questions = spark.read.parquet(os.path.join(data_dir("sf0.01"), "questions.parquet")).count()
     assert len(rows) == questions
-    assert all(r.answer is not None for r in rows)
-    assert all(r.n_hits == 5 for r in rows if r.question and r.question.strip())
+    assert all(r.answer is not None and "Context:\n" not in r.answer for r in rows)

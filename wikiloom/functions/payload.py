@@ -46,12 +46,15 @@ def has_id(v: Column) -> Column:
 
 
 def parse(payload) -> Column:
-    """Payload text to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(_col(payload))
+    """Payload text to VARIANT; null when the text is not one valid JSON value.
 
-
-def is_json(payload) -> Column:
-    return _col(payload).isNull() | parse(payload).isNotNull()
+    Spark's parser stops at the end of the first value. The text is therefore
+    parsed as a member of an object that must be closed after it and hold
+    nothing else.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"payload":'), _col(payload), F.lit(',"end":1}')))
+    closed = F.size(F.try_variant_get(whole, "$", "map<string,variant>")) == 2
+    return F.when(closed & F.try_variant_get(whole, "$.end", "int").isNotNull(), vget(whole, "$.payload"))
 
 
 def unwrap_page(payload, parsed: Column | None = None) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.functions.vectors import norm
+from wikiloom.session import staged
 from wikiloom.operators.retrieve import (ITEM_BLOCK_ROWS, QUERY_BLOCK_ROWS, rank_top_k,
                                          score_blocks)
 
@@ -43,26 +44,12 @@ def _unit(df: DataFrame) -> DataFrame:
             .drop("_norm"))
 
 
-TRAIN_POINTS_PER_LIST = 256
-
-
-def train_lists(vectors: DataFrame, lists: int, max_iter: int = 20,
-                n_vectors: int | None = None) -> DataFrame:
+def train_lists(vectors: DataFrame, lists: int, max_iter: int = 20) -> DataFrame:
     """Unit-length centroids (list_id, embedding) of ``lists`` k-means lists
-    over the normalised vectors. Centroids are renormalised, so that both
+    over all normalised vectors. Centroids are renormalised, so that both
     list assignment and probing rank centroids by cosine (spherical
-    k-means); with raw MLlib centres the two rules would disagree.
-
-    Centroids are fitted on at most ``TRAIN_POINTS_PER_LIST`` vectors per
-    list, drawn at random, so training cost stays bounded on very large
-    tables. This only places the lists: every vector is still assigned to a
-    list and scored exactly."""
-    train = vectors
-    if n_vectors is not None:
-        fraction = TRAIN_POINTS_PER_LIST * lists / max(n_vectors, 1)
-        if fraction < 1:
-            train = vectors.sample(fraction=fraction, seed=SEED)
-    feats = _unit(train).select(array_to_vector("embedding").alias("features"))
+    k-means); with raw MLlib centres the two rules would disagree."""
+    feats = _unit(vectors).select(array_to_vector("embedding").alias("features"))
     model = KMeans(k=lists, seed=SEED, maxIter=max_iter, initMode="k-means||").fit(feats)
     spark = vectors.sparkSession
     rows = []
@@ -86,27 +73,35 @@ def approx_top_k(questions: DataFrame, vectors: DataFrame, k: int = 5,
 
     ``questions`` holds (question_id, embedding) and ``vectors`` holds
     (chunk_id, embedding), both usable. Every returned chunk is a candidate
-    and every score exact; a question gets min(k, candidates probed) rows.
-    The centroid table is bounded by ``lists`` rows, not by the data.
+    and every score exact. A question whose probed lists hold fewer than ``k``
+    vectors is scored against all, so each gets min(k, candidates) rows.
     """
-    from wikiloom.session import shared_dir
-    shared_dir(vectors.sparkSession)
-    # Both inputs are read several times (sizing, training, assignment,
-    # scoring): materialise them once in the shared folder.
-    vectors = vectors.checkpoint()
-    questions = questions.checkpoint()
-    n, n_q = vectors.count(), questions.count()
+    # Both inputs are read several times: sizing, training, assignment, scoring.
+    vectors, questions = staged(vectors, "vectors"), staged(questions, "question_vectors")
+    n = vectors.count()
     if n == 0:
         return rank_top_k(score_blocks(questions, vectors, k, qkey="question_id",
                                        ikey="chunk_id"), k, "question_id", "chunk_id")
     lists = lists or default_lists(n)
     probes = min(lists, probes or default_probes(lists))
-    centroids = train_lists(vectors, lists, n_vectors=n)
-    items = vectors.join(nearest_lists(vectors, "chunk_id", centroids, 1), "chunk_id")
-    scoped_q = questions.join(nearest_lists(questions, "question_id", centroids, probes),
-                              "question_id")
-    cands = score_blocks(scoped_q, items, k, qkey="question_id", ikey="chunk_id",
-                         scope="list_id",
-                         query_blocks=max(1, math.ceil(n_q * probes / QUERY_BLOCK_ROWS)),
-                         item_blocks=max(1, math.ceil(n / ITEM_BLOCK_ROWS)))
-    return rank_top_k(cands, k, "question_id", "chunk_id")
+    centroids = train_lists(vectors, lists)
+    items = staged(vectors.join(nearest_lists(vectors, "chunk_id", centroids, 1), "chunk_id"), "listed_vectors")
+    asked = staged(questions.join(nearest_lists(questions, "question_id", centroids, probes),
+                                  "question_id"), "probing_questions")
+
+    def blocks(side: DataFrame, rows: int) -> int:
+        # Blocks divide each list, so its largest one sets their number.
+        largest = side.groupBy("list_id").count().agg(F.max("count")).first()[0] or 1
+        return math.ceil(largest / rows)
+
+    probed = staged(rank_top_k(score_blocks(
+        asked, items, k, qkey="question_id", ikey="chunk_id", scope="list_id",
+        query_blocks=blocks(asked, QUERY_BLOCK_ROWS), item_blocks=blocks(items, ITEM_BLOCK_ROWS)),
+        k, "question_id", "chunk_id"), "probed")
+    full = probed.groupBy("question_id").count().where(F.col("count") >= min(k, n))
+    short = staged(questions.join(full, "question_id", "left_anti"), "short_questions")
+    if short.isEmpty():
+        return probed
+    rest = rank_top_k(score_blocks(short, vectors, k, qkey="question_id", ikey="chunk_id"),
+                      k, "question_id", "chunk_id")
+    return probed.join(short.select("question_id"), "question_id", "left_anti").unionByName(rest)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wikiloom.operators.crawls import complete_crawls, item_pages
-from wikiloom.sources.tables import small_side
 from wikiloom.operators.pages import (crawl_order, apply_crawls, candidate_records,
                                       chosen_per_crawl, crawl_items, current_edges)
 
@@ -42,7 +41,7 @@ def deleted_pages(chosen: DataFrame, log: DataFrame) -> DataFrame:
     last_seen = (chosen.groupBy("id", "space_key").agg(
         F.max_by(F.struct("crawl_id", "version"), F.struct("started_at", "crawl_id"))
         .alias("last")))
-    return (last_seen.join(small_side(latest), "space_key")
+    return (last_seen.join(latest, "space_key")
             .where(F.col("last.crawl_id") != F.col("latest_crawl_id"))
             .select(F.col("id").alias("page_id"), "space_key",
                     F.col("last.crawl_id").alias("last_crawl_id"),
@@ -77,7 +76,7 @@ def changed_pages(chosen: DataFrame, log: DataFrame) -> DataFrame:
     both = ranked.groupBy("space_key").agg(F.count(F.lit(1)).alias("n")).where("n = 2")
     pick = ranked.join(both.select("space_key"), "space_key")
     rows = chosen.select("id", "crawl_id", "version").join(
-        small_side(pick.select("crawl_id", "space_key", "_r")), "crawl_id")
+        pick.select("crawl_id", "space_key", "_r"), "crawl_id")
     new = rows.where("_r = 1").select("id", "space_key", F.col("version").alias("new_version"))
     old = rows.where("_r = 2").select("id", "space_key", F.col("version").alias("old_version"))
     change = (F.when(F.col("_in_old").isNull(), F.lit("new"))

@@ -19,7 +19,6 @@ from pyspark.sql.window import Window
 from wikiloom.functions import payload as P
 from wikiloom.functions.text import storage_to_text
 from wikiloom.operators.crawls import complete_crawls
-from wikiloom.sources.tables import small_side
 
 RECORD_NO_CONTENT = [c for c in P.RECORD_COLUMNS if c != "content"]
 
@@ -39,24 +38,25 @@ def crawl_order() -> list[Column]:
 def unwrap_envelope(feed: DataFrame) -> DataFrame:
     """Per distinct item: the id of the page found inside it, and whether
     one was found."""
-    items = feed.select("item_id", "payload").dropDuplicates(["item_id"])
     page = P.unwrap_page("payload")
-    return items.select("item_id", P.page_id(page).alias("page_id"),
-                        page.isNotNull().alias("found"))
+    return feed.select("item_id", P.page_id(page).alias("page_id"),
+                       page.isNotNull().alias("found")).dropDuplicates(["item_id"])
 
 
 def flatten_batches(feed: DataFrame) -> DataFrame:
     """Per distinct item: each page found in it. A JSON array is a batch whose
     elements are unwrapped one by one; anything else is unwrapped once."""
-    items = feed.select("item_id", "payload").dropDuplicates(["item_id"])
-    elements = F.from_json("payload", "array<string>")
-    is_batch = F.try_variant_get(P.parse("payload"), "$", "array<variant>").isNotNull()
-    texts = F.when(is_batch, elements).otherwise(F.array("payload"))
-    exploded = items.select("item_id", F.posexplode(texts).alias("seq", "element"))
-    page = P.unwrap_page("element")
-    return (exploded.select("item_id", F.col("seq").cast("int"),
-                            P.page_id(page).alias("page_id"))
-            .where(page.isNotNull()))
+    items = feed.select("item_id", "payload", P.parse("payload").alias("parsed"))
+    # An element's text gives the order of its keys, its VARIANT their values.
+    elements = F.arrays_zip(F.from_json("payload", "array<string>").alias("text"),
+                            F.try_variant_get("parsed", "$", "array<variant>").alias("value"))
+    single = F.array(F.struct(F.col("payload").alias("text"), F.col("parsed").alias("value")))
+    is_batch = F.schema_of_variant("parsed").startswith("ARRAY")
+    exploded = items.select("item_id", F.posexplode(F.when(is_batch, elements).otherwise(single)).alias("seq", "e"))
+    page = P.unwrap_page(F.col("e.text"), F.col("e.value"))
+    return (exploded.select("item_id", F.col("seq").cast("int"), P.page_id(page).alias("page_id"),
+                            page.isNotNull().alias("found"))
+            .where("found").drop("found").dropDuplicates(["item_id", "seq"]))
 
 
 def reject_reason(payload: Column) -> Column:
@@ -101,7 +101,7 @@ def crawl_items(feed: DataFrame, crawls: DataFrame) -> DataFrame:
     crawl summary (one row per crawl) is broadcast when its measured size
     allows, so a crawl that holds a large share of the feed never lands in
     one join task."""
-    return feed.join(small_side(crawls.select("crawl_id", "started_at")), "crawl_id")
+    return feed.join(crawls.select("crawl_id", "started_at"), "crawl_id")
 
 
 def candidate_records(items: DataFrame) -> DataFrame:

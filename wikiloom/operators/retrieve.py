@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-QUERY_BLOCK_ROWS = 1024
-ITEM_BLOCK_ROWS = 16384
-_SUB_BLOCK = 256
+QUERY_BLOCK_ROWS = 65536
+ITEM_BLOCK_ROWS = 65536
+_SUB_BLOCK = 64
 
 
 def _type_of(df: DataFrame, col: str) -> str:
@@ -60,26 +60,24 @@ def _scorer(k, qkey, ikey, exclude_self):
         out_q, out_i, out_s = [], [], []
         for a in range(0, len(qv), _SUB_BLOCK):
             b = min(a + _SUB_BLOCK, len(qv))
-            # Per-pair products summed in a fixed order, so equal inputs give
-            # equal scores wherever they sit in a block.
-            s = np.einsum("qd,id->qi", qv[a:b], iv) / np.outer(qn[a:b], inn)
+            # A matrix product is fast, but how it rounds depends on a pair's
+            # place in the block. It only picks the pairs that can matter.
+            rough = (qv[a:b] @ iv.T) / np.outer(qn[a:b], inn)
             if exclude_self:
-                s[qkeys[a:b, None] == ikeys[None, :]] = -np.inf
+                rough[qkeys[a:b, None] == ikeys[None, :]] = -np.inf
             for r in range(b - a):
-                row = s[r]
-                if exclude_self:
-                    idx = np.nonzero(row > -np.inf)[0]
-                else:
-                    idx = np.arange(len(row))
+                idx = np.flatnonzero(rough[r] > -np.inf)
                 if k is not None and len(idx) > k:
-                    kth = np.partition(row[idx], len(idx) - k)[len(idx) - k]
-                    idx = idx[row[idx] >= kth]
-                    if len(idx) > k:
-                        order = np.lexsort((key_rank[idx], -row[idx]))[:k]
-                        idx = idx[order]
+                    kth = np.partition(rough[r][idx], len(idx) - k)[len(idx) - k]
+                    idx = idx[rough[r][idx] >= kth - 1e-9]
+                # These are summed in a fixed order, so equal pairs tie.
+                row = np.einsum("id,d->i", iv[idx], qv[a + r]) / (qn[a + r] * inn[idx])
+                if k is not None and len(idx) > k:
+                    best = np.lexsort((key_rank[idx], -row))[:k]
+                    idx, row = idx[best], row[best]
                 out_q.append(np.repeat(qkeys[a + r:a + r + 1], len(idx)))
                 out_i.append(ikeys[idx])
-                out_s.append(row[idx])
+                out_s.append(row)
         if not out_q:
             return empty
         return pd.DataFrame({qkey: np.concatenate(out_q), ikey: np.concatenate(out_i),

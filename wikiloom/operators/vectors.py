@@ -3,7 +3,7 @@ coverage of the chunk table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,10 +27,10 @@ def latest_chunk_vectors(vectors: DataFrame) -> DataFrame:
             .select("chunk_id", "vector_id", "model", "dims", "embedding", "embedded_at"))
 
 
-def usable_chunk_vectors(vectors: DataFrame, dim: int = DIM) -> DataFrame:
-    """(chunk_id, embedding) of current vectors that can be scored."""
+def usable_chunk_vectors(vectors: DataFrame, dim: int = DIM, keep_model: bool = False) -> DataFrame:
+    """(chunk_id, embedding[, model]) of current vectors that can be scored."""
     return (latest_chunk_vectors(vectors).where(usable("embedding", dim))
-            .select("chunk_id", "embedding"))
+            .select("chunk_id", "embedding", *["model"] * keep_model))
 
 
 def latest_question_vectors(vectors: DataFrame) -> DataFrame:
@@ -43,9 +43,34 @@ def latest_question_vectors(vectors: DataFrame) -> DataFrame:
             .select("question_id", "model", "embedding", "embedded_at"))
 
 
-def usable_question_vectors(vectors: DataFrame, dim: int = DIM) -> DataFrame:
+def usable_question_vectors(vectors: DataFrame, dim: int = DIM, keep_model: bool = False) -> DataFrame:
     return (latest_question_vectors(vectors).where(usable("embedding", dim))
-            .select("question_id", "embedding"))
+            .select("question_id", "embedding", *["model"] * keep_model))
+
+
+def embedding_drift(vectors: DataFrame) -> DataFrame:
+    """Per chunk with two or more vectors, the cosine between its first and
+    its latest: first by embedded_at, ties by smaller vector_id. Null when the
+    two differ in model or length, or one of them cannot be scored."""
+    row = F.struct("vector_id", "model", "embedding")
+    pairs = (vectors.groupBy("chunk_id").agg(
+        F.count("vector_id").alias("n"),
+        F.min_by(row, F.struct("embedded_at", "vector_id")).alias("a"),
+        F.max_by(row, F.struct("embedded_at", "vector_id")).alias("b")).where("n >= 2"))
+
+    def sound(v: str) -> Column:
+        return (F.coalesce(F.size(v), F.lit(0)) > 0) & F.forall(
+            v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(v, lambda x: x != 0)
+
+    def dot(v: str, w: str) -> Column:
+        return F.aggregate(F.zip_with(v, w, lambda x, y: x.cast("double") * y.cast("double")),
+                           F.lit(0.0), lambda total, x: total + x)
+
+    a, b = "a.embedding", "b.embedding"
+    comparable = ((F.col("a.model") == F.col("b.model")) & sound(a) & sound(b) & (F.size(a) == F.size(b)))
+    return pairs.select("chunk_id", F.col("a.vector_id").alias("first_vector_id"),
+                        F.col("b.vector_id").alias("latest_vector_id"),
+                        F.when(comparable, dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))).alias("cosine"))
 
 
 def orphan_embeddings(vectors: DataFrame, chunks: DataFrame) -> DataFrame:

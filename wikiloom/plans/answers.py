@@ -12,6 +12,7 @@ from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
 from wikiloom.plans.curate import staged_chunks
 from wikiloom.plans.retrieval import build_context
+from wikiloom.session import staged
 from wikiloom.sources.tables import read_table
 
 
@@ -25,7 +26,9 @@ def truncate_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AN.generate_answers(truncate_prompt(spark, tables_dir))
+    """One answer per question, from a prompt that fits the generator."""
+    return AN.generate_answers(AN.fitted_prompts(read_table(spark, tables_dir, "questions"),
+                                                 build_context(spark, tables_dir)))
 
 
 def extract_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,36 +39,59 @@ def extract_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("conv_id", "turn", AN.extract_answer(F.col("text")).alias("answer")))
 
 
+def answer_from_tables(questions: DataFrame, chunks: DataFrame, chunk_vectors: DataFrame,
+                       question_vectors: DataFrame, generator_factory=AN.ExtractiveGenerator,
+                       k: int = 5, tokenizer_factory=None) -> DataFrame:
+    """Answers a table of questions from stored tables alone: ``chunks``
+    (chunk_id, title, chunk_text) and vectors of chunks (chunk_id, embedding)
+    and questions (question_id, embedding) that come from one model.
+
+    One row per question: question_id, question, answer, n_hits, top_score
+    (null without hits), truncated and model. Questions without a usable vector
+    are answered from an empty context.
+    """
+    hits = staged(R.top_k_per_question(question_vectors, chunk_vectors, k), "hits")
+    context = R.build_context(questions, R.lookup_chunks(hits, chunks))
+    prompts = staged(AN.fitted_prompts(questions, context, tokenizer_factory=tokenizer_factory), "prompts")
+    answers = AN.generate_answers(prompts, generator_factory)
+    found = hits.groupBy("question_id").agg(F.count("chunk_id").cast("int").alias("n_hits"),
+                                            F.max("score").alias("top_score"))
+    return (questions.select("question_id", "question").join(answers, "question_id")
+            .join(prompts.select("question_id", "truncated"), "question_id")
+            .join(found, "question_id", "left")
+            .select("question_id", "question", "answer", F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
+                    "top_score", "truncated", "model"))
+
+
 def answer_questions(spark: SparkSession, tables_dir: str, encoder=None,
-                     generator_factory=AN.ExtractiveGenerator, k: int = 5,
-                     chunk_vectors: str = "landed") -> DataFrame:
-    """The question-answering entry point, as one plan over the questions
-    table: embed each question with the configured encoder, retrieve its top-k
-    chunk vectors, attach chunk text, build the context and prompt, cut the
-    prompt to the model's budget, generate and extract one answer per
-    question. Questions without a usable vector still get an answer, from an
-    empty context.
-
-    ``chunk_vectors='landed'`` scores against the current landed vector of
-    each chunk, which must come from the same model as ``encoder``;
-    ``'encode'`` encodes the chunk table with ``encoder`` in the same job."""
+                     generator_factory=AN.ExtractiveGenerator, k: int = 5) -> DataFrame:
+    """The question-answering entry point: questions and chunks are encoded by
+    one model, the k most similar chunks of each question are its context, and
+    one answer is generated and extracted per question."""
     encoder = encoder or E.HashedBagOfWords()
     questions = read_table(spark, tables_dir, "questions")
     chunks = staged_chunks(spark, tables_dir)
-    qvec = (E.embed_questions(questions, encoder).where(V.usable("embedding", encoder.dim))
-            .select("question_id", "embedding"))
-    if chunk_vectors == "encode":
-        chunk_vecs = (E.embed_chunks(chunks, encoder).where(V.usable("embedding", encoder.dim))
-                      .select("chunk_id", "embedding"))
-    else:
-        chunk_vecs = V.usable_chunk_vectors(read_table(spark, tables_dir, "chunk_vectors"),
-                                            encoder.dim)
-    hits = R.top_k_per_question(qvec, chunk_vecs, k)
-    context = R.build_context(questions, R.lookup_chunks(hits, chunks))
-    prompts = AN.truncate_prompts(AN.question_prompts(questions, context))
-    answers = AN.generate_answers(prompts, generator_factory)
-    return (questions.select("question_id", "question")
-            .join(context.select("question_id", "n_hits"), "question_id")
-            .join(prompts.select("question_id", "n_tokens", "truncated"), "question_id")
-            .join(answers.select("question_id", "answer", "model"), "question_id")
-            .select("question_id", "question", "answer", "n_hits", "n_tokens", "truncated", "model"))
+
+    def usable(vectors: DataFrame, key: str) -> DataFrame:
+        return vectors.where(V.usable("embedding", encoder.dim)).select(key, "embedding")
+
+    return answer_from_tables(questions, chunks, usable(E.embed_chunks(chunks, encoder), "chunk_id"),
+                              usable(E.embed_questions(questions, encoder), "question_id"),
+                              generator_factory, k).select("question_id", "answer")
+
+
+def answer_questions_fixed_vectors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """One answer per question, retrieved with the landed vectors. A question
+    is compared only with chunk vectors of the model that encoded it."""
+    questions = read_table(spark, tables_dir, "questions")
+    chunks = staged_chunks(spark, tables_dir)
+    asked = V.usable_question_vectors(read_table(spark, tables_dir, "question_vectors"), keep_model=True)
+    stored = V.usable_chunk_vectors(read_table(spark, tables_dir, "chunk_vectors"), keep_model=True)
+    hits = staged(R.rank_top_k(R.score_blocks(asked, stored, k, qkey="question_id", ikey="chunk_id", scope="model"),
+                               k, "question_id", "chunk_id"), "hits")
+    found = staged(R.lookup_chunks(hits, chunks), "found_chunks")
+    prompts = AN.fitted_prompts(questions, R.build_context(questions, found))
+    ids = found.groupBy("question_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "chunk_id"))), lambda x: x["chunk_id"]).alias("ids"))
+    return (AN.generate_answers(prompts).join(ids, "question_id", "left")
+            .select("question_id", F.coalesce("ids", F.array().cast("array<string>")).alias("chunk_ids"), "answer"))

@@ -12,7 +12,7 @@ from wikiloom.operators import dedupe as D
 from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
 from wikiloom.plans.curate import stage, staged_chunks
-from wikiloom.sources.tables import read_table
+from wikiloom.sources.tables import read_table, table_path
 
 TOP_K = 5
 
@@ -112,3 +112,15 @@ def nearest_documents(spark: SparkSession, tables_dir: str, vec_id: int = 0,
     title = F.concat(F.coalesce("source", F.lit("")), F.lit("/"), F.col("doc_id").cast("string"))
     return (hits.join(docs, "doc_id")
             .select("rank", "doc_id", "score", title.alias("title"), "text"))
+
+
+def retrieval_recall_at_k(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Per judged question, how many of its relevant chunks are retrieved."""
+    marks = (spark.read.parquet(table_path(tables_dir, "relevance_judgments"))
+             .select("question_id", "chunk_id").where("chunk_id IS NOT NULL").distinct())
+    hits = top_k_per_question(spark, tables_dir, k).select("question_id", "chunk_id", F.lit(1).alias("hit"))
+    found = (marks.join(hits, ["question_id", "chunk_id"], "left").groupBy("question_id")
+             .agg(F.count("chunk_id").alias("relevant"), F.count("hit").alias("found")))
+    return (read_table(spark, tables_dir, "questions").select("question_id", "asked_at").join(found, "question_id")
+            .select("question_id", "asked_at", "relevant", "found", (F.col("found") > 0).alias("hit"),
+                    (F.col("found") / F.col("relevant")).alias("recall")))

@@ -100,3 +100,8 @@ def embed_and_store_chunks(spark: SparkSession, tables_dir: str, encoder=None) -
     chunks = staged_chunks(spark, tables_dir)
     return run_embed_and_store(spark, chunks, root, encoder).select(
         F.col("chunk_id"), F.col("embedding").cast(schemas.VECTOR_TABLE["embedding"].dataType))
+
+
+def embedding_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each re-encoded chunk's vector moved since its first encoding."""
+    return V.embedding_drift(read_table(spark, tables_dir, "chunk_vectors"))

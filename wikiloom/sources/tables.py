@@ -13,9 +13,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def keep_repeated_keys(spark: SparkSession) -> None:
+    """Lets the session parse JSON objects that repeat a key; the last value
+    counts, as in most JSON readers."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed table, read with its declared schema (so a drifting file
     schema fails loudly instead of silently changing types)."""
+    if name == "page_feed":
+        keep_repeated_keys(spark)
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
@@ -31,19 +39,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-# Most rows a join side may have to be broadcast by ``small_side``.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count shows it has at most
-    ``max_rows`` rows, else unchanged (the join then shuffles, and adaptive
-    execution splits skewed keys). Used for summaries such as one row per
-    crawl, joined to a feed in which a single crawl can hold a large share of
-    all rows."""
-    from pyspark.sql import functions as F
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

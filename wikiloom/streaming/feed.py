@@ -16,21 +16,22 @@ from wikiloom import schemas
 from wikiloom.functions import payload as P
 from wikiloom.operators import crawls as C
 from wikiloom.operators import pages as PG
+from wikiloom.sources import snapshots
+from wikiloom.sources.tables import keep_repeated_keys, table_path
 from wikiloom.streaming.batches import read_log, run_available, write_batch
 
-LATE_ROWS = "30 days"
-
-
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A landed table as a file stream: every Parquet file of ``name`` in
-    ``folder`` (``name.parquet`` itself, or files below ``name/``)."""
+    """A landed table as a file stream: ``name.parquet`` in ``folder``, one
+    file or a folder of files, or else the files below ``name``, on any
+    storage that Spark reads."""
+    if name == "page_feed":
+        keep_repeated_keys(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    sub = os.path.join(folder, name)
-    if os.path.isdir(sub):
-        return reader.option("pathGlobFilter", "*.parquet").parquet(sub)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    path = table_path(folder, name)
+    fs, where = snapshots.filesystem(spark, path)
+    return reader.parquet(path if fs.exists(where) else os.path.join(folder, name))
 
 
 def day_of(ts) -> F.Column:
@@ -39,28 +40,22 @@ def day_of(ts) -> F.Column:
 
 
 def start_feed_counts(feed: DataFrame, out_root: str, checkpoint: str):
-    """Items landed per space per UTC day of fetching.
-
-    Repeated rows are dropped by a streaming deduplication on item_id whose
-    state covers rows landing up to 30 days after their fetch (watermark on
-    fetched_at); each micro-batch adds the counts of first-seen items to the
-    log, and the counts are the log's sums.
-    """
-    fresh = (feed.withWatermark("fetched_at", LATE_ROWS)
-             .dropDuplicatesWithinWatermark(["item_id"]))
-
+    """Logs each item's space and UTC day of fetching as it lands, once per
+    micro-batch. Repeats across batches are removed when the log is read, so
+    a row counts however late it lands."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("space_key", day_of(F.col("fetched_at")).alias("day"))
-                  .agg(F.count(F.lit(1)).alias("items")))
-        write_batch(counts, out_root, batch_id)
+        write_batch(batch.select("item_id", "space_key", day_of(F.col("fetched_at")).alias("day")).distinct(),
+                    out_root, batch_id)
 
-    return (fresh.writeStream.foreachBatch(each).outputMode("append")
+    return (feed.writeStream.foreachBatch(each).outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_feed_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    log = read_log(spark, out_root, "space_key string, day date, items bigint")
-    return log.groupBy("space_key", "day").agg(F.sum("items").cast("bigint").alias("items"))
+    """Distinct items landed per space and UTC day of fetching."""
+    log = read_log(spark, out_root, "item_id bigint, space_key string, day date")
+    return (log.select("item_id", "space_key", "day").distinct().groupBy("space_key", "day")
+            .agg(F.count("item_id").cast("bigint").alias("items")))
 
 
 def stream_feed_counts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -123,4 +118,6 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str, work: str | None =
     work = work or fresh_dir(spark, "stream-ingest")
     run_available(start_ingest(read_stream(spark, tables_dir, "page_feed"), work,
                                os.path.join(work, "_checkpoint")))
-    return derive_tables(spark, work, read_table(spark, tables_dir, "crawl_log"))["pages"]
+    tables = derive_tables(spark, work, read_table(spark, tables_dir, "crawl_log"))
+    snapshots.replace(tables["hierarchy"], os.path.join(work, "hierarchy"), ["page_id", "ancestor_id"])
+    return snapshots.replace(tables["pages"], os.path.join(work, "pages"), ["id"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import types
+import zlib
 from collections.abc import Callable
 from typing import Any
 
@@ -21,3 +22,12 @@ def once_per_worker(key: str, load: Callable[[], Any]) -> Any:
     if key not in kept:
         kept[key] = load()
     return kept[key]
+
+
+def factory_key(factory: Callable[[], Any]) -> str:
+    """A name for what ``factory`` makes, for :func:`once_per_worker`: equal
+    for equal code and captured values, different for different ones."""
+    from pyspark import cloudpickle
+
+    name = getattr(factory, "__qualname__", type(factory).__qualname__)
+    return f"{name}-{zlib.crc32(cloudpickle.dumps(factory)):08x}"

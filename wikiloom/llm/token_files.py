@@ -51,10 +51,17 @@ class WordTokenizer:
     # Letters of Western European languages.
     _marks = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
 
+    _word = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
     def __init__(self, model: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
+        # Byte-level vocabularies write each byte as one visible character:
+        # visible Latin-1 bytes as themselves, the others from U+0100 on.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = [b for b in range(256) if b not in visible]
+        self.letters = {b: 256 + i for i, b in enumerate(hidden)}
         self.parts: dict[str, bytes] = {}
         # Ids of what follows a space, by the text after it.
         self.words: dict[str, bytes] = {}
@@ -66,7 +73,12 @@ class WordTokenizer:
         if len(self.parts) > _KNOWN_WORDS:
             self.parts.clear()
             new = list({p for parts in cut for p in parts})
-        for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        # One word needs no further splitting and goes straight to the model.
+        for p in filter(self._word.fullmatch, new):
+            tokens = self.tokenizer.model.tokenize(p.encode().decode("latin-1").translate(self.letters))
+            self.parts[p] = np.array([t.id for t in tokens], dtype="<u4").tobytes()
+        mixed = [p for p in new if p not in self.parts]
+        for p, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
             self.parts[p] = np.array(e.ids, dtype="<u4").tobytes()
         found = [b"".join([self.parts[p] for p in parts]) for parts in cut]
         for p in new:

@@ -32,7 +32,7 @@ END_ID = 0
 BLOCK_IDS = 1 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Text between spaces that a worker remembers the ids of, and its longest.
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS = 1 << 19
 _KNOWN_CHARS = 64
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, sizes array<bigint>, n_ids bigint, ids binary"
@@ -66,8 +66,9 @@ class WordTokenizer:
         # Ids of what follows a space, by the text after it.
         self.words: dict[str, bytes] = {}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        """Ids of each word, from those of its parts."""
+    def _encode(self, words: list[str]) -> list[tuple[bytes, bool]]:
+        """Ids of each word, from those of its parts, and whether all its parts
+        were seen before."""
         cut = [self._marks.split(w) for w in words]
         new = list({p for parts in cut for p in parts if p not in self.parts})
         if len(self.parts) > _KNOWN_WORDS:
@@ -80,7 +81,8 @@ class WordTokenizer:
         mixed = [p for p in new if p not in self.parts]
         for p, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
             self.parts[p] = np.array(e.ids, dtype="<u4").tobytes()
-        found = [b"".join([self.parts[p] for p in parts]) for parts in cut]
+        fresh = set(new)
+        found = [(b"".join([self.parts[p] for p in parts]), fresh.isdisjoint(parts)) for parts in cut]
         for p in new:
             if len(p) > _KNOWN_CHARS:
                 del self.parts[p]
@@ -95,9 +97,10 @@ class WordTokenizer:
                 self.words.clear()
             new = list({w for w, ids in zip(words, found) if ids is None})
             ids_of = dict(zip(new, self._encode([" " + w for w in new])))
-            found = [ids_of[w] if ids is None else ids for w, ids in zip(words, found)]
-            self.words.update((w, ids) for w, ids in ids_of.items() if len(w) <= _KNOWN_CHARS)
-        return self._encode([first])[0] + b"".join(found)
+            found = [ids_of[w][0] if ids is None else ids for w, ids in zip(words, found)]
+            # Most new words never come again; only those that do are kept whole.
+            self.words.update((w, ids) for w, (ids, seen) in ids_of.items() if seen and len(w) <= _KNOWN_CHARS)
+        return self._encode([first])[0][0] + b"".join(found)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = None,

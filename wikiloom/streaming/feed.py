@@ -31,7 +31,12 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(folder, name)
     fs, where = snapshots.filesystem(spark, path)
-    return reader.parquet(path if fs.exists(where) else os.path.join(folder, name))
+    if not fs.exists(where):
+        return reader.parquet(os.path.join(folder, name))
+    if fs.getFileStatus(where).isDirectory():
+        return reader.parquet(path)
+    # A stream reads folders, so a single file is picked from its own.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def day_of(ts) -> F.Column:

@@ -13,16 +13,20 @@ replaces its own part only.
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wikiloom.llm.rangecoder import decode, encode
 from wikiloom.workers import once_per_worker
@@ -31,76 +35,74 @@ END_ID = 0
 # Ids at which a block is closed. A longer document is a block of its own.
 BLOCK_IDS = 1 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Text between spaces that a worker remembers the ids of, and its longest.
+# Words that a worker remembers the ids of, and the longest of them.
 _KNOWN_WORDS = 1 << 19
 _KNOWN_CHARS = 64
+_LONG_TEXT = 1 << 20
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, sizes array<bigint>, n_ids bigint, ids binary"
 
 
+class _Words(dict[str, bytes]):
+    """Ids of words, tokenised when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+        # Byte-level vocabularies write each byte as one visible character:
+        # visible Latin-1 bytes as themselves, the others from U+0100 on.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
+        self.space = chr(self.letters[32])
+
+    def __missing__(self, word: str) -> bytes:
+        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            raise _UnknownCharacter
+        written = (word.replace(" ", self.space) if word.isascii() and word.isprintable()
+                   else word.encode().decode("latin-1").translate(self.letters))
+        tokens = self.tokenize(written)
+        ids = array("I", [t.id for t in tokens]).tobytes()
+        if len(word) <= _KNOWN_CHARS:
+            if len(self) >= _KNOWN_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+class _UnknownCharacter(Exception):
+    """Python and the tokenizer may class the character differently."""
+
+
 class WordTokenizer:
     """Token ids of whole texts, with repeated words tokenised once.
 
-    A byte-level tokenizer never joins what stands on both sides of a single
-    space between two other characters, nor a letter and the full stop, comma
-    or line break beside it. Text can be cut there and the parts' ids joined.
+    Byte-level tokenizers split a text into words by a fixed pattern and
+    tokenise each alone. Texts that hold special tokens, or characters newer
+    than Python's Unicode tables, go through the tokenizer whole; so do all
+    texts if it splits or normalises them in another way.
     """
 
-    _wide = re.compile(r"\s\s")
-    _spaces = re.compile(r"(?<=\S) (?=\S)")
-    # Letters of Western European languages.
-    _marks = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
-
-    _word = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    # The split pattern of byte-level tokenizers.
+    _pattern = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
     def __init__(self, model: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(model)
-        # Byte-level vocabularies write each byte as one visible character:
-        # visible Latin-1 bytes as themselves, the others from U+0100 on.
-        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        hidden = [b for b in range(256) if b not in visible]
-        self.letters = {b: 256 + i for i, b in enumerate(hidden)}
-        self.parts: dict[str, bytes] = {}
-        # Ids of what follows a space, by the text after it.
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, words: list[str]) -> list[tuple[bytes, bool]]:
-        """Ids of each word, from those of its parts, and whether all its parts
-        were seen before."""
-        cut = [self._marks.split(w) for w in words]
-        new = list({p for parts in cut for p in parts if p not in self.parts})
-        if len(self.parts) > _KNOWN_WORDS:
-            self.parts.clear()
-            new = list({p for parts in cut for p in parts})
-        # One word needs no further splitting and goes straight to the model.
-        for p in filter(self._word.fullmatch, new):
-            tokens = self.tokenizer.model.tokenize(p.encode().decode("latin-1").translate(self.letters))
-            self.parts[p] = np.array([t.id for t in tokens], dtype="<u4").tobytes()
-        mixed = [p for p in new if p not in self.parts]
-        for p, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            self.parts[p] = np.array(e.ids, dtype="<u4").tobytes()
-        fresh = set(new)
-        found = [(b"".join([self.parts[p] for p in parts]), fresh.isdisjoint(parts)) for parts in cut]
-        for p in new:
-            if len(p) > _KNOWN_CHARS:
-                del self.parts[p]
-        return found
+        split = self.tokenizer.pre_tokenizer
+        self.by_word = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+                        and self.tokenizer.normalizer is None)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = _Words(self.tokenizer)
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        first, *words = self._spaces.split(text) if self._wide.search(text) else text.split(" ")
-        found = list(map(self.words.get, words))
-        if None in found:
-            if len(self.words) > _KNOWN_WORDS:
-                self.words.clear()
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            ids_of = dict(zip(new, self._encode([" " + w for w in new])))
-            found = [ids_of[w][0] if ids is None else ids for w, ids in zip(words, found)]
-            # Most new words never come again; only those that do are kept whole.
-            self.words.update((w, ids) for w, (ids, seen) in ids_of.items() if seen and len(w) <= _KNOWN_CHARS)
-        return self._encode([first])[0][0] + b"".join(found)
+        if self.by_word and not any(t in text for t in self.special):
+            try:
+                # The words of a very long text are not held all at once.
+                words = (self._pattern.findall(text) if len(text) < _LONG_TEXT
+                         else (m[0] for m in self._pattern.finditer(text)))
+                return b"".join(map(self.words.__getitem__, words))
+            except _UnknownCharacter:
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = None,

@@ -29,7 +29,7 @@ _LANE_IDS = 256            # ids per lane aimed at, in blocks too small for all
 _TRUST_BITS = 12           # precision of the orders' trust
 _ALL = 1 << _TRUST_BITS
 _FLOOR = _ALL // 16        # order 0 keeps at least this share
-_REFRESH = 8               # steps between updates of the order-0 table
+_REFRESH = 16              # steps between updates of the order-0 table
 _PAIR_BITS = 18
 _U = np.uint64
 _WORD = _U(0xFFFFFFFF)
@@ -40,8 +40,8 @@ _HEAD_SIZE = struct.calcsize(_HEAD)
 class _Model:
     """Predictions for symbols 0..size-1, equal in coder and decoder."""
 
-    def __init__(self, size: int):
-        self.size = size
+    def __init__(self, size: int, decodes: bool = False):
+        self.size, self.decodes = size, decodes
         self.bits = max(14, (size - 1).bit_length() + 3)
         self.counts = np.ones(size, dtype=np.int64)
         self.recent: list[np.ndarray] = []
@@ -56,7 +56,8 @@ class _Model:
         share[np.argmax(share)] += total - share.sum()
         self.share = share.astype(_U)
         self.start = (np.cumsum(share) - share).astype(_U)
-        self.symbol = np.repeat(np.arange(self.size), share)
+        if self.decodes:
+            self.symbol = np.repeat(np.arange(self.size, dtype=np.int32), share)
 
     def predict(self, last: np.ndarray, before: np.ndarray) -> None:
         """Looks up the contexts of the next id of every lane: the guesses of
@@ -184,7 +185,7 @@ def _symbols(block: bytes, at: int, n: int, n_known: int) -> np.ndarray:
 
     code = word(slice(None)) << _U(32)
     code |= word(slice(None))
-    model = _Model(n_known)
+    model = _Model(n_known, decodes=True)
     # ``code`` counts from the low end of the range; ``low`` follows the coder.
     low, size = np.zeros(lanes, _U), np.full(lanes, _U(2 ** 64 - 1))
     last = before = np.zeros(lanes, np.int64)

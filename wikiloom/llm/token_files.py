@@ -13,6 +13,7 @@ replaces its own part only.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from array import array
@@ -36,7 +37,7 @@ END_ID = 0
 BLOCK_IDS = 1 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Words that a worker remembers the ids of, and the longest of them.
-_KNOWN_WORDS = 1 << 19
+_KNOWN_WORDS = 1 << 20
 _KNOWN_CHARS = 64
 _LONG_TEXT = 1 << 20
 
@@ -53,10 +54,13 @@ class _Words(dict[str, bytes]):
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
         self.space = chr(self.letters[32])
+        self.assigned = set(map(chr, range(128)))
 
     def __missing__(self, word: str) -> bytes:
-        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
-            raise _UnknownCharacter
+        if not self.assigned.issuperset(word):
+            if any(unicodedata.category(c) == "Cn" for c in word):
+                raise _UnknownCharacter
+            self.assigned.update(word)
         written = (word.replace(" ", self.space) if word.isascii() and word.isprintable()
                    else word.encode().decode("latin-1").translate(self.letters))
         tokens = self.tokenize(written)
@@ -83,6 +87,11 @@ class WordTokenizer:
 
     # The split pattern of byte-level tokenizers.
     _pattern = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    # The same with the letters and numbers up to U+024F spelled out, for texts
+    # without other characters: the standard library splits them in half the time.
+    _other = re.compile("[^\x00-\x1b\x20-\u024f]")
+    _latin = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[{0}]+| ?[{1}]+| ?[^\s{0}{1}]+|\s+(?!\S)|\s+".format(
+        "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"))
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
@@ -97,8 +106,9 @@ class WordTokenizer:
         if self.by_word and not any(t in text for t in self.special):
             try:
                 # The words of a very long text are not held all at once.
-                words = (self._pattern.findall(text) if len(text) < _LONG_TEXT
-                         else (m[0] for m in self._pattern.finditer(text)))
+                pattern = self._pattern if self._other.search(text) else self._latin
+                words = (pattern.findall(text) if len(text) < _LONG_TEXT
+                         else (m[0] for m in pattern.finditer(text)))
                 return b"".join(map(self.words.__getitem__, words))
             except _UnknownCharacter:
                 pass

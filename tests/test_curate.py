@@ -99,12 +99,11 @@ def test_near_duplicates_against_all_pairs(spark):
 
 
 def test_label_case_variants(spark):
-    from wikiloom.operators import hierarchy as HY
     pages = spark.createDataFrame(
         [("1", "ENG", ["Runbook", "ops"]), ("2", "ENG", ["runbook", "runbook"]), ("3", "OPS", ["RUNBOOK"]),
          ("4", "ENG", [])], "id string, space_key string, labels array<string>")
     got = {(r.space_key, r.folded_label): (r.variants, r.pages)
-           for r in M.label_case_variants(HY.page_label_rows(pages), pages).collect()}
+           for r in M.label_case_variants(pages).collect()}
     assert got == {("ENG", "runbook"): (["Runbook", "runbook"], 2)}
 
 

@@ -22,26 +22,29 @@ def parse_instant(c: Column) -> Column:
     return F.when(c.rlike(_INSTANT), F.try_to_timestamp(c))
 
 
-def stg_pages(pages: DataFrame) -> DataFrame:
-    """Staging view of the raw pages table: page_id for id, empty strings as
-    null in free-text columns, and the update time parsed."""
-    return pages.select(
+def _staging() -> list[Column]:
+    return [
         F.col("id").alias("page_id"),
         F.nullif("title", F.lit("")).alias("title"),
         F.nullif("content", F.lit("")).alias("content"),
         "space_key",
         F.nullif("space_name", F.lit("")).alias("space_name"),
         "parent_id", "labels", "version",
-        parse_instant(F.col("updated")).alias("updated_at"))
+        parse_instant(F.col("updated")).alias("updated_at")]
+
+
+def stg_pages(pages: DataFrame) -> DataFrame:
+    """Staging view of the raw pages table: page_id for id, empty strings as
+    null in free-text columns, and the update time parsed."""
+    return pages.select(*_staging())
 
 
-def dim_documents(stg: DataFrame, pages: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def dim_documents(pages: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """One document per stored page: text, space, labels, breadcrumb of
     ancestor titles (root first), depth (stored edges) and word count."""
-    crumbs = pages.select(F.col("id").alias("page_id"),
-                          F.transform("ancestors", lambda a: a.getField("title")).alias("breadcrumb"))
+    docs = pages.select(*_staging(), F.transform("ancestors", lambda a: a.getField("title")).alias("breadcrumb"))
     depth = hierarchy.groupBy("page_id").agg(F.count(F.lit(1)).alias("depth"))
-    return (stg.join(crumbs, "page_id", "left").join(depth, "page_id", "left")
+    return (docs.join(depth, "page_id", "left")
             .select("page_id", "title", "content", "space_key", "labels", "parent_id",
                     "updated_at", "breadcrumb",
                     F.coalesce("depth", F.lit(0)).cast("bigint").alias("depth"),
@@ -64,6 +67,15 @@ def chunk_texts(word_array: Column, size: int = CHUNK_WORDS,
     return F.when(n > 0, chunks).otherwise(F.array().cast("array<string>"))
 
 
+def chunk_keys(documents: DataFrame, *keep: str) -> DataFrame:
+    """(chunk_id, page_id) of the chunk table, with the documents' columns in
+    ``keep``. They follow from the number of words; no text is read."""
+    last = F.floor(F.greatest(F.col("n_words") - CHUNK_OVERLAP - 1, F.lit(0)) / (CHUNK_WORDS - CHUNK_OVERLAP))
+    return (documents.where("n_words > 0")
+            .select("page_id", *keep, F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("_i"))
+            .select(F.concat("page_id", F.lit(":"), F.col("_i").cast("string")).alias("chunk_id"), "page_id", *keep))
+
+
 def _chunk(df: DataFrame, key: str, title: Column, text: Column, key_type: str) -> DataFrame:
     with_words = df.select(F.col(key), title.alias("title"), words(text).alias("_w"))
     exploded = with_words.select(
@@ -140,11 +152,10 @@ def space_summary(spaces: DataFrame, documents: DataFrame, chunks: DataFrame) ->
                     "last_updated"))
 
 
-def label_counts(label_rows: DataFrame, pages: DataFrame) -> DataFrame:
+def label_counts(pages: DataFrame) -> DataFrame:
     """Per space and label (compared exactly), the pages carrying it."""
-    return (label_rows.join(pages.select(F.col("id").alias("page_id"), "space_key"), "page_id")
-            .groupBy("space_key", "label")
-            .agg(F.count_distinct("page_id").alias("pages")))
+    return (pages.select("id", "space_key", F.explode("labels").alias("label"))
+            .groupBy("space_key", "label").agg(F.count_distinct("id").alias("pages")))
 
 
 def duplicate_chunks(chunks: DataFrame) -> DataFrame:
@@ -160,12 +171,12 @@ def duplicate_chunks(chunks: DataFrame) -> DataFrame:
         .where("n_chunks >= 2").select("first_chunk_id", "n_chunks", "chunk_ids"))
 
 
-def label_case_variants(label_rows: DataFrame, pages: DataFrame) -> DataFrame:
+def label_case_variants(pages: DataFrame) -> DataFrame:
     """Per space, labels that are equal once lower-cased but spelled in more
     than one way ('Runbook', 'runbook'): the spellings, sorted, and the pages
     carrying any of them."""
-    rows = label_rows.join(pages.select(F.col("id").alias("page_id"), "space_key"), "page_id")
+    rows = pages.select("id", "space_key", F.explode("labels").alias("label"))
     return (rows.groupBy("space_key", F.lower("label").alias("folded_label")).agg(
         F.array_sort(F.collect_set("label")).alias("variants"),
-        F.count_distinct("page_id").alias("pages"))
+        F.count_distinct("id").alias("pages"))
         .where(F.size("variants") >= 2))

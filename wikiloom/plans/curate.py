@@ -15,7 +15,9 @@ from wikiloom import schemas
 from wikiloom.operators import curate as M
 from wikiloom.operators import dedupe as D
 from wikiloom.operators import hierarchy as HY
-from wikiloom.plans.ingest import hierarchy_frame, pages_frame, run_ingest
+from wikiloom.operators import history as H
+from wikiloom.operators import pages as PG
+from wikiloom.plans.ingest import pages_frame, run_ingest
 from wikiloom.session import fresh_dir
 from wikiloom.sources import snapshots
 from wikiloom.sources.tables import read_table, spread
@@ -28,8 +30,8 @@ def stg_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = pages_frame(spark, tables_dir)
-    return M.dim_documents(M.stg_pages(pages), pages, hierarchy_frame(spark, tables_dir))
+    """The documents table, from one read of the feed."""
+    return M.dim_documents(*ingested(spark, tables_dir))
 
 
 def dim_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,10 +51,6 @@ def stage(df: DataFrame, name: str, key: list[str] | None = None) -> DataFrame:
     return snapshots.replace(df, root, key)
 
 
-def staged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage(documents_frame(spark, tables_dir), "dim_documents", ["page_id"])
-
-
 def staged_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(chunks_frame(spark, tables_dir), "fct_chunks", ["chunk_id"])
 
@@ -66,23 +64,20 @@ def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.chunk_documents(read_table(spark, tables_dir, "documents"))
 
 
-def staged_ingest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def ingested(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Pages and hierarchy tables derived from one written copy of the
     records each complete crawl contributes (one parse of the feed)."""
-    from wikiloom.operators import history as H
-    from wikiloom.operators import pages as PG
-    from wikiloom.sources.tables import spread
     chosen = stage(H.chosen_records(spread(read_table(spark, tables_dir, "page_feed")),
                                     read_table(spark, tables_dir, "crawl_log")), "chosen")
-    pages = stage(PG.as_page_table(PG.apply_crawls(chosen)), "pages", ["id"])
-    hierarchy = stage(PG.merge_edges(chosen), "hierarchy", ["page_id", "ancestor_id"])
-    return pages, hierarchy
+    return PG.as_page_table(PG.apply_crawls(chosen)), PG.merge_edges(chosen)
 
 
 def data_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages, hierarchy = staged_ingest(spark, tables_dir)
-    docs = stage(M.dim_documents(M.stg_pages(pages), pages, hierarchy), "dim_documents", ["page_id"])
-    return report_checks(M.data_checks(pages, hierarchy, docs, M.fct_chunks(docs),
+    pages, hierarchy = ingested(spark, tables_dir)
+    pages = stage(pages, "pages", ["id"])
+    hierarchy = stage(hierarchy, "hierarchy", ["page_id", "ancestor_id"])
+    docs = stage(M.dim_documents(pages, hierarchy).select("page_id", "n_words"), "documents", ["page_id"])
+    return report_checks(M.data_checks(pages, hierarchy, docs, M.chunk_keys(docs),
                                        read_table(spark, tables_dir, "chunk_vectors")))
 
 
@@ -97,18 +92,17 @@ def report_checks(checks: DataFrame) -> DataFrame:
 
 
 def space_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = staged_documents(spark, tables_dir)
-    return M.space_summary(read_table(spark, tables_dir, "spaces"), docs, M.fct_chunks(docs))
+    docs = stage(documents_frame(spark, tables_dir).select("page_id", "space_key", "n_words", "updated_at"),
+                 "documents", ["page_id"])
+    return M.space_summary(read_table(spark, tables_dir, "spaces"), docs, M.chunk_keys(docs))
 
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = pages_frame(spark, tables_dir)
-    return M.label_counts(HY.page_label_rows(pages), pages)
+    return M.label_counts(pages_frame(spark, tables_dir))
 
 
 def label_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = pages_frame(spark, tables_dir)
-    return M.label_case_variants(HY.page_label_rows(pages), pages)
+    return M.label_case_variants(pages_frame(spark, tables_dir))
 
 
 def dangling_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,9 +154,8 @@ def run_refresh(spark: SparkSession, tables_dir: str, warehouse: str) -> dict[st
                        read_table(spark, tables_dir, "crawl_log"), warehouse)
     pages = snapshots.read_latest(spark, roots["pages"], schemas.PAGE_RECORD)
     hierarchy = snapshots.read_latest(spark, roots["hierarchy"], schemas.HIERARCHY)
-    stg = M.stg_pages(pages)
     docs_root = os.path.join(warehouse, "dim_documents")
-    docs = snapshots.replace(M.dim_documents(stg, pages, hierarchy), docs_root, ["page_id"])
+    docs = snapshots.replace(M.dim_documents(pages, hierarchy), docs_root, ["page_id"])
     chunks_root = os.path.join(warehouse, "fct_chunks")
     chunks = snapshots.replace(M.fct_chunks(docs), chunks_root, ["chunk_id"])
     checks = M.data_checks(pages, hierarchy, docs, chunks,

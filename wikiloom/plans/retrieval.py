@@ -66,10 +66,9 @@ def space_scoped_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_K) ->
                        "question_id"))
     from wikiloom.operators import curate as M
     from wikiloom.plans.curate import documents_frame
-    docs = stage(documents_frame(spark, tables_dir), "dim_documents", ["page_id"])
-    chunk_spaces = (M.fct_chunks(docs).select("chunk_id", "page_id")
-                    .join(docs.select("page_id", "space_key"), "page_id")
-                    .select("chunk_id", "space_key"))
+    docs = stage(documents_frame(spark, tables_dir).select("page_id", "space_key", "n_words"),
+                 "documents", ["page_id"])
+    chunk_spaces = M.chunk_keys(docs, "space_key").drop("page_id")
     return R.space_scoped_top_k(questions, _chunk_vectors(spark, tables_dir), chunk_spaces, k)
 
 

@@ -86,6 +86,21 @@ def test_a_site_of_copies_keeps_its_text(spark):
         "Head & same One two three same four <five> same Follow us everywhere"}
 
 
+def texts_of(spark, pages):
+    """The main texts of (url, html) rows, in their order."""
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id int, url string, html string")
+    return [r.text for r in site_tree.extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_lists_of_copies_and_recurring_headings_stay(spark):
+    recipe = "<article><h2>Ingredients</h2><p>eggs and {0} spoons of milk<h2>Method</h2><p>stir it {0} times</article>"
+    copied = "<article><p>a long story that was copied<ul><li>one<li>two</ul></article><footer>{}</footer>"
+    pages = [("http://h.com/", recipe.format(i)) for i in range(12)] + [("http://h.com/", copied.format(i)) for i in range(30)]
+    got = texts_of(spark, pages)
+    assert got[:12] == [f"Ingredients eggs and {i} spoons of milk Method stir it {i} times" for i in range(12)]
+    assert set(got[12:]) == {"a long story that was copied one two"}
+
+
 @pytest.mark.parametrize("share", [1.0, 0.3])
 def test_mix_meets_its_targets_exactly(spark, share):
     rows = doc_rows()

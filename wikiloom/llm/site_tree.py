@@ -7,10 +7,16 @@ occurs, which texts it holds and how its neighbours are laid out. Both are
 weighed by entropy: a branch that holds the same text on every page is worth
 nothing, one that differs from page to page is worth 1.
 
-    content      = 1 - mean over the branch's texts of log(pages with it) / log(pages)
+    content      = 1 - mean over the branch's texts of log(pages with it) / log(pages of the site)
     presentation = entropy of the layouts around the branch, to the base of its pages
     importance   = 0.9 content + 0.1 presentation
 
+Copies count as one page: those whose longest text is the same in the branch
+that holds most of their text. On sites of more than 100 pages, shares of the
+pages count as they would on 100, so a branch with a limited set of texts does
+not lose worth as its site grows. Headings recur in articles (Ingredients,
+Method), so a heading of low importance stays if the text below it does.
+
 A page's text is what its article holds, without elements whose tag, class or
 id names them as boilerplate (menus, adverts, comments, ...) and without
 branches of low importance. If that leaves nothing, because all pages of a
@@ -37,6 +43,8 @@ from wikiloom.session import staged
 MIN_IMPORTANCE = 0.3
 # Pages from which a branch can be judged.
 MIN_PAGES = 8
+# Pages above which only a text's share of them counts.
+FULL_SITE = 100
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -67,6 +75,8 @@ comment comments disqus reply replies respond discussion
 share sharing social related recommended recommendations widget search
 """.split())
 _STATE_WORDS = frozenset("has no with without is js".split())
+# Elements that name what follows them.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption legend".split())
 _PAGE_TAGS = frozenset("html body main article".split())
 
 
@@ -170,49 +180,83 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
+_ROOT = _hash("")
+
+
+def _body(found: list[tuple[str, str]]) -> int:
+    """What copies of a page have in common: the longest text of the branch
+    that holds most of the page's text."""
+    sizes: dict[str, int] = {}
+    for path, text in found:
+        sizes[path] = sizes.get(path, 0) + len(text)
+    main = max(sizes, key=sizes.__getitem__, default="")
+    return _hash(max((text for path, text in found if path == main), key=len, default=""))
+
+
 def _observations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per page and branch: its distinct texts, and the layout around it."""
+    """Per page and branch: its distinct texts, and the layout around it. The
+    root branch stands for the page itself."""
     for batch in batches:
         rows = []
         for host, page in zip(batch["host"], batch["html"]):
             seen: dict[str, set[int]] = {}
             layout: dict[str, list[str]] = {}
-            for path, text in blocks(page):
+            found = blocks(page)
+            if not found:
+                continue
+            body = _body(found)
+            for path, text in found:
                 seen.setdefault(path, set()).add(_hash(text))
                 up, _, own = path.rpartition("/")
                 layout.setdefault(up, []).append(own)
+            rows.append((host, body, _ROOT, True, 0))
             for path, texts in seen.items():
                 branch = _hash(path)
-                rows.append((host, branch, True, _hash(" ".join(layout[path.rpartition("/")[0]]))))
-                rows += [(host, branch, False, t) for t in texts]
-        yield pd.DataFrame(rows, columns=["host", "branch", "is_layout", "value"])
+                rows.append((host, body, branch, True, _hash(" ".join(layout[path.rpartition("/")[0]]))))
+                rows += [(host, body, branch, False, t) for t in texts]
+        yield pd.DataFrame(rows, columns=["host", "body", "branch", "is_layout", "value"])
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
     """The style trees of all sites: (host, branch, pages, importance), with
-    branch a hash of the element path. ``pages`` holds host and html."""
+    branch a hash of the element path and copies counted as one page.
+    ``pages`` holds host and html."""
     seen = pages.select("host", "html").mapInPandas(
-        _observations, "host string, branch long, is_layout boolean, value long")
+        _observations, "host string, body long, branch long, is_layout boolean, value long").distinct()
     values = seen.groupBy("host", "branch", "is_layout", "value").agg(F.count("value").alias("k"))
     layout = F.col("is_layout")
-    # Each page states one layout for a branch, so their counts sum to its pages.
-    sums = values.groupBy("host", "branch").agg(
+    # Copies can differ in layout, so a branch's layouts sum to its pages or a few more.
+    sums = staged(values.groupBy("host", "branch").agg(
         F.sum(F.when(layout, F.col("k"))).alias("pages"),
         F.sum(F.when(layout, F.col("k") * F.log("k"))).alias("layout_sum"),
-        F.avg(F.when(~layout, F.log("k"))).alias("text_mean"))
-    base = F.log("pages")
-    content = 1 - F.col("text_mean") / base
-    presentation = 1 - F.col("layout_sum") / F.col("pages") / base
-    return sums.select("host", "branch", "pages", F.when(F.col("pages") > 1, 0.9 * content + 0.1 * presentation)
-                       .otherwise(1.0).alias("importance"))
+        F.avg(F.when(~layout, F.log("k"))).alias("text_mean")), "branch_sums")
+    site = sums.where(F.col("branch") == _ROOT).select("host", F.col("pages").alias("site_pages"))
+    n = F.col("site_pages")
+    content = F.least(F.lit(1.0), (F.log(n) - F.col("text_mean")) / F.log(F.least(n, F.lit(FULL_SITE))))
+    presentation = F.when(F.col("pages") > 1, 1 - F.col("layout_sum") / F.col("pages") / F.log("pages")).otherwise(1.0)
+    return (sums.where(F.col("branch") != _ROOT).join(site, "host")
+            .select("host", "branch", "pages", F.when(n > 1, 0.9 * content + 0.1 * presentation)
+                    .otherwise(1.0).alias("importance")))
+
+
+def _is_heading(path: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] in _HEADINGS
 
 
 def main_text(page: str | None, low: frozenset[int] = frozenset()) -> str:
     """A page's article text: its blocks joined by a space, without branches
-    in ``low`` unless no other is left."""
+    in ``low`` unless no other is left. A heading in ``low`` stays if the next
+    text that is no heading does."""
     found = blocks(page)
-    kept = [text for path, text in found if _hash(path) not in low] if low else []
-    return " ".join(kept or [text for _, text in found])
+    kept: list[str] = []
+    below = False
+    for path, text in reversed(found):
+        stays = _hash(path) not in low
+        if not _is_heading(path):
+            below = stays
+        if stays or below and _is_heading(path):
+            kept.append(text)
+    return " ".join(kept[::-1] or [text for _, text in found])
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", column: str = "text",

@@ -101,6 +101,15 @@ def test_lists_of_copies_and_recurring_headings_stay(spark):
     assert set(got[12:]) == {"a long story that was copied one two"}
 
 
+@pytest.mark.parametrize("name", ["elementor-widget-container", "content-sidebar-right", "search-result-body"])
+def test_a_frame_named_like_boilerplate_keeps_its_article(spark, name):
+    page = (f"<body><nav><a href=/>Home</a></nav><div class='{name}'><h1>Head {{0}}</h1><p>the story {{0}}"
+            "<span class=share>Share</span></div><div class=ad>Buy {0}</div><footer>f</footer></body>")
+    # With and without other pages of the site.
+    assert texts_of(spark, [("http://h.com/", page.format(i)) for i in range(10)] + [("http://b.org/", page.format(10))]) == [
+        f"Head {i} the story {i}" for i in range(11)]
+
+
 @pytest.mark.parametrize("share", [1.0, 0.3])
 def test_mix_meets_its_targets_exactly(spark, share):
     rows = doc_rows()

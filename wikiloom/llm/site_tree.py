@@ -17,18 +17,21 @@ pages count as they would on 100, so a branch with a limited set of texts does
 not lose worth as its site grows. Headings recur in articles (Ingredients,
 Method), so a heading of low importance stays if the text below it does.
 
-A page's text is what its article holds, without elements whose tag, class or
-id names them as boilerplate (menus, adverts, comments, ...) and without
-branches of low importance. If that leaves nothing, because all pages of a
-site are copies, the style tree is not used for that page.
+A page's text is what its article holds, without branches of low importance
+and without elements whose tag, class or id names them as boilerplate (menus,
+adverts, comments, ...). Names can mislead: page builders call the frame of
+an article a widget. So a name counts for nothing on a page where it covers
+half of the text that is important and not linked. If nothing is left, because
+all pages of a site are copies, the style tree is not used for that page.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -43,6 +46,8 @@ from wikiloom.session import staged
 MIN_IMPORTANCE = 0.3
 # Pages from which a branch can be judged.
 MIN_PAGES = 8
+# Characters from which text under a whole name or tag can be an article.
+ARTICLE_CHARS = 300
 # Pages above which only a text's share of them counts.
 FULL_SITE = 100
 
@@ -63,8 +68,10 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LISTS = frozenset("ul ol dl table menu select".split())
 
-# Elements that are never part of an article.
-_BOILERPLATE_TAGS = frozenset("nav header footer aside form button select menu dialog svg canvas object head".split())
+# Elements that are seldom part of an article.
+_BOILERPLATE_TAGS = frozenset("nav header footer aside button menu dialog".split())
+# Elements whose text is not shown as such.
+_UNSEEN_TAGS = frozenset("select svg canvas object head".split())
 # Words of class, id and role names that mark boilerplate.
 _BOILERPLATE_NAMES = frozenset("""
 ad ads advert adverts advertisement advertising adsense banner promo promotion sponsor sponsored
@@ -80,54 +87,79 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption legend".split())
 _PAGE_TAGS = frozenset("html body main article".split())
 
 
-def _is_boilerplate(tag: str, attrs: dict[str, str]) -> bool:
-    if tag in _BOILERPLATE_TAGS:
-        return True
-    if not attrs:
-        return False
-    if re.search(r"display\s*:\s*none", attrs.get("style", ""), re.I):
-        return True
-    for name in " ".join(attrs.get(a, "") for a in ("class", "id", "role")).lower().split():
+def _is_hidden(tag: str, attrs: dict[str, str]) -> bool:
+    return tag in _UNSEEN_TAGS or bool(re.search(r"display\s*:\s*none", attrs.get("style", ""), re.I))
+
+
+def _boilerplate_names(tag: str, attrs: dict[str, str]) -> frozenset[str]:
+    """The names by which an element seems to be boilerplate: its tag, a whole
+    class, id or role name, or, marked by a star, a word inside such a name."""
+    found = {f"<{tag}>"} if tag in _BOILERPLATE_TAGS else {"*form"} if tag == "form" else set()
+    for name in " ".join(attrs.get(a, "") for a in ("class", "id", "role")).lower().split() if attrs else ():
         words = re.split(r"[^a-z]+", name)
         if tag in _PAGE_TAGS:
             # Only the whole name counts: a page "has-sidebar", an article "with-comments".
             if tag == "article" and name in _BOILERPLATE_NAMES:
-                return True
-        elif words[0] not in _STATE_WORDS and not _BOILERPLATE_NAMES.isdisjoint(words):
-            return True
-    return False
+                found.add(name)
+        elif name in _BOILERPLATE_NAMES:
+            found.add(name)
+        elif words[0] not in _STATE_WORDS:
+            found.update(f"*{w}" for w in _BOILERPLATE_NAMES.intersection(words))
+    return frozenset(found)
+
+
+class Piece(NamedTuple):
+    """Text between two tags, the names of boilerplate that it stands under,
+    and whether it is part of a link."""
+
+    text: str
+    names: frozenset[str]
+    linked: bool
+
+
+class Block(NamedTuple):
+    path: str
+    text: str
+    pieces: tuple[Piece, ...]
 
 
 @dataclass(slots=True)
 class _Open:
     tag: str
     path: str
-    dropped: bool
+    hidden: bool
     region: int
+    names: frozenset[str]
+    linked: bool
+
 
+def _folded(pieces: Iterable[Piece]) -> str:
+    return " ".join("".join(p.text for p in pieces).split())
 
-def blocks(page: str | None) -> list[tuple[str, str]]:
-    """(element path, text) of each block of a page's article, in page order.
+
+def blocks(page: str | None) -> list[Block]:
+    """The blocks of a page's article, in page order.
 
     References are decoded and white space is folded. The article is what
     <article> elements hold, else <main>, else the whole page.
     """
     page = page or ""
-    stack = [_Open("", "", False, 0)]
-    out: list[tuple[int, str, str]] = []
-    pieces: list[str] = []
+    stack = [_Open("", "", False, 0, frozenset(), False)]
+    out: list[tuple[int, Block]] = []
+    pieces: list[Piece] = []
 
     def flush() -> None:
         if pieces:
-            text = " ".join("".join(pieces).split())
+            text = _folded(pieces)
             if text:
-                out.append((stack[-1].region, stack[-1].path, text))
+                out.append((stack[-1].region, Block(stack[-1].path, text, tuple(pieces))))
             pieces.clear()
 
     def text_until(end: int) -> None:
-        if end > at and not stack[-1].dropped:
+        up = stack[-1]
+        if end > at and not up.hidden:
             piece = page[at:end]
-            pieces.append(entities.unescape(piece) if "&" in piece else piece)
+            pieces.append(Piece(entities.unescape(piece) if "&" in piece else piece, up.names, up.linked))
 
     def close(depth: int) -> None:
         if any(e.tag not in _INLINE for e in stack[depth:]):
@@ -152,7 +184,7 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
             continue
         if tag in _VOID:
             if tag in ("br", "hr"):
-                pieces.append(" ")
+                pieces.append(Piece(" ", frozenset(), True))
             continue
         if tag not in _INLINE:
             ended = 0
@@ -169,11 +201,12 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         up = stack[-1]
         path = up.path if tag in _INLINE else f"{up.path}/{tag}.{attrs.get('class', '')}"
         region = 2 if tag == "article" else max(up.region, int(tag == "main" or attrs.get("role") == "main"))
-        stack.append(_Open(tag, path, up.dropped or _is_boilerplate(tag, attrs), region))
+        stack.append(_Open(tag, path, up.hidden or _is_hidden(tag, attrs), region,
+                           up.names | _boilerplate_names(tag, attrs), up.linked or tag == "a"))
     text_until(len(page))
     flush()
-    best = max((r for r, _, _ in out), default=0)
-    return [(path, text) for region, path, text in out if region == best]
+    best = max((region for region, block in out if not all(p.names for p in block.pieces)), default=0)
+    return [block for region, block in out if region >= best]
 
 
 def _hash(text: str) -> int:
@@ -183,14 +216,14 @@ def _hash(text: str) -> int:
 _ROOT = _hash("")
 
 
-def _body(found: list[tuple[str, str]]) -> int:
+def _body(found: list[Block]) -> int:
     """What copies of a page have in common: the longest text of the branch
     that holds most of the page's text."""
     sizes: dict[str, int] = {}
-    for path, text in found:
+    for path, text, _ in found:
         sizes[path] = sizes.get(path, 0) + len(text)
     main = max(sizes, key=sizes.__getitem__, default="")
-    return _hash(max((text for path, text in found if path == main), key=len, default=""))
+    return _hash(max((text for path, text, _ in found if path == main), key=len, default=""))
 
 
 def _observations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,7 +238,7 @@ def _observations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not found:
                 continue
             body = _body(found)
-            for path, text in found:
+            for path, text, _ in found:
                 seen.setdefault(path, set()).add(_hash(text))
                 up, _, own = path.rpartition("/")
                 layout.setdefault(up, []).append(own)
@@ -243,20 +276,43 @@ def _is_heading(path: str) -> bool:
     return path.rpartition("/")[2].partition(".")[0] in _HEADINGS
 
 
+def _misleading(found: list[Block], low: frozenset[int]) -> set[str]:
+    """The names of boilerplate that cover half of a page's text. Links, which
+    menus consist of, and branches in ``low`` are no such text."""
+    total, covered = 0, dict[str, int]()
+    for path, _, pieces in found:
+        if low and _hash(path) in low:
+            continue
+        for piece in pieces:
+            if not piece.linked:
+                size = len(piece.text.strip())
+                total += size
+                for name in piece.names:
+                    covered[name] = covered.get(name, 0) + size
+    return {name for name, size in covered.items()
+            if 0 < total <= 2 * size and (name[0] == "*" or size >= ARTICLE_CHARS)}
+
+
 def main_text(page: str | None, low: frozenset[int] = frozenset()) -> str:
-    """A page's article text: its blocks joined by a space, without branches
-    in ``low`` unless no other is left. A heading in ``low`` stays if the next
-    text that is no heading does."""
+    """A page's article text: its blocks joined by a space, without
+    boilerplate by name and without branches in ``low`` unless no other is
+    left. A heading in ``low`` stays if the next text that is no heading does."""
     found = blocks(page)
+    misleading = _misleading(found, low)
+    # Each block without its boilerplate by name.
+    named = []
+    for path, text, pieces in found:
+        own = [p for p in pieces if p.names <= misleading]
+        named.append((path, text if len(own) == len(pieces) else _folded(own)))
     kept: list[str] = []
     below = False
-    for path, text in reversed(found):
-        stays = _hash(path) not in low
+    for path, text in reversed(named):
+        stays = bool(text) and _hash(path) not in low
         if not _is_heading(path):
             below = stays
-        if stays or below and _is_heading(path):
+        if stays or text and below and _is_heading(path):
             kept.append(text)
-    return " ".join(kept[::-1] or [text for _, text in found])
+    return " ".join(kept[::-1] or [text for _, text in named if text])
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", column: str = "text",

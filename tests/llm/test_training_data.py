@@ -110,6 +110,17 @@ def test_a_frame_named_like_boilerplate_keeps_its_article(spark, name):
         f"Head {i} the story {i}" for i in range(11)]
 
 
+def test_a_teaser_in_an_article_element_leaves_the_story(spark):
+    page = ("<div><a href=/>Other {0}</a></div><main><div>the story {0}</div><article class=card>a teaser {0}</article></main>"
+            "<footer>f</footer>")
+    for n in (1, 10):
+        for i, text in enumerate(texts_of(spark, [("http://h.com/", page.format(i)) for i in range(n)])):
+            assert f"the story {i} a teaser {i}" in text
+    # Links around an article that holds most of the text are a menu.
+    page = "<div><a href=/>Other</a></div><div>A summary</div><article>the long story</article>"
+    assert site_tree.main_text(page) == "A summary the long story"
+
+
 @pytest.mark.parametrize("share", [1.0, 0.3])
 def test_mix_meets_its_targets_exactly(spark, share):
     rows = doc_rows()

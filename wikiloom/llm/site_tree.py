@@ -15,14 +15,16 @@ Copies count as one page: those whose longest text is the same in the branch
 that holds most of their text. On sites of more than 100 pages, shares of the
 pages count as they would on 100, so a branch with a limited set of texts does
 not lose worth as its site grows. Headings recur in articles (Ingredients,
-Method), so a heading of low importance stays if the text below it does.
+Method), so a heading of low importance stays if the text around it does.
 
-A page's text is what its article holds, without branches of low importance
-and without elements whose tag, class or id names them as boilerplate (menus,
+A page's text is what it shows, without branches of low importance and without
+elements whose tag, class or id names them as boilerplate (menus,
 adverts, comments, ...). Names can mislead: page builders call the frame of
 an article a widget. So a name counts for nothing on a page where it covers
-half of the text that is important and not linked. If nothing is left, because
-all pages of a site are copies, the style tree is not used for that page.
+half of the text that is important and not linked. <article> and <main> are
+hints of the same kind: blocks of links around them go, unless most of the
+text stands there too. If nothing is left, because all pages of a site are
+copies, the style tree is not used for that page.
 """
 
 from __future__ import annotations
@@ -118,9 +120,13 @@ class Piece(NamedTuple):
 
 
 class Block(NamedTuple):
+    """A block of text; ``outside`` if the page has an <article> with text, or
+    else a <main>, and the block does not stand there."""
+
     path: str
     text: str
     pieces: tuple[Piece, ...]
+    outside: bool = False
 
 
 @dataclass(slots=True)
@@ -138,10 +144,9 @@ def _folded(pieces: Iterable[Piece]) -> str:
 
 
 def blocks(page: str | None) -> list[Block]:
-    """The blocks of a page's article, in page order.
+    """All blocks of text that a page shows, in page order.
 
-    References are decoded and white space is folded. The article is what
-    <article> elements hold, else <main>, else the whole page.
+    References are decoded and white space is folded.
     """
     page = page or ""
     stack = [_Open("", "", False, 0, frozenset(), False)]
@@ -205,8 +210,8 @@ def blocks(page: str | None) -> list[Block]:
                            up.names | _boilerplate_names(tag, attrs), up.linked or tag == "a"))
     text_until(len(page))
     flush()
-    best = max((region for region, block in out if not all(p.names for p in block.pieces)), default=0)
-    return [block for region, block in out if region >= best]
+    best = max((region for region, _ in out), default=0)
+    return [block._replace(outside=True) if region < best else block for region, block in out]
 
 
 def _hash(text: str) -> int:
@@ -216,14 +221,56 @@ def _hash(text: str) -> int:
 _ROOT = _hash("")
 
 
+_OUTSIDE = "outside"
+
+
+def _misleading(found: list[Block], low: frozenset[int]) -> set[str]:
+    """The names of boilerplate that cover half of a page's text, and
+    ``outside`` if the blocks outside its article do. Links, which menus
+    consist of, and branches in ``low`` are no such text."""
+    total, covered = 0, dict[str, int]()
+    for path, _, pieces, outside in found:
+        if low and _hash(path) in low:
+            continue
+        for piece in pieces:
+            if not piece.linked:
+                size = len(piece.text.strip())
+                total += size
+                for name in piece.names:
+                    covered[name] = covered.get(name, 0) + size
+                if outside and not piece.names:
+                    covered[_OUTSIDE] = covered.get(_OUTSIDE, 0) + size
+    return {name for name, size in covered.items()
+            if 0 < total <= 2 * size and (name[0] == "*" or name == _OUTSIDE or size >= ARTICLE_CHARS)}
+
+
+def _is_linked(pieces: list[Piece]) -> bool:
+    """Whether most of a block's text is links."""
+    sizes = [len(p.text.strip()) * (1 if p.linked else -1) for p in pieces]
+    return sum(sizes) > 0
+
+
+def _article(found: list[Block], low: frozenset[int] = frozenset()) -> list[Block]:
+    """The blocks without what names and place show to be boilerplate."""
+    misleading = _misleading(found, low)
+    out = []
+    for block in found:
+        own = [p for p in block.pieces if p.names <= misleading]
+        text = block.text if len(own) == len(block.pieces) else _folded(own)
+        if text and not (block.outside and _OUTSIDE not in misleading and _is_linked(own)):
+            out.append(block._replace(text=text))
+    return out
+
+
 def _body(found: list[Block]) -> int:
     """What copies of a page have in common: the longest text of the branch
     that holds most of the page's text."""
+    found = _article(found) or found
     sizes: dict[str, int] = {}
-    for path, text, _ in found:
+    for path, text, *_ in found:
         sizes[path] = sizes.get(path, 0) + len(text)
     main = max(sizes, key=sizes.__getitem__, default="")
-    return _hash(max((text for path, text, _ in found if path == main), key=len, default=""))
+    return _hash(max((text for path, text, *_ in found if path == main), key=len, default=""))
 
 
 def _observations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -238,7 +285,7 @@ def _observations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not found:
                 continue
             body = _body(found)
-            for path, text, _ in found:
+            for path, text, *_ in found:
                 seen.setdefault(path, set()).add(_hash(text))
                 up, _, own = path.rpartition("/")
                 layout.setdefault(up, []).append(own)
@@ -276,43 +323,22 @@ def _is_heading(path: str) -> bool:
     return path.rpartition("/")[2].partition(".")[0] in _HEADINGS
 
 
-def _misleading(found: list[Block], low: frozenset[int]) -> set[str]:
-    """The names of boilerplate that cover half of a page's text. Links, which
-    menus consist of, and branches in ``low`` are no such text."""
-    total, covered = 0, dict[str, int]()
-    for path, _, pieces in found:
-        if low and _hash(path) in low:
-            continue
-        for piece in pieces:
-            if not piece.linked:
-                size = len(piece.text.strip())
-                total += size
-                for name in piece.names:
-                    covered[name] = covered.get(name, 0) + size
-    return {name for name, size in covered.items()
-            if 0 < total <= 2 * size and (name[0] == "*" or size >= ARTICLE_CHARS)}
-
-
 def main_text(page: str | None, low: frozenset[int] = frozenset()) -> str:
     """A page's article text: its blocks joined by a space, without
     boilerplate by name and without branches in ``low`` unless no other is
-    left. A heading in ``low`` stays if the next text that is no heading does."""
-    found = blocks(page)
-    misleading = _misleading(found, low)
-    # Each block without its boilerplate by name.
-    named = []
-    for path, text, pieces in found:
-        own = [p for p in pieces if p.names <= misleading]
-        named.append((path, text if len(own) == len(pieces) else _folded(own)))
-    kept: list[str] = []
-    below = False
-    for path, text in reversed(named):
-        stays = bool(text) and _hash(path) not in low
-        if not _is_heading(path):
-            below = stays
-        if stays or text and below and _is_heading(path):
-            kept.append(text)
-    return " ".join(kept[::-1] or [text for _, text in named if text])
+    left. A heading in ``low`` stays if the next text that is no heading does,
+    and either stands in the heading's own parent or follows other such text."""
+    found = _article(blocks(page), low)
+    stays = [_hash(b.path) not in low for b in found] if low else [True] * len(found)
+    first = stays.index(True) if True in stays else len(stays)
+    below: Block | None = None
+    for i in range(len(found) - 1, -1, -1):
+        block = found[i]
+        if not _is_heading(block.path):
+            below = block if stays[i] else None
+        elif not stays[i] and below and below.outside == block.outside:
+            stays[i] = i > first or below.path.startswith(block.path.rpartition("/")[0] + "/")
+    return " ".join([b.text for b, s in zip(found, stays) if s] or [b.text for b in found])
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", column: str = "text",

@@ -121,6 +121,12 @@ def test_a_teaser_in_an_article_element_leaves_the_story(spark):
     assert site_tree.main_text(page) == "A summary the long story"
 
 
+def test_a_notice_is_found_on_small_sites(spark):
+    page = "<article><p>a story about {0}<div class=lead>Follow us</div><p>and its end {0}</article>"
+    pages = [(f"http://h{n}.com/{i}", page.format(i)) for n in (2, 3, 7) for i in range(n)]
+    assert texts_of(spark, pages) == [f"a story about {i} and its end {i}" for n in (2, 3, 7) for i in range(n)]
+
+
 @pytest.mark.parametrize("share", [1.0, 0.3])
 def test_mix_meets_its_targets_exactly(spark, share):
     rows = doc_rows()

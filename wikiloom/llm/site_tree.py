@@ -46,8 +46,6 @@ from wikiloom.llm.urls import url_host
 from wikiloom.session import staged
 
 MIN_IMPORTANCE = 0.3
-# Pages from which a branch can be judged.
-MIN_PAGES = 8
 # Characters from which text under a whole name or tag can be an article.
 ARTICLE_CHARS = 300
 # Pages above which only a text's share of them counts.
@@ -342,16 +340,17 @@ def main_text(page: str | None, low: frozenset[int] = frozenset()) -> str:
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", column: str = "text",
-                      min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
+                      min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """``pages`` with the main text of every page in ``column``.
 
-    Null and empty pages give an empty text; whole pages are read. Pages
+    Null and empty pages give an empty text; whole pages are read. A site can
+    be judged from two pages on that are no copies of each other. Pages
     without a host belong to no site, so no branch of theirs is removed.
     Repeated pages keep a row each.
     """
     host: Column = url_host(F.col(url))
     trees = branch_importance(pages.select(host.alias("host"), F.col(html).alias("html")).where("host != ''"))
-    low = staged(trees.where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
+    low = staged(trees.where(F.col("importance") < min_importance)
                  .groupBy("host").agg(F.collect_list("branch").alias("low")), "low_branches")
 
     @pandas_udf("string")

@@ -311,3 +311,26 @@ def test_fixity_audit_finds_just_the_damage(spark):
     assert hashed[0].where("path = 'd'").count() == 5
     assert fixity.audit(hashed[0], hashed[0]).count() == 0
     assert fixity.audit(hashed[0].limit(0), hashed[0].limit(0)).count() == 0
+
+
+def test_fixity_audit_goes_on_after_broken_boundaries(spark):
+    import gzip
+    records = [warc([b"page %d " % i * (200 * (i % 7) + 1)]) for i in range(300)]
+    zipped = [gzip.compress(r, mtime=0) for r in records]
+
+    def flipped(data, at):
+        return data[:at] + bytes([data[at] ^ 255]) + data[at + 1:]
+
+    # Deliberately corrupted: lost, shortened and changed records, and gzip members with a broken head or body.
+    plain = [*records[:40], *records[41:90], records[90][:-30], *records[91:200], flipped(records[200], 70), *records[201:]]
+    broken = [flipped(z, {0: 0, 50: 1, 120: len(z) // 2, 121: len(z) - 6}[i]) if i in (0, 50, 120, 121) else z
+              for i, z in enumerate(zipped)]
+    files = [[("a", b"".join(a)), ("b", b"".join(b))] for a, b in ((records, zipped), (plain, broken))]
+    got = fixity.audit(*[fixity.hash_records(spark.createDataFrame(f, "path string, content binary")) for f in files])
+
+    def start(parts, i):
+        return sum(map(len, parts[:i]))
+
+    assert sorted((r.path, r.offset, r.status) for r in got.collect()) == [
+        ("a", start(records, 40), "missing"), ("a", start(records, 90), "damaged"), ("a", start(records, 200), "damaged"),
+        *[("b", start(zipped, i), "damaged") for i in (0, 50, 120, 121)]]

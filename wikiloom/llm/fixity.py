@@ -6,15 +6,19 @@ next, up to one root per file. Equal roots prove a file's copies equal. For
 the others only branches whose hashes differ are followed down, which leads to
 the damaged records while all others stay unread.
 
-Ranges are aligned to offsets, not to counts, so a lost record changes its own
-branch only.
+Ranges are aligned to offsets, so damage that keeps a record's length changes
+its own branch only. A lost or shortened record moves all that follow it in the
+file. So the records of differing branches are aligned by digest and order, and
+those that have only moved are not reported.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,31 +31,57 @@ FAN_BITS = 4
 LEVELS = 6
 _HEAD = re.compile(rb"WARC/\d\.\d\r\n")
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)", re.I)
+_GZIP = b"\x1f\x8b\x08"
+_CHUNK = 1 << 16
 
 RECORDS = "path string, offset long, length long, digest binary"
 
 
+def _next_member(content: bytes, at: int) -> int:
+    """Where the next gzip member that holds a WARC record starts, or the end."""
+    while (at := content.find(_GZIP, at)) >= 0:
+        try:
+            if zlib.decompressobj(31).decompress(content[at:at + _CHUNK], 5) == b"WARC/":
+                return at
+        except zlib.error:
+            pass
+        at += 1
+    return len(content)
+
+
 def _members(content: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """(offset, length, record) of each gzip member; what can't be
-    decompressed is one last member."""
-    at = 0
-    while at < len(content):
-        member = zlib.decompressobj(31)
+    """(offset, length, record) of each gzip member. What can't be
+    decompressed is a record as it stands, up to the next readable member."""
+    at, size = 0, len(content)
+    while at < size:
+        member, parts, end = zlib.decompressobj(31), [], at
         try:
-            record = member.decompress(content[at:])
-            end = len(content) - len(member.unused_data)
+            while end < size and not member.eof:
+                parts.append(member.decompress(content[end:end + _CHUNK]))
+                end = min(size, end + _CHUNK)
+            end -= len(member.unused_data)
+            record = b"".join(parts)
         except zlib.error:
-            record, end = content[at:], len(content)
+            end = _next_member(content, at + 1)
+            record = content[at:end]
         yield at, end - at, record
         at = end
 
 
+def _is_gzipped(content: bytes) -> bool:
+    if content[:2] == _GZIP[:2] or _HEAD.match(content):
+        return content[:2] == _GZIP[:2]
+    # The first record's head is damaged; the next one tells.
+    plain = _HEAD.search(content)
+    return _next_member(content, 0) < (plain.start() if plain else len(content))
+
+
 def split_records(content: bytes) -> Iterator[tuple[int, int, bytes]]:
     """(offset, length, record) of a WARC file's records, plain or gzipped by
     record. A record ends where its Content-Length says; if no record starts
     there, at the next one or the file's end. Bytes before the first record
     are a record too, so that every byte is covered."""
-    if content[:2] == b"\x1f\x8b":
+    if _is_gzipped(content):
         yield from _members(content)
         return
     at, size = 0, len(content)
@@ -103,11 +133,56 @@ def merkle_tree(records: DataFrame, levels: int = LEVELS) -> list[DataFrame]:
     return tree
 
 
+def align(ours: list, theirs: list) -> Iterator[tuple[int | None, int | None]]:
+    """Where two sequences differ: (place in ours, place in theirs), with None
+    on the side that lacks the item. Items that have only moved up or down
+    because others were lost or added are equal."""
+    places: tuple[dict, dict] = {}, {}
+    for side, items in zip(places, (ours, theirs)):
+        for i, item in enumerate(items):
+            side.setdefault(item, []).append(i)
+
+    def ahead(side: dict, item: object, at: int) -> float:
+        """How far ahead of ``at`` the item stands."""
+        found = side.get(item, ())
+        k = bisect_left(found, at)
+        return found[k] - at if k < len(found) else math.inf
+
+    i = j = 0
+    while i < len(ours) and j < len(theirs):
+        if ours[i] == theirs[j]:
+            i, j = i + 1, j + 1
+            continue
+        lost, new = ahead(places[0], theirs[j], i), ahead(places[1], ours[i], j)
+        if lost == new == math.inf:
+            yield i, j
+            i, j = i + 1, j + 1
+        elif lost <= new:
+            yield i, None
+            i += 1
+        else:
+            yield None, j
+            j += 1
+    yield from ((k, None) for k in range(i, len(ours)))
+    yield from ((None, k) for k in range(j, len(theirs)))
+
+
+def _differences(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+    """The rows of :func:`audit` for one file."""
+    a, b = (sorted(zip(side["offset"], side["length"], side["digest"], side["path"])) for side in (ours, theirs))
+    rows = []
+    for i, j in align([r[1:3] for r in a], [r[1:3] for r in b]):
+        offset, length, _, path = b[j] if i is None else a[i]
+        rows.append((path, offset, length, "added" if i is None else "missing" if j is None else "damaged"))
+    return pd.DataFrame(rows, columns=["path", "offset", "length", "status"])
+
+
 def audit(ours: DataFrame, theirs: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Where two copies of an archive differ: (path, offset, length, status),
     one row per record that differs. ``status`` is ``damaged`` if both copies
-    have a record at the offset, ``missing`` if only ours has and ``added`` if
-    only theirs has; ``length`` is our record's, for added ones theirs.
+    have a record at that place in the file's order, ``missing`` if only ours
+    has and ``added`` if only theirs has; ``offset`` and ``length`` are our
+    record's, for added ones theirs.
 
     Both sides are record tables as :func:`hash_records` returns them, with
     one row per path and offset. Equal copies give no rows, as do two empty
@@ -128,9 +203,7 @@ def audit(ours: DataFrame, theirs: DataFrame, levels: int = LEVELS) -> DataFrame
     up = F.shiftright("offset", bits[0]).alias("up")
     x, y = (side.withColumn("up", up).join(differing, ["path", "up"], "left_semi").drop("up")
             for side in (ours, theirs))
-    y = y.select("path", "offset", F.col("length").alias("their_length"), F.col("digest").alias("their_digest"))
-    same = F.col("digest").eqNullSafe(F.col("their_digest")) & F.col("length").eqNullSafe(F.col("their_length"))
-    status = (F.when(F.col("their_digest").isNull(), "missing").when(F.col("digest").isNull(), "added")
-              .otherwise("damaged"))
-    return x.join(y, ["path", "offset"], "full").where(~same).select(
-        "path", "offset", F.coalesce("length", "their_length").alias("length"), status.alias("status"))
+    # New columns, as both sides can be the same table.
+    y = y.toDF(*y.columns)
+    return x.groupBy("path").cogroup(y.groupBy("path")).applyInPandas(
+        _differences, "path string, offset long, length long, status string")

@@ -196,6 +196,17 @@ def test_license_places_equal_a_word_by_word_search(spark):
             assert [p.label for p in r.licenses.places] == ["mit"]
 
 
+def test_standard_gpl_headers_name_their_version(spark):
+    header = """This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {} Public License as published by
+        # the Free Software Foundation, either version {} of the License, or
+        # (at your option) any later version."""
+    kinds = [("General", 2), ("General", 3), ("Affero General", 3), ("Lesser General", 3)]
+    docs = spark.createDataFrame([(i, header.format(*k)) for i, k in enumerate(kinds)], "doc_id int, text string")
+    assert [{p.label for p in r.licenses.places} for r in licenses.scan(docs).orderBy("doc_id").collect()] == [
+        {"gpl", "gpl-2.0"}, {"gpl", "gpl-3.0"}, {"agpl"}, {"lgpl"}]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     # Few distinct values and repeated vectors make many ties.

@@ -49,6 +49,9 @@ NOTICES: tuple[Notice, ...] = (
            ("gnu general public license version 3",)),
     Notice("gpl-2.0", "licensed under the gnu general public license version 2",
            ("gnu general public license version 2",)),
+    *(Notice(f"gpl-{n}.0", "under the terms of the gnu general public license as published by the free software "
+             f"foundation either version {n} of the license",
+             ("gnu general public license", f"either version {n} of the license")) for n in (3, 2)),
     Notice("lgpl", "the terms of the gnu lesser general public license", ("gnu lesser general public license",)),
     Notice("agpl", "the terms of the gnu affero general public license", ("gnu affero general public license",)),
     Notice("apache-2.0", "licensed under the apache license version 2 0", ("apache license version 2 0",)),

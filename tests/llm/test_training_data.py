@@ -144,6 +144,15 @@ def test_mix_meets_its_targets_exactly(spark, share):
     assert mixing.mix(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_a_mix_takes_the_same_documents_for_any_number_of_ranges(spark, monkeypatch):
+    docs = spark.createDataFrame(doc_rows(), DOCS)
+    taken = []
+    for n in (1000, 5):
+        monkeypatch.setattr(mixing, "RANGE_DOCS", n)
+        taken.append(sorted(map(tuple, mixing.mix(docs, share=0.3).select("doc_id", "mix.taken").collect())))
+    assert taken[0] == taken[1]
+
+
 def test_targets_share_excess_by_weight():
     assert mixing.fill_targets([10, 100, 100], [1, 2, 3], 210, 1) == pytest.approx([10, 100, 100])
     assert mixing.fill_targets([1, 100, 100], [1, 1, 2], 120, 3) == pytest.approx([3, 39, 78])

@@ -68,9 +68,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float = 1.
     source = F.col("source").cast("string")
     n_max = (docs.groupBy(source.alias("s")).count().agg(F.max("count")).first()[0]) or 0
     bits = min(MAX_RANGE_BITS, max(0, math.ceil(math.log2(max(1, n_max / RANGE_DOCS)))))
-    key = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    # Not negative, so that ranges and the order within them agree for any number of ranges.
+    key = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 1)
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
-    range_no = (F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0)).cast("long")
+    range_no = F.shiftright(key, 63 - bits)
     narrow = docs.select(source.alias("s"), range_no.alias("r"), size.alias("n"))
     # One row per source and key range.
     ranges = (narrow.groupBy("s", "r").agg(F.sum("n").alias("n"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiloom.llm import containment, kdtree, licenses, mixing, simhash, site_tree, token_files, toxicity, url_rules
+from wikiloom.llm import (containment, kdtree, language, licenses, mixing, periodic, resampling, simhash, site_tree,
+                          token_files, toxicity, url_rules)
 from wikiloom.session import fresh_dir
 from wikiloom.sources.tables import table_path
 
@@ -98,3 +99,35 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_table(spark, folder, "documents"), path)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language as learnt from four fifths of all documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language.with_language(docs.select("doc_id", "text"), language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much it resembles the benchmark's texts, and its place
+    in a draw of a quarter of all documents by that."""
+    drawn = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
+    return drawn.select("doc_id", "draw.*")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document, the number of its periodic runs, the longest of them, and
+    checksums of all runs and of the text without the repeats."""
+    found = periodic.find_runs(docs.select("doc_id", "text")).select("doc_id", "repeats.*")
+    runs, longest = F.col("runs"), F.col("longest")
+    lines = F.transform(runs, lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    # The greatest length, then the smallest start and period.
+    best = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return found.withColumn("longest", best).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), (-longest["start"]).alias("start"),
+        longest["length"].alias("length"), (-longest["period"]).alias("period"),
+        F.floor(1000 * longest["length"] / -longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

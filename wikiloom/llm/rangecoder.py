@@ -40,14 +40,16 @@ _HEAD_SIZE = struct.calcsize(_HEAD)
 class _Model:
     """Predictions for symbols 0..size-1, equal in coder and decoder."""
 
-    def __init__(self, size: int, decodes: bool = False):
+    def __init__(self, size: int, lanes: int, decodes: bool = False):
         self.size, self.decodes = size, decodes
         self.bits = max(14, (size - 1).bit_length() + 3)
         self.counts = np.ones(size, dtype=np.int64)
         self.recent: list[np.ndarray] = []
-        # Per context: the id that followed last, and how far it is trusted.
-        self.after1 = np.zeros(size, dtype=np.int64)
-        self.after2 = np.zeros(1 << _PAIR_BITS, dtype=np.int64)
+        # Per context, those of order 1 first: the id that followed last, and
+        # how far it is trusted. Row 0 of the arrays below is order 1.
+        self.kind = _kind(size)
+        self.after = np.zeros(size + (1 << _PAIR_BITS), dtype=self.kind)
+        self.at = np.empty((2, lanes), dtype=np.int64)
         self._table()
 
     def _table(self) -> None:
@@ -62,22 +64,21 @@ class _Model:
     def predict(self, last: np.ndarray, before: np.ndarray) -> None:
         """Looks up the contexts of the next id of every lane: the guesses of
         both orders and their parts of the probability."""
-        self.one, self.two = last, (before * 40503 + last * 30011) & ((1 << _PAIR_BITS) - 1)
-        self.was1, self.was2 = self.after1.take(self.one, mode="clip"), self.after2.take(self.two, mode="clip")
-        self.guess1, self.guess2 = self.was1 >> _TRUST_BITS, self.was2 >> _TRUST_BITS
-        self.part2 = (self.was2 & (_ALL - 1)) * (_ALL - _FLOOR) >> _TRUST_BITS
-        self.part1 = (_ALL - _FLOOR - self.part2) * (self.was1 & (_ALL - 1)) >> _TRUST_BITS
+        self.at[0] = last
+        self.at[1] = ((before * 40503 + last * 30011) & ((1 << _PAIR_BITS) - 1)) + self.size
+        was = self.after.take(self.at, mode="clip")
+        self.guess, self.trust = was >> _TRUST_BITS, was & (_ALL - 1)
+        self.guess1, self.guess2 = self.guess
+        self.part2 = self.trust[1] * (_ALL - _FLOOR) >> _TRUST_BITS
+        self.part1 = (_ALL - _FLOOR - self.part2) * self.trust[0] >> _TRUST_BITS
         self.part1 *= self.guess1 != self.guess2
 
     def learn(self, ids: np.ndarray) -> None:
-        for after, at, was, guess in ((self.after1, self.one, self.was1, self.guess1),
-                                      (self.after2, self.two, self.was2, self.guess2)):
-            trust = was & (_ALL - 1)
-            right = guess == ids
-            # A wrong guess gives way unless it was mostly right so far.
-            keep = right | (trust > _ALL // 4)
-            trust += (right * (_ALL - 1) - trust) >> 3
-            after[at] = (ids + (guess - ids) * keep << _TRUST_BITS) + trust
+        ids = ids.astype(self.kind)
+        right = self.guess == ids
+        # A wrong guess gives way unless it was mostly right so far.
+        kept = np.where(right | (self.trust > _ALL // 4), self.guess, ids)
+        self.after[self.at] = (kept << _TRUST_BITS) + self.trust + ((right * self.kind(_ALL - 1) - self.trust) >> 3)
         self.recent.append(ids)
         if len(self.recent) == _REFRESH:
             self.counts += 32 * np.bincount(np.concatenate(self.recent), minlength=self.size)
@@ -85,6 +86,11 @@ class _Model:
             self._table()
 
 
+def _kind(size: int) -> type:
+    """The smallest integers that hold a symbol and its trust."""
+    return np.int32 if size <= 1 << (31 - _TRUST_BITS) else np.int64
+
+
 def _shape(n: int) -> tuple[int, int]:
     lanes = min(MAX_LANES, max(1, n // _LANE_IDS))
     return lanes, -(-n // lanes)
@@ -97,7 +103,7 @@ def _choice(p1: np.ndarray, p2: np.ndarray, is1: np.ndarray, is2: np.ndarray
     rest = ~(is1 | is2)
     start = p2 * ~is2 + p1 * rest
     share = p2 * is2 + p1 * is1 + (_ALL - p1 - p2) * rest
-    return start.view(_U), share.view(_U), rest
+    return start.astype(_U), share.astype(_U), rest
 
 
 def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +127,7 @@ def encode(ids: np.ndarray) -> bytes:
     padded = np.zeros(lanes * steps, dtype=np.int64)
     padded[:n] = symbols
     columns = np.ascontiguousarray(padded.reshape(lanes, steps).T)
-    model = _Model(len(known))
+    model = _Model(len(known), lanes)
     low, size = np.zeros(lanes, _U), np.full(lanes, _U(2 ** 64 - 1))
     last = before = np.zeros(lanes, np.int64)
     words, owners = [], []
@@ -185,7 +191,7 @@ def _symbols(block: bytes, at: int, n: int, n_known: int) -> np.ndarray:
 
     code = word(slice(None)) << _U(32)
     code |= word(slice(None))
-    model = _Model(n_known, decodes=True)
+    model = _Model(n_known, lanes, decodes=True)
     # ``code`` counts from the low end of the range; ``low`` follows the coder.
     low, size = np.zeros(lanes, _U), np.full(lanes, _U(2 ** 64 - 1))
     last = before = np.zeros(lanes, np.int64)

@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wikiloom.llm.rangecoder import decode, encode
+from wikiloom.session import staged
 from wikiloom.workers import once_per_worker
 
 END_ID = 0
@@ -76,6 +77,15 @@ class _UnknownCharacter(Exception):
     """Python and the tokenizer may class the character differently."""
 
 
+def is_latin(text: str) -> bool:
+    """Whether every character is below U+0100."""
+    try:
+        text.encode("latin-1")
+        return True
+    except UnicodeEncodeError:
+        return False
+
+
 class WordTokenizer:
     """Token ids of whole texts, with repeated words tokenised once.
 
@@ -87,11 +97,10 @@ class WordTokenizer:
 
     # The split pattern of byte-level tokenizers.
     _pattern = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    # The same with the letters and numbers up to U+024F spelled out, for texts
-    # without other characters: the standard library splits them in half the time.
-    _other = re.compile("[^\x00-\x1b\x20-\u024f]")
-    _latin = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[{0}]+| ?[{1}]+| ?[^\s{0}{1}]+|\s+(?!\S)|\s+".format(
-        "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"))
+    # The same for Latin-1 texts, with their letters, numbers and white space
+    # spelled out: the standard library splits them in half the time.
+    _latin = re.compile(r" ?[{0}]+|'(?:[stmd]|re|ve|ll)| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+".format(
+        "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"))
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
@@ -106,7 +115,7 @@ class WordTokenizer:
         if self.by_word and not any(t in text for t in self.special):
             try:
                 # The words of a very long text are not held all at once.
-                pattern = self._pattern if self._other.search(text) else self._latin
+                pattern = self._latin if is_latin(text) else self._pattern
                 words = (pattern.findall(text) if len(text) < _LONG_TEXT
                          else (m[0] for m in pattern.finditer(text)))
                 return b"".join(map(self.words.__getitem__, words))
@@ -170,8 +179,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
     starts = files.select("part", "block", (F.sum("n_ids").over(
         Window.partitionBy("part").orderBy("block")) - F.col("n_ids")).alias("block_start"))
-    starts = starts.join(parts, "part").select(
-        "part", "block", (F.col("part_start") + F.col("block_start")).alias("first"))
+    # Written first, so that it is joined to the blocks by broadcast while it is small.
+    starts = staged(starts.join(parts, "part").select(
+        "part", "block", (F.col("part_start") + F.col("block_start")).alias("first")), "block-starts")
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -181,10 +191,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(sizes)
                 yield pd.DataFrame({
                     "doc_id": pd.array([None if pd.isna(d) else int(d) for d in row.doc_ids], dtype="Int64"),
-                    "part": row.part, "block": row.block, "offset": ends - sizes, "n_tokens": sizes,
+                    "start": row.first + ends - sizes, "n_tokens": sizes,
                     "ids": [ids[e - n:e].tobytes() for e, n in zip(ends, sizes)]})
 
-    docs = files.select("part", "block", "doc_ids", "sizes", "ids").mapInPandas(
-        documents, "doc_id long, part int, block int, offset long, n_tokens long, ids binary")
-    return docs.join(starts, ["part", "block"]).select(
-        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    # A block's place is joined to the block, not to each of its decoded documents.
+    return (files.join(starts, ["part", "block"]).select("first", "doc_ids", "sizes", "ids")
+            .mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary"))

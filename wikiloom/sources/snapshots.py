@@ -65,11 +65,29 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     return reader.parquet(path)
 
 
+def new_version(root: str) -> str:
+    """The folder of a new version, which readers ignore until it is committed."""
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}"
+
+
+def commit(spark: SparkSession, version: str) -> None:
+    """Marks a version made of several tables as complete, so that readers see
+    all of them at once."""
+    fs, marker = filesystem(spark, f"{version}/_SUCCESS")
+    fs.create(marker).close()
+
+
+def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed versions together: the contents of a table that only
+    grows, to which each run adds a version of its own."""
+    paths = [f"{root.rstrip('/')}/{v}" for v in committed_versions(spark, root)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def write_version(df: DataFrame, root: str, sort_within: list[str] | None = None) -> str:
     """Write ``df`` as the table's new whole contents, in one job, to a new
     version folder; the previous version stays readable until this commits."""
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}"
-    path = f"{root.rstrip('/')}/{version}"
+    path = new_version(root)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(path)
     return path

@@ -36,6 +36,11 @@ def _feed(spark, payloads):
     ('[{"id": "1"}]', None),
     ("5", None),
     ("not json", None),
+    ('{"id": "1"},"end":5', None),
+    ('{"id": "1"},"payload":{"id": "2"}', None),
+    ('{"id": "1"},{"id": "2"}', None),
+    ('{"id": "1"},"x"],["y"', None),
+    ('{"id": "1"} {"id": "2"}', None),
 ])
 def test_unwrap(spark, payload, found):
     row = PG.unwrap_envelope(_feed(spark, [payload])).first()

@@ -9,6 +9,8 @@ The key order of the top level, which a VARIANT does not keep, is read with
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,16 +47,22 @@ def has_id(v: Column) -> Column:
     return truthy(vget(v, "$.id"))
 
 
+# Closes the list that a payload is parsed in. No payload can know it in advance.
+_END = uuid.uuid4().hex
+
+
 def parse(payload) -> Column:
     """Payload text to VARIANT; null when the text is not one valid JSON value.
 
     Spark's parser stops at the end of the first value. The text is therefore
-    parsed as a member of an object that must be closed after it and hold
-    nothing else.
+    parsed as the first of exactly two elements of a list, of which the second
+    is a random text: what a payload adds behind its value would be an element
+    too many.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"payload":'), _col(payload), F.lit(',"end":1}')))
-    closed = F.size(F.try_variant_get(whole, "$", "map<string,variant>")) == 2
-    return F.when(closed & F.try_variant_get(whole, "$.end", "int").isNotNull(), vget(whole, "$.payload"))
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(f',"{_END}"]'))),
+                             "$", "array<variant>")
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "string") == _END)
+    return F.when(whole, F.get(pair, 0))
 
 
 def unwrap_page(payload, parsed: Column | None = None) -> Column:

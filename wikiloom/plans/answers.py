@@ -3,6 +3,9 @@ generation and answer extraction, as batch jobs over the questions table."""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
 from wikiloom.plans.curate import staged_chunks
 from wikiloom.plans.retrieval import build_context
-from wikiloom.session import staged
+from wikiloom.plans.vectors import run_embed_and_store
+from wikiloom.session import fresh_dir, staged
+from wikiloom.sources import snapshots
 from wikiloom.sources.tables import read_table
 
 
@@ -63,6 +68,10 @@ def answer_from_tables(questions: DataFrame, chunks: DataFrame, chunk_vectors: D
                     "top_score", "truncated", "model"))
 
 
+def _usable(vectors: DataFrame, key: str, dim: int) -> DataFrame:
+    return vectors.where(V.usable("embedding", dim)).select(key, "embedding")
+
+
 def answer_questions(spark: SparkSession, tables_dir: str, encoder=None,
                      generator_factory=AN.ExtractiveGenerator, k: int = 5) -> DataFrame:
     """The question-answering entry point: questions and chunks are encoded by
@@ -71,13 +80,51 @@ def answer_questions(spark: SparkSession, tables_dir: str, encoder=None,
     encoder = encoder or E.HashedBagOfWords()
     questions = read_table(spark, tables_dir, "questions")
     chunks = staged_chunks(spark, tables_dir)
+    # Vectors are read several times, so they are written first: a text is encoded once.
+    return answer_from_tables(
+        questions, chunks, _usable(staged(E.embed_chunks(chunks, encoder), "chunk-vectors"), "chunk_id", encoder.dim),
+        _usable(staged(E.embed_questions(questions, encoder), "question-vectors"), "question_id", encoder.dim),
+        generator_factory, k).select("question_id", "answer")
+
 
-    def usable(vectors: DataFrame, key: str) -> DataFrame:
-        return vectors.where(V.usable("embedding", encoder.dim)).select(key, "embedding")
+ANSWERS = "question_id bigint, run int, top_score double, answer string"
 
-    return answer_from_tables(questions, chunks, usable(E.embed_chunks(chunks, encoder), "chunk_id"),
-                              usable(E.embed_questions(questions, encoder), "question_id"),
-                              generator_factory, k).select("question_id", "answer")
+
+def answer_new(questions: DataFrame, chunks: DataFrame, chunk_vectors: DataFrame, root: str, encoder=None,
+               generator_factory=AN.ExtractiveGenerator, k: int = 5) -> DataFrame:
+    """Answers the questions that have no stored answer yet and adds the answers
+    to the table under ``root``; returns the whole table (ANSWERS).
+
+    ``chunks`` and ``chunk_vectors`` are stored tables, the vectors made by
+    ``encoder``. ``run`` counts the runs that answered something. A question_id
+    is answered once, however many rows have it. Without a new question no model
+    runs and nothing is written. One run at a time is assumed.
+    """
+    spark, encoder = questions.sparkSession, encoder or E.HashedBagOfWords()
+    answered = snapshots.read_all(spark, root, ANSWERS)
+    new = staged(questions.select("question_id", "question").dropDuplicates(["question_id"])
+                 .join(answered, "question_id", "left_anti"), "new-questions")
+    if new.isEmpty():
+        return answered
+    run = len(snapshots.committed_versions(spark, root)) + 1
+    answers = answer_from_tables(new, chunks, _usable(chunk_vectors, "chunk_id", encoder.dim),
+                                 _usable(staged(E.embed_questions(new, encoder), "question-vectors"), "question_id",
+                                         encoder.dim), generator_factory, k)
+    snapshots.write_version(answers.select("question_id", F.lit(run).alias("run"), "top_score", "answer"), root)
+    return snapshots.read_all(spark, root, ANSWERS)
+
+
+def answer_new_questions(spark: SparkSession, tables_dir: str, cuts: Sequence[str] = ("2024-07-01T00:00:00Z",)) -> DataFrame:
+    """The stored answers after several runs of the recurring job: one over the
+    questions asked before each moment of ``cuts``, then one over all. The chunk
+    and vector tables are stored once, before the first run."""
+    root, questions = fresh_dir(spark, "answers"), read_table(spark, tables_dir, "questions")
+    chunks = staged_chunks(spark, tables_dir)
+    vectors = run_embed_and_store(spark, chunks, os.path.join(root, "chunk_embeddings"))
+    for moment in cuts:
+        answer_new(questions.where(F.col("asked_at") < F.lit(moment).cast("timestamp")), chunks, vectors,
+                   os.path.join(root, "answers"))
+    return answer_new(questions, chunks, vectors, os.path.join(root, "answers"))
 
 
 def answer_questions_fixed_vectors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

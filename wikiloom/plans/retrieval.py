@@ -6,12 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiloom.functions.text import words
 from wikiloom.functions.vectors import norm
 from wikiloom.operators import approx as A
+from wikiloom.operators import curate as M
 from wikiloom.operators import dedupe as D
+from wikiloom.operators import embed as E
+from wikiloom.operators import keywords as KW
 from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
-from wikiloom.plans.curate import stage, staged_chunks
+from wikiloom.plans.curate import documents_frame, stage, staged_chunks, stg_pages
+from wikiloom.session import staged
 from wikiloom.sources.tables import read_table, table_path
 
 TOP_K = 5
@@ -64,8 +69,6 @@ def space_scoped_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_K) ->
     questions = (_question_vectors(spark, tables_dir)
                  .join(read_table(spark, tables_dir, "questions").select("question_id", "space_key"),
                        "question_id"))
-    from wikiloom.operators import curate as M
-    from wikiloom.plans.curate import documents_frame
     docs = stage(documents_frame(spark, tables_dir).select("page_id", "space_key", "n_words"),
                  "documents", ["page_id"])
     chunk_spaces = M.chunk_keys(docs, "space_key").drop("page_id")
@@ -123,3 +126,29 @@ def retrieval_recall_at_k(spark: SparkSession, tables_dir: str, k: int = TOP_K)
     return (read_table(spark, tables_dir, "questions").select("question_id", "asked_at").join(found, "question_id")
             .select("question_id", "asked_at", "relevant", "found", (F.col("found") > 0).alias("hit"),
                     (F.col("found") / F.col("relevant")).alias("recall")))
+
+
+def hybrid_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_K, depth: int = 50) -> DataFrame:
+    """The k best chunks per question by keywords and vectors together, so that
+    exact names and error texts are found too. Each of the two searches lists
+    its ``depth`` best chunks, and their ranks are fused."""
+    questions = read_table(spark, tables_dir, "questions").select("question_id", "question")
+    chunks = staged_chunks(spark, tables_dir)
+    asked = _question_vectors(spark, tables_dir).join(questions.select("question_id"), "question_id", "left_semi")
+    stored = _chunk_vectors(spark, tables_dir).join(chunks.select("chunk_id"), "chunk_id", "left_semi")
+    index = staged(KW.keyword_index(E.embedding_input(chunks)), "keyword-index")
+    return KW.fuse([R.top_k_per_question(asked, stored, depth), KW.keyword_top_k(questions, index, depth)], k)
+
+
+def page_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored page, how many questions retrieve one of its chunks, how many
+    of them as their best hit, and when one was last asked."""
+    pages = stage(stg_pages(spark, tables_dir).select("page_id", "space_key", "title", "content"), "pages", ["page_id"])
+    chunks = M.chunk_keys(pages.select("page_id", F.size(words("content")).alias("n_words")))
+    asked = read_table(spark, tables_dir, "questions").groupBy("question_id").agg(F.max("asked_at").alias("asked_at"))
+    used = (top_k_per_question(spark, tables_dir).join(chunks, "chunk_id").join(asked, "question_id")
+            .groupBy("page_id", "question_id").agg(F.min("rank").alias("best"), F.max("asked_at").alias("asked_at"))
+            .groupBy("page_id").agg(F.count("question_id").alias("questions"), F.count_if(F.col("best") == 1).alias("first_hits"),
+                                    F.max("asked_at").alias("last_asked_at")))
+    return (pages.drop("content").join(used, "page_id", "left")
+            .na.fill(0, ["questions", "first_hits"]))

@@ -14,7 +14,7 @@ from wikiloom.operators import curate as M
 from wikiloom.operators import embed as E
 from wikiloom.operators import vectors as V
 from wikiloom.plans.curate import chunks_frame, stage, staged_chunks
-from wikiloom.plans.ingest import pages_frame
+from wikiloom.plans.ingest import DEFAULT_AS_OF, page_snapshot_as_of, pages_frame
 from wikiloom.session import fresh_dir
 from wikiloom.sources import snapshots
 from wikiloom.sources.tables import read_table
@@ -105,3 +105,26 @@ def embed_and_store_chunks(spark: SparkSession, tables_dir: str, encoder=None) -
 def embedding_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each re-encoded chunk's vector moved since its first encoding."""
     return V.embedding_drift(read_table(spark, tables_dir, "chunk_vectors"))
+
+
+def run_refresh_vectors(spark: SparkSession, chunks: DataFrame, root: str, encoder=None) -> DataFrame:
+    """Brings the vector table under ``root`` up to date with the chunk table:
+    encodes new and changed chunks, keeps the other vectors and drops those of
+    chunks that are gone. The table is replaced in one write; if that fails, the
+    old one stays. ``chunks`` is read several times and should be a stored table."""
+    stored = snapshots.read_latest(spark, root)
+    if stored is None:
+        stored = spark.createDataFrame([], E.FINGERPRINTED)
+    return snapshots.replace(E.refreshed_vectors(chunks, stored.select("chunk_id", "embedding", "fingerprint"), encoder),
+                             root, ["chunk_id"])
+
+
+def refresh_changed_embeddings(spark: SparkSession, tables_dir: str, moment: str = DEFAULT_AS_OF,
+                               encoder=None) -> DataFrame:
+    """The vector table after a refresh of the wiki: stored as of ``moment``
+    first, then brought up to date with all crawls."""
+    root = os.path.join(fresh_dir(spark, "vectors"), "chunk_embeddings")
+    earlier = M.fct_chunks(M.stg_pages(page_snapshot_as_of(spark, tables_dir, moment)))
+    run_refresh_vectors(spark, stage(earlier, "earlier_chunks", ["chunk_id"]), root, encoder)
+    return run_refresh_vectors(spark, staged_chunks(spark, tables_dir), root, encoder).select(
+        "chunk_id", "embedding", "reused")

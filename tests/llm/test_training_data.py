@@ -161,7 +161,7 @@ def test_targets_share_excess_by_weight():
 
 def test_containment_equals_brute_force(spark):
     rng = random.Random(5)
-    items = [(i, sentence(rng, rng.randint(3, 30))) for i in range(30)] + [(99, None), (100, "")]
+    items = [(i, sentence(rng, rng.randint(1, 30))) for i in range(30)] + [(99, None), (100, ""), (101, "?!"), (102, "Red-a, x1B")]
     docs = []
     for i in range(80):
         words = sentence(rng, rng.randint(0, 900)).split()
@@ -174,9 +174,10 @@ def test_containment_equals_brute_force(spark):
     docs += [(200, None, "x"), (201, "", "x"), docs[1]]
     want = []
     for d, text, _ in docs:
-        held = containment.shingles(text or "", 5)
         for i, item in items:
-            own = containment.shingles(item or "", 5)
+            # A shorter item is one shingle.
+            n = min(5, len(re.findall(r"[^\W_]+", item or "")))
+            own, held = (containment.shingles(x or "", n) if n else set() for x in (item, text))
             if own and len(own & held) >= 0.8 * len(own):
                 want.append((d, i, len(own & held) / len(own)))
     a = spark.createDataFrame(docs, "doc_id long, text string, item_id string")

@@ -2,7 +2,8 @@
 
 An item of a few dozen words inside a document of thousands has a tiny
 Jaccard similarity with it, so documents are searched by containment: the
-share of an item's five-word shingles that the document holds.
+share of an item's five-word shingles that the document holds. An item of
+fewer words is one shingle as a whole.
 
 Items are sorted by their number of shingles and dealt into partitions of
 near-equal size. Within a partition an item is sketched by its smallest
@@ -42,12 +43,12 @@ def shingles(text: str, n: int) -> set[bytes]:
     return {b" ".join(words[i:i + n]) for i in range(len(words) - n + 1)}
 
 
-def _partitions(items: DataFrame, n: int, limit: int) -> Iterator[list[tuple[int, str]]]:
-    """The items with at least one shingle, by ascending number of words, in
+def _partitions(items: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]]:
+    """The items with at least one word, by ascending number of words, in
     partitions of at most ``limit`` bytes (one item may be longer)."""
     words = F.regexp_count(F.lower("text"), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     part, held = [], 0
-    for row in items.where(words >= n).orderBy(words, "item_id").toLocalIterator():
+    for row in items.where(words > 0).orderBy(words, "item_id").toLocalIterator():
         size = len(row["text"].encode())
         if part and held + size > limit:
             yield part
@@ -58,14 +59,22 @@ def _partitions(items: DataFrame, n: int, limit: int) -> Iterator[list[tuple[int
         yield part
 
 
+def _by_length(part: list[tuple[int, str]], n: int) -> dict[int, list[int]]:
+    """The places of a partition's items by the words in their shingles."""
+    out: dict[int, list[int]] = {}
+    for i, (_, text) in enumerate(part):
+        out.setdefault(min(n, len(WORDS.findall(text.encode().lower()))), []).append(i)
+    return out
+
+
 class _Index:
-    """The sketches of one benchmark partition: hash -> items."""
+    """The sketches of a partition's items with shingles of ``n`` words: hash -> items."""
 
-    def __init__(self, part: list[tuple[int, str]], n: int, threshold: float):
+    def __init__(self, part: list[tuple[int, str]], places: list[int], n: int, threshold: float):
         hashes, owners = [], []
-        all_hashes, item = shingle_hashes(*word_hashes([text for _, text in part]), n)
-        ends = np.searchsorted(item, np.arange(len(part)), "right")
-        for at, h in enumerate(np.split(all_hashes, ends[:-1])):
+        all_hashes, item = shingle_hashes(*word_hashes([part[i][1] for i in places]), n)
+        ends = np.searchsorted(item, np.arange(len(places)), "right")
+        for at, h in zip(places, np.split(all_hashes, ends[:-1])):
             h = np.unique(h)
             missing = len(h) - math.ceil(threshold * len(h) - 1e-9)
             hashes.append(h[:missing + 1])
@@ -95,33 +104,37 @@ def find_contained(docs: DataFrame, items: DataFrame, threshold: float = MIN_CON
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns
     are ignored. Words are runs of letters and digits, A-Z lower-cased.
-    Repeated documents and repeated items each give their own rows. Null and
-    empty texts hold nothing; an item of fewer than ``n`` words has no shingle
-    and is never found. Empty tables give no rows.
+    Repeated documents and repeated items each give their own rows. An item of
+    fewer than ``n`` words is found where all its words stand in a row. Null and
+    empty texts hold nothing, and items without a word are never found. Empty
+    tables give no rows.
     """
     spark = docs.sparkSession
     ids = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {ids[0]}, item_id {ids[1]}, containment double"
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     found = spark.createDataFrame([], schema)
-    for part in _partitions(items.select("item_id", "text"), n, partition_bytes):
+    for part in _partitions(items.select("item_id", "text"), partition_bytes):
         sent = spark.sparkContext.broadcast(part)
 
         def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             part = sent.value
-            index, own = _Index(part, n, threshold), {}
+            indexes = {m: _Index(part, places, m, threshold) for m, places in _by_length(part, n).items()}
+            own: dict[int, set[bytes]] = {}
             for batch in batches:
                 rows = []
                 for a, b in slices(batch["text"]):
                     block = batch["text"].iloc[a:b].tolist()
-                    pairs = index.candidates(*shingle_hashes(*word_hashes(block), n))
-                    texts = {d: shingles(block[d], n) for d, _ in pairs}
-                    for d, i in sorted(pairs):
-                        if i not in own:
-                            own[i] = shingles(part[i][1], n)
-                        share = len(own[i] & texts[d]) / len(own[i])
-                        if share >= threshold:
-                            rows.append((batch["doc_id"].iloc[a + d], part[i][0], share))
+                    words = word_hashes(block)
+                    for m, index in indexes.items():
+                        pairs = index.candidates(*shingle_hashes(*words, m))
+                        texts = {d: shingles(block[d], m) for d, _ in pairs}
+                        for d, i in sorted(pairs):
+                            if i not in own:
+                                own[i] = shingles(part[i][1], m)
+                            share = len(own[i] & texts[d]) / len(own[i])
+                            if share >= threshold:
+                                rows.append((batch["doc_id"].iloc[a + d], part[i][0], share))
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "containment"])
 
         found = found.unionByName(texts.mapInPandas(search, schema))

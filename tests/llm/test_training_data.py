@@ -127,6 +127,23 @@ def test_a_notice_is_found_on_small_sites(spark):
     assert texts_of(spark, pages) == [f"a story about {i} and its end {i}" for n in (2, 3, 7) for i in range(n)]
 
 
+@pytest.mark.parametrize("name", ["comments", "comment-list", "cookie-banner", "disqus_thread", "consent"])
+def test_comments_and_consent_notices_go_however_long(name):
+    page = f"<article><p>the story</article><div class='{name}'><p>{'I liked it very much. ' * 60}</div>"
+    assert site_tree.main_text(page) == "the story"
+    assert site_tree.main_text(page.replace("div", "section").replace("class", "id")) == "the story"
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<p>hi</p><script>var a = 1;", "hi"), ("<p>hi</p><style>p > b {", "hi"), ("<p>hi</p><!-- no > end", "hi"),
+    ("<p>hi</p> there <!-- no end", "hi there"), ("<p>hi</p><script>a</script> there", "hi there"), ("<p>1 < 2", "1 < 2"),
+    ("<p>Write to us.<form><label>Name</label><input><label>Message</label><textarea>x</textarea></form>", "Write to us."),
+    ("<header>Site</header><article><header><h1>Title</h1><nav>Menu</nav></header><p>the story</article>", "Title the story"),
+])
+def test_scripts_forms_and_headers(page, text):
+    assert site_tree.main_text(page) == text
+
+
 @pytest.mark.parametrize("share", [1.0, 0.3])
 def test_mix_meets_its_targets_exactly(spark, share):
     rows = doc_rows()

@@ -21,7 +21,9 @@ A page's text is what it shows, without branches of low importance and without
 elements whose tag, class or id names them as boilerplate (menus,
 adverts, comments, ...). Names can mislead: page builders call the frame of
 an article a widget. So a name counts for nothing on a page where it covers
-half of the text that is important and not linked. <article> and <main> are
+half of the text that is important and not linked, except names of reader
+comments and consent notices, which can be longer than their article. The
+labels of forms always go. <article> and <main> are
 hints of the same kind: blocks of links around them go, unless most of the
 text stands there too. If nothing is left, because all pages of a site are
 copies, the style tree is not used for that page.
@@ -71,7 +73,7 @@ _LISTS = frozenset("ul ol dl table menu select".split())
 # Elements that are seldom part of an article.
 _BOILERPLATE_TAGS = frozenset("nav header footer aside button menu dialog".split())
 # Elements whose text is not shown as such.
-_UNSEEN_TAGS = frozenset("select svg canvas object head".split())
+_UNSEEN_TAGS = frozenset("select svg canvas object head label legend datalist".split())
 # Words of class, id and role names that mark boilerplate.
 _BOILERPLATE_NAMES = frozenset("""
 ad ads advert adverts advertisement advertising adsense banner promo promotion sponsor sponsored
@@ -81,9 +83,12 @@ notice notices alert cookie cookies consent gdpr popup modal overlay newsletter
 comment comments disqus reply replies respond discussion
 share sharing social related recommended recommendations widget search
 """.split())
+# Those that name nothing else, however much text they cover.
+_CERTAIN_NAMES = frozenset("comment comments disqus respond replies cookie cookies consent gdpr".split())
 _STATE_WORDS = frozenset("has no with without is js".split())
 # Elements that name what follows them.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption legend".split())
+_TITLES = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PAGE_TAGS = frozenset("html body main article".split())
 
 
@@ -93,14 +98,17 @@ def _is_hidden(tag: str, attrs: dict[str, str]) -> bool:
 
 def _boilerplate_names(tag: str, attrs: dict[str, str]) -> frozenset[str]:
     """The names by which an element seems to be boilerplate: its tag, a whole
-    class, id or role name, or, marked by a star, a word inside such a name."""
+    class, id or role name, or, marked by a star, a word inside such a name.
+    Certain names, marked by a bang, are whole or come first: "comments-list"."""
     found = {f"<{tag}>"} if tag in _BOILERPLATE_TAGS else {"*form"} if tag == "form" else set()
     for name in " ".join(attrs.get(a, "") for a in ("class", "id", "role")).lower().split() if attrs else ():
         words = re.split(r"[^a-z]+", name)
         if tag in _PAGE_TAGS:
             # Only the whole name counts: a page "has-sidebar", an article "with-comments".
             if tag == "article" and name in _BOILERPLATE_NAMES:
-                found.add(name)
+                found.add(f"!{name}" if name in _CERTAIN_NAMES else name)
+        elif words[0] in _CERTAIN_NAMES:
+            found.add(f"!{words[0]}")
         elif name in _BOILERPLATE_NAMES:
             found.add(name)
         elif words[0] not in _STATE_WORDS:
@@ -141,6 +149,13 @@ def _folded(pieces: Iterable[Piece]) -> str:
     return " ".join("".join(p.text for p in pieces).split())
 
 
+def _is_open(token: str, raw: str | None) -> bool:
+    """Whether a comment or an element without markup inside lacks its end."""
+    if raw:
+        return f"</{raw.lower()}" not in token[-len(raw) - 200:].lower()
+    return token.startswith("<!--") and not token.endswith("-->")
+
+
 def blocks(page: str | None) -> list[Block]:
     """All blocks of text that a page shows, in page order.
 
@@ -175,6 +190,9 @@ def blocks(page: str | None) -> list[Block]:
         at = m.end()
         tag = m["tag"]
         if not tag:
+            if m.end() == last and _is_open(m[0], m["raw"]):
+                # A comment or script that nothing closes runs to the page's end.
+                at = len(page)
             continue
         tag = tag.lower()
         if m["end"]:
@@ -204,9 +222,14 @@ def blocks(page: str | None) -> list[Block]:
         up = stack[-1]
         path = up.path if tag in _INLINE else f"{up.path}/{tag}.{attrs.get('class', '')}"
         region = 2 if tag == "article" else max(up.region, int(tag == "main" or attrs.get("role") == "main"))
-        stack.append(_Open(tag, path, up.hidden or _is_hidden(tag, attrs), region,
-                           up.names | _boilerplate_names(tag, attrs), up.linked or tag == "a"))
-    text_until(len(page))
+        names = up.names | _boilerplate_names(tag, attrs)
+        if up.region == 2 and tag in _TITLES:
+            # An article's own header holds its title.
+            names -= {"<header>"}
+        stack.append(_Open(tag, path, up.hidden or _is_hidden(tag, attrs), region, names, up.linked or tag == "a"))
+    # What follows the last tag, up to a comment that nothing closes.
+    tail = page.find("<!--", at)
+    text_until(len(page) if tail < 0 else tail)
     flush()
     best = max((region for region, _ in out), default=0)
     return [block._replace(outside=True) if region < best else block for region, block in out]
@@ -239,7 +262,7 @@ def _misleading(found: list[Block], low: frozenset[int]) -> set[str]:
                 if outside and not piece.names:
                     covered[_OUTSIDE] = covered.get(_OUTSIDE, 0) + size
     return {name for name, size in covered.items()
-            if 0 < total <= 2 * size and (name[0] == "*" or name == _OUTSIDE or size >= ARTICLE_CHARS)}
+            if name[0] != "!" and 0 < total <= 2 * size and (name[0] == "*" or name == _OUTSIDE or size >= ARTICLE_CHARS)}
 
 
 def _is_linked(pieces: list[Piece]) -> bool:

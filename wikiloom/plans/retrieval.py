@@ -3,6 +3,9 @@ table of questions, scoped to spaces, between chunks, and approximately."""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from wikiloom.operators import keywords as KW
 from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
 from wikiloom.plans.curate import documents_frame, stage, staged_chunks, stg_pages
-from wikiloom.session import staged
+from wikiloom.session import fresh_dir, staged
 from wikiloom.sources.tables import read_table, table_path
 
 TOP_K = 5
@@ -152,3 +155,21 @@ def page_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     F.max("asked_at").alias("last_asked_at")))
     return (pages.drop("content").join(used, "page_id", "left")
             .na.fill(0, ["questions", "first_hits"]))
+
+
+def update_search_index(spark: SparkSession, tables_dir: str, cuts: Sequence[str] = ("2024-10-01T00:00:00Z",),
+                        k: int = TOP_K) -> DataFrame:
+    """What every question finds in a stored approximate index after each run
+    that adds vectors to it: one with those encoded before each moment of
+    ``cuts``, then one with all."""
+    root, rows = os.path.join(fresh_dir(spark, "index"), "vectors"), read_table(spark, tables_dir, "chunk_vectors")
+    questions = staged(_question_vectors(spark, tables_dir), "question-vectors")
+    found = []
+    for run, moment in enumerate([*cuts, None], 1):
+        A.update_index(rows if moment is None else rows.where(F.col("embedded_at") < F.lit(moment).cast("timestamp")), root)
+        found.append(staged(A.search_index(questions, root, k).select(F.lit(run).alias("run"), "question_id", "rank", "chunk_id", "score"),
+                            "found"))
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out

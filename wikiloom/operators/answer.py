@@ -164,35 +164,36 @@ def fitted_prompts(questions: DataFrame, contexts: DataFrame, max_tokens: int =
 
 class ExtractiveGenerator:
     """Stand-in generator (not a language model): echoes the prompt and
-    answers with the first sentence of the first retrieved passage, cut to
-    ``max_new_words`` words; without context it answers that it does not
-    know."""
+    answers with the first sentence of the first retrieved passage; without
+    context it answers that it does not know."""
 
     name = "extractive-stand-in"
 
-    def __init__(self, max_new_words: int = ANSWER_TOKENS):
-        self.max_new_words = max_new_words
-
     def generate(self, prompts: list[str]) -> list[str]:
         out = []
         for p in prompts:
             m = re.search(r"Content: (.*?)(?:(?<=[.!?])\s|\n|$)", p)
             answer = m.group(1) if m and m.group(1).strip() else "I don't know."
-            answer = " ".join(answer.split()[: self.max_new_words])
-            out.append(f"{p} {answer}")
+            out.append(f"{p} {' '.join(answer.split())}")
         return out
 
 
 def generate_answers(prompts: DataFrame,
-                     generator_factory: Callable[[], object] = ExtractiveGenerator) -> DataFrame:
-    """One generated text per prompt, and the answer extracted from it."""
-    key = factory_key(generator_factory)
+                     generator_factory: Callable[[], object] = ExtractiveGenerator,
+                     max_new_tokens: int = ANSWER_TOKENS,
+                     tokenizer_factory: Callable[[], object] | None = None) -> DataFrame:
+    """One generated text per prompt, and the answer extracted from it. What
+    follows the prompt is cut to ``max_new_tokens`` tokens."""
+    key, make = factory_key(generator_factory), tokenizer_factory or default_tokenizer()
+    tokenizer_key = factory_key(make)
     name = getattr(generator_factory, "name", None) or getattr(generator_factory, "__name__", "generator")
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        gen = once_per_worker(key, generator_factory)
+        gen, tok = once_per_worker(key, generator_factory), once_per_worker(tokenizer_key, make)
         for texts in batches:
-            yield pd.Series(gen.generate(texts.fillna("").tolist()))
+            prompts = texts.fillna("").tolist()
+            yield pd.Series([p + _start(tok, text[len(p):], max_new_tokens) if text.startswith(p) else text
+                             for p, text in zip(prompts, gen.generate(prompts))], dtype=object)
 
     udf = pandas_udf(run, "string")
     return (prompts.select("question_id", udf(F.col("prompt")).alias("generated"))

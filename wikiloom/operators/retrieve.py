@@ -40,7 +40,10 @@ def _blocks(rows: int, per_block: int) -> int:
     return max(1, math.ceil(rows / per_block))
 
 
-def _scorer(k, qkey, ikey, exclude_self):
+def _scorer(k, qkey, ikey, exclude_self, decimals):
+    # How far apart two scores that tie can be.
+    slack = 1e-9 if decimals is None else 1e-9 + 10.0 ** -decimals
+
     def score(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({qkey: pd.Series([], dtype=object),
                               ikey: pd.Series([], dtype=object),
@@ -69,9 +72,11 @@ def _scorer(k, qkey, ikey, exclude_self):
                 idx = np.flatnonzero(rough[r] > -np.inf)
                 if k is not None and len(idx) > k:
                     kth = np.partition(rough[r][idx], len(idx) - k)[len(idx) - k]
-                    idx = idx[rough[r][idx] >= kth - 1e-9]
+                    idx = idx[rough[r][idx] >= kth - slack]
                 # These are summed in a fixed order, so equal pairs tie.
                 row = np.einsum("id,d->i", iv[idx], qv[a + r]) / (qn[a + r] * inn[idx])
+                if decimals is not None:
+                    row = row.round(decimals)
                 if k is not None and len(idx) > k:
                     best = np.lexsort((key_rank[idx], -row))[:k]
                     idx, row = idx[best], row[best]
@@ -87,14 +92,15 @@ def _scorer(k, qkey, ikey, exclude_self):
 
 def score_blocks(queries: DataFrame, items: DataFrame, k: int | None, *,
                  qkey: str, ikey: str, scope: str | None = None,
-                 exclude_self: bool = False,
+                 exclude_self: bool = False, decimals: int | None = None,
                  query_blocks: int | None = None, item_blocks: int | None = None) -> DataFrame:
     """Candidate (qkey, ikey, score) rows: for every query, its best ``k``
     items of each vector block (every item when ``k`` is None).
 
     ``queries`` holds (qkey, embedding[, scope]) and ``items`` holds
     (ikey, embedding[, scope]); with ``scope``, a query meets only items of
-    the same scope. Block counts default to row counts over block sizes.
+    the same scope. With ``decimals``, scores are rounded before they are
+    compared. Block counts default to row counts over block sizes.
     """
     if query_blocks is None:
         query_blocks = _blocks(queries.count(), QUERY_BLOCK_ROWS)
@@ -120,7 +126,7 @@ def score_blocks(queries: DataFrame, items: DataFrame, k: int | None, *,
     schema = (f"{qkey} {_type_of(queries, qkey)}, {ikey} {_type_of(items, ikey)}, "
               "score double")
     return (q.groupBy(*group).cogroup(it.groupBy(*group))
-            .applyInPandas(_scorer(k, qkey, ikey, exclude_self), schema))
+            .applyInPandas(_scorer(k, qkey, ikey, exclude_self, decimals), schema))
 
 
 def rank_top_k(candidates: DataFrame, k: int, qkey: str, ikey: str) -> DataFrame:

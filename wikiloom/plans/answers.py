@@ -13,7 +13,9 @@ from wikiloom.operators import answer as AN
 from wikiloom.operators import embed as E
 from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
-from wikiloom.plans.curate import staged_chunks
+from wikiloom.operators import curate as M
+from wikiloom.plans.curate import stage, staged_chunks
+from wikiloom.plans.ingest import page_snapshot_as_of
 from wikiloom.plans.retrieval import build_context
 from wikiloom.plans.vectors import run_embed_and_store
 from wikiloom.session import fresh_dir, staged
@@ -142,3 +144,44 @@ def answer_questions_fixed_vectors(spark: SparkSession, tables_dir: str, k: int
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "chunk_id"))), lambda x: x["chunk_id"]).alias("ids"))
     return (AN.generate_answers(prompts).join(ids, "question_id", "left")
             .select("question_id", F.coalesce("ids", F.array().cast("array<string>")).alias("chunk_ids"), "answer"))
+
+
+def refresh_answers(questions: DataFrame, chunks: DataFrame, chunk_vectors: DataFrame, root: str, encoder=None,
+                    generator_factory=AN.ExtractiveGenerator, k: int = 5) -> DataFrame:
+    """Brings the answers stored under ``root`` up to date with the chunk table:
+    question_id, context_mark, reused and answer, one row per question.
+
+    Every question's context is formed anew. Where it is the one that the stored
+    answer was given for, the answer is kept; only the others reach the
+    generator. ``context_mark`` is the SHA-256 of the whole context. The table is
+    replaced in one write. question_id must be unique.
+    """
+    spark, encoder = questions.sparkSession, encoder or E.HashedBagOfWords()
+    stored = snapshots.read_latest(spark, root)
+    if stored is None:
+        stored = spark.createDataFrame([], "question_id bigint, context_mark string, answer string")
+    asked = _usable(staged(E.embed_questions(questions, encoder), "question-vectors"), "question_id", encoder.dim)
+    # Scores of equal meaning can differ in their last bits, which must not change a context.
+    hits = R.rank_top_k(R.score_blocks(asked, _usable(chunk_vectors, "chunk_id", encoder.dim), k, qkey="question_id",
+                                       ikey="chunk_id", decimals=9), k, "question_id", "chunk_id")
+    contexts = staged(R.build_context(questions, R.lookup_chunks(hits, chunks))
+                      .withColumn("context_mark", F.sha2("context", 256)), "contexts")
+    keys = ["question_id", "context_mark"]
+    kept = stored.select(*keys, "answer").join(contexts.select(*keys), keys, "left_semi").withColumn("reused", F.lit(True))
+    changed = contexts.join(kept.select("question_id"), "question_id", "left_anti")
+    prompts = AN.fitted_prompts(questions.join(changed.select("question_id"), "question_id", "left_semi"), changed)
+    answered = (AN.generate_answers(prompts, generator_factory).join(changed.select(*keys), "question_id")
+                .select(*keys, "answer", F.lit(False).alias("reused")))
+    return snapshots.replace(kept.unionByName(answered), root, ["question_id"])
+
+
+def refresh_stale_answers(spark: SparkSession, tables_dir: str, moment: str = "2024-10-01T00:00:00Z") -> DataFrame:
+    """The answers to all questions asked before ``moment``: stored from the wiki
+    as it then stood, then given again where the wiki has changed their context."""
+    root, encoder = fresh_dir(spark, "answers"), E.HashedBagOfWords()
+    questions = read_table(spark, tables_dir, "questions").where(F.col("asked_at") < F.lit(moment).cast("timestamp"))
+    earlier = stage(M.fct_chunks(M.stg_pages(page_snapshot_as_of(spark, tables_dir, moment))), "earlier_chunks", ["chunk_id"])
+    for chunks in (earlier, staged_chunks(spark, tables_dir)):
+        vectors = staged(E.embed_chunks(chunks, encoder), "chunk-vectors")
+        answers = refresh_answers(questions, chunks, vectors, root, encoder)
+    return answers.select("question_id", "reused", "answer")

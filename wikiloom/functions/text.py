@@ -94,11 +94,3 @@ def words(c) -> Column:
     """The words of a text as an array; null text has none."""
     return F.coalesce(F.regexp_extract_all(_col(c), F.lit(WORD), 0),
                       F.array().cast("array<string>"))
-
-
-def fold_question(c) -> Column:
-    """Normal form of a question: lower-cased, whitespace runs folded to one
-    space, trimmed; two questions that differ only in case or spacing share
-    it."""
-    low = F.lower(_col(c))
-    return strip_ws(F.regexp_replace(low, WS + "+", " "))

@@ -95,10 +95,6 @@ def stale_hierarchy_edges(hierarchy: DataFrame, current: DataFrame) -> DataFrame
     return hierarchy.join(stated, ["page_id", "ancestor_id"], "left_anti")
 
 
-def current_records(chosen: DataFrame) -> DataFrame:
-    return apply_crawls(chosen)
-
-
 def crawl_duplicate_items(feed: DataFrame) -> DataFrame:
     """Pages found in two or more distinct items of one crawl (any crawl,
     complete or not): offsets drifted while the crawl paged."""

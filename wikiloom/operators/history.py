@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wikiloom.operators.crawls import complete_crawls, item_pages
-from wikiloom.operators.pages import (crawl_order, apply_crawls, candidate_records,
+from wikiloom.operators.pages import (crawl_order, candidate_records,
                                       chosen_per_crawl, crawl_items, current_edges)
 
 

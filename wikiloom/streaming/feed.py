@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiloom import schemas
-from wikiloom.functions import payload as P
 from wikiloom.operators import crawls as C
 from wikiloom.operators import pages as PG
 from wikiloom.sources import snapshots

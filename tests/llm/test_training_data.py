@@ -200,10 +200,29 @@ def test_containment_equals_brute_force(spark):
     a = spark.createDataFrame(docs, "doc_id long, text string, item_id string")
     b = spark.createDataFrame(items, "item_id long, text string")
     assert want
-    for size in (1 << 20, 300):
-        got = containment.find_contained(a, b, partition_bytes=size)
-        assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert sorted(map(tuple, containment.find_contained(a, b).collect())) == sorted(want)
     assert containment.find_contained(a, b.limit(0)).count() == 0
+    assert containment.find_contained(a.limit(0), b).count() == 0
+
+
+def test_containment_keeps_null_and_repeated_ids(spark):
+    item, other = "one two three four five six seven", "nine lives"
+    docs = spark.createDataFrame([(None, f"so {item} then"), (1, item), (1, f"{other} {item}"), (1, "else"), (2, other)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(None, other), (7, item), (7, item)], "item_id long, text string")
+    got = containment.find_contained(docs, items).select("doc_id", "item_id").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(
+        ["(None, 7)"] * 2 + ["(1, 7)"] * 4 + ["(1, None)", "(2, None)"])
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 8, 31, 100])
+def test_sketches_share_what_they_promise(size):
+    rng = np.random.default_rng(size)
+    hashes = rng.integers(0, 1 << 60, size).astype(np.uint64)
+    kept, need = containment.sketch(hashes, 0.8)
+    # The worst case: the text misses the smallest hashes.
+    held = np.sort(hashes)[size - int(np.ceil(0.8 * size - 1e-9)):]
+    assert 1 <= need <= len(np.intersect1d(kept, held))
 
 
 def test_license_places_equal_a_word_by_word_search(spark):

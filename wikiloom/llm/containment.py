@@ -5,17 +5,18 @@ Jaccard similarity with it, so documents are searched by containment: the
 share of an item's five-word shingles that the document holds. An item of
 fewer words is one shingle as a whole.
 
-Items are sorted by their number of shingles and dealt into partitions of
-near-equal size. Within a partition an item is sketched by its smallest
-shingle hashes (a bottom-k MinHash sketch). With n shingles and threshold t
-an item can miss at most n - ceil(t n) of them, so a sketch of one more than
-that always shares a hash with a document that holds the item: the search
-loses nothing. Documents are not sketched; each whole text is hashed where it
-is read, and only those that meet a sketch are compared, by exact containment
-of the shingles themselves.
-
-Documents are never shuffled. Benchmark partitions are bounded in bytes, sent
-to the workers one after the other, and each is searched in one pass.
+Items are partitioned by size, from one power of two of their number of
+shingles to the next. Each partition has its own sketch size: an item is
+sketched by its smallest shingle hashes (a bottom-k MinHash sketch), one more
+than the partition's largest item can miss at the threshold. A document that
+holds an item therefore always shares a hash with its sketch, and more than
+one with the sketch of a smaller item: the search loses nothing.
+
+The sketches are a table. Documents are not sketched; each whole text is
+hashed where it is read, and the hashes that a filter of fixed size lets
+through are joined to the sketches. Only the pairs that share enough of them
+are compared, by exact containment of the shingles themselves. Documents are
+read twice, whatever the size of the benchmark.
 """
 
 from __future__ import annotations
@@ -29,12 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiloom.llm.texthash import WORDS, shingle_hashes, slices, word_hashes
+from wikiloom.session import staged
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-# Most bytes of item text in one partition of the benchmark.
-PARTITION_BYTES = 32 << 20
-_TABLE_BITS = 22
+# The filter has 2 ** FILTER_BITS bits, 8 MB, for any number of items.
+FILTER_BITS = 26
 
 
 def shingles(text: str, n: int) -> set[bytes]:
@@ -43,99 +44,104 @@ def shingles(text: str, n: int) -> set[bytes]:
     return {b" ".join(words[i:i + n]) for i in range(len(words) - n + 1)}
 
 
-def _partitions(items: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]]:
-    """The items with at least one word, by ascending number of words, in
-    partitions of at most ``limit`` bytes (one item may be longer)."""
-    words = F.regexp_count(F.lower("text"), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
-    part, held = [], 0
-    for row in items.where(words > 0).orderBy(words, "item_id").toLocalIterator():
-        size = len(row["text"].encode())
-        if part and held + size > limit:
-            yield part
-            part, held = [], 0
-        part.append((row["item_id"], row["text"]))
-        held += size
-    if part:
-        yield part
-
-
-def _by_length(part: list[tuple[int, str]], n: int) -> dict[int, list[int]]:
-    """The places of a partition's items by the words in their shingles."""
-    out: dict[int, list[int]] = {}
-    for i, (_, text) in enumerate(part):
-        out.setdefault(min(n, len(WORDS.findall(text.encode().lower()))), []).append(i)
-    return out
-
-
-class _Index:
-    """The sketches of a partition's items with shingles of ``n`` words: hash -> items."""
-
-    def __init__(self, part: list[tuple[int, str]], places: list[int], n: int, threshold: float):
-        hashes, owners = [], []
-        all_hashes, item = shingle_hashes(*word_hashes([part[i][1] for i in places]), n)
-        ends = np.searchsorted(item, np.arange(len(places)), "right")
-        for at, h in zip(places, np.split(all_hashes, ends[:-1])):
-            h = np.unique(h)
-            missing = len(h) - math.ceil(threshold * len(h) - 1e-9)
-            hashes.append(h[:missing + 1])
-            owners.append(np.full(missing + 1, at))
-        self.hashes, self.owners = np.concatenate(hashes), np.concatenate(owners)
-        order = np.argsort(self.hashes, kind="stable")
-        self.hashes, self.owners = self.hashes[order], self.owners[order]
-        self.seen = np.zeros(1 << _TABLE_BITS, dtype=bool)
-        self.seen[self.hashes >> np.uint64(64 - _TABLE_BITS)] = True
-
-    def candidates(self, h: np.ndarray, doc: np.ndarray) -> set[tuple[int, int]]:
-        """(document, item) pairs that share a sketch hash."""
-        near = self.seen[h >> np.uint64(64 - _TABLE_BITS)]
-        h, doc = h[near], doc[near]
-        a, b = np.searchsorted(self.hashes, h, "left"), np.searchsorted(self.hashes, h, "right")
-        hit = b > a
-        pairs: set[tuple[int, int]] = set()
-        for lo, hi, d in zip(a[hit], b[hit], doc[hit]):
-            pairs.update((int(d), int(i)) for i in self.owners[lo:hi])
-        return pairs
+def shingle_length(text: str, n: int) -> int:
+    """The words in an item's shingles: ``n``, or all words of a shorter item."""
+    return min(n, len(WORDS.findall(text.encode().lower())))
+
+
+def sketch(hashes: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
+    """An item's smallest hashes, and how many of them a text shares at least
+    that holds ``threshold`` of all."""
+    def can_miss(size: int) -> int:
+        return size - math.ceil(threshold * size - 1e-9)
+
+    hashes = np.unique(hashes)
+    largest = (1 << len(hashes).bit_length()) - 1
+    kept = hashes[:can_miss(largest) + 1]
+    return kept, len(kept) - can_miss(len(hashes))
+
+
+def sketches(items: DataFrame, threshold: float, n: int) -> DataFrame:
+    """(item_id, words, hash, need) for every hash of the items' sketches:
+    the words in a shingle and the least number of shared hashes."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for item, text in zip(batch["item_id"], batch["text"]):
+                words = shingle_length(text, n)
+                if words:
+                    kept, need = sketch(shingle_hashes(*word_hashes([text]), words)[0], threshold)
+                    yield pd.DataFrame({"item_id": [item] * len(kept), "words": words,
+                                        "hash": kept.view(np.int64), "need": need})
+
+    item = items.schema["item_id"].dataType.simpleString()
+    return items.mapInPandas(search, f"item_id {item}, words int, hash long, need int").distinct()
+
+
+def hash_filter(table: DataFrame) -> np.ndarray:
+    """A bit for the leading bits of every hash of ``table``, in words of 64."""
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    mask = F.expr("shiftleft(1L, cast(place & 63 AS int))")
+    rows = (table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+            .agg(F.bit_or(mask).alias("mask")).collect())
+    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    bits[[r["at"] for r in rows]] = [r["mask"] for r in rows]
+    return bits.view(np.uint64)
 
 
 def find_contained(docs: DataFrame, items: DataFrame, threshold: float = MIN_CONTAINMENT,
-                   n: int = SHINGLE_WORDS, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
+                   n: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, item_id, containment) for every document that holds at least
     ``threshold`` of an item's distinct ``n``-word shingles.
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns
     are ignored. Words are runs of letters and digits, A-Z lower-cased.
-    Repeated documents and repeated items each give their own rows. An item of
-    fewer than ``n`` words is found where all its words stand in a row. Null and
-    empty texts hold nothing, and items without a word are never found. Empty
-    tables give no rows.
+    Repeated documents and repeated items each give their own rows, and null
+    ids are ids like others. An item of fewer than ``n`` words is found where
+    all its words stand in a row. Null and empty texts hold nothing, and items
+    without a word are never found. Empty tables give no rows.
     """
     spark = docs.sparkSession
-    ids = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {ids[0]}, item_id {ids[1]}, containment double"
+    doc, item = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (items, "item_id")))
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    found = spark.createDataFrame([], schema)
-    for part in _partitions(items.select("item_id", "text"), partition_bytes):
-        sent = spark.sparkContext.broadcast(part)
-
-        def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            part = sent.value
-            indexes = {m: _Index(part, places, m, threshold) for m, places in _by_length(part, n).items()}
-            own: dict[int, set[bytes]] = {}
-            for batch in batches:
-                rows = []
-                for a, b in slices(batch["text"]):
-                    block = batch["text"].iloc[a:b].tolist()
-                    words = word_hashes(block)
-                    for m, index in indexes.items():
-                        pairs = index.candidates(*shingle_hashes(*words, m))
-                        texts = {d: shingles(block[d], m) for d, _ in pairs}
-                        for d, i in sorted(pairs):
-                            if i not in own:
-                                own[i] = shingles(part[i][1], m)
-                            share = len(own[i] & texts[d]) / len(own[i])
-                            if share >= threshold:
-                                rows.append((batch["doc_id"].iloc[a + d], part[i][0], share))
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "containment"])
-
-        found = found.unionByName(texts.mapInPandas(search, schema))
-    return found
+    wanted = items.select("item_id", "text").where(F.col("text").isNotNull())
+    table = staged(sketches(wanted, threshold, n), "sketches")
+    lengths = sorted(r["words"] for r in table.select("words").distinct().collect())
+    sent = spark.sparkContext.broadcast(hash_filter(table))
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = sent.value
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                words = word_hashes(batch["text"].iloc[a:b].tolist())
+                for length in lengths:
+                    h, at = shingle_hashes(*words, length)
+                    place = h >> np.uint64(64 - FILTER_BITS)
+                    passed = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                    hits = pd.DataFrame({"at": at[passed], "hash": h[passed].view(np.int64)}).drop_duplicates()
+                    yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a + hits["at"].to_numpy()].array,
+                                        "words": length, "hash": hits["hash"].array})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, text, held = [], None, {}
+            for row in batch.itertuples(index=False):
+                if row.text is not text and row.text != text:
+                    text, held = row.text, {}
+                length = shingle_length(row.item, n)
+                if length not in held:
+                    held[length] = shingles(text, length)
+                own = shingles(row.item, length)
+                share = len(own & held[length]) / len(own) if length else 0
+                if share >= threshold:
+                    rows.append((row.doc_id, row.item_id, share))
+            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "containment"])
+
+    hits = texts.mapInPandas(look_up, f"doc_id {doc}, words int, hash long")
+    pairs = staged(hits.join(table, ["words", "hash"]).groupBy("doc_id", "item_id")
+                   .agg(F.count("*").alias("shared"), F.min("need").alias("need"))
+                   .where("shared >= need").select("doc_id", "item_id"), "candidates")
+    asked = (pairs.alias("p").join(wanted.alias("i"), F.expr("p.item_id <=> i.item_id"))
+             .select("p.doc_id", "p.item_id", F.col("i.text").alias("item")))
+    return (texts.alias("d").join(asked.alias("a"), F.expr("d.doc_id <=> a.doc_id"))
+            .select("d.doc_id", "d.text", "a.item_id", "a.item")
+            .mapInPandas(compare, f"doc_id {doc}, item_id {item}, containment double"))

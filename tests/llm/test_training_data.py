@@ -2,6 +2,7 @@
 for the tests: nulls, empty and long texts, repeated rows, ties, empty tables
 and extra columns with clashing names."""
 
+import itertools
 import random
 import re
 import tempfile
@@ -45,6 +46,38 @@ def test_url_rules_take_the_longest_fit(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_mined_rules_equal_all_combinations(spark):
+    rng = random.Random(9)
+    # Ten words stand in every decided URL, so that they would be 1,023 combinations.
+    fixed = "/".join(f"fixed{i}" for i in range(10))
+    urls = [f"http://{h}/{fixed}/{rng.choice(['cats', 'dogs'])}/{rng.choice(['news', 'shop'])}"
+            for h in ("good.org", "bad.org") for _ in range(20)]
+    asked = ["http://x.net/cats/news", "http://x.net/fixed3/fixed7/dogs", "http://bad.net/shop/fixed1", "http://x.net/new"]
+    rules = [url_rules.Rule("good.org", "/", "allow"), url_rules.Rule("bad.org", "/", "block")]
+    pages = spark.createDataFrame([(u,) for u in urls + asked], "url string")
+    split = pages.select("url", url_rules.url_tokens(url_rules.url_host(F.col("url")), url_rules.url_path(F.col("url"))))
+    tokens = {u: frozenset(t) for u, t in split.collect()}
+    decided = [(tokens[u], "allow" if "good.org" in u else "block") for u in urls]
+
+    def best(held):
+        found = []
+        for size in range(1, len(held) + 1):
+            for combination in itertools.combinations(sorted(held), size):
+                verdicts = [v for t, v in decided if t.issuperset(combination)]
+                for verdict in set(verdicts):
+                    n = verdicts.count(verdict)
+                    if n >= 0.1 * len(decided) and n >= 0.5 * len(verdicts):
+                        found.append((n / len(verdicts), n / len(decided), size, verdict, list(combination)))
+        return max(found, default=None)
+
+    got = {r.url: r.judged for r in url_rules.judge_urls(pages, rules, min_support=0.1, min_confidence=0.5).collect()}
+    for url in asked:
+        want = best(tokens[url])
+        assert (got[url].confidence, got[url].tokens, got[url].verdict) == (
+            (want[0], want[4], want[3]) if want else (None, None, "allow"))
+    assert got[asked[1]].tokens is not None and got[asked[3]].tokens is None
+
+
 def test_toxicity_learns_from_positives_and_unlabelled(spark):
     rng = random.Random(3)
     # Made-up insults stand for toxic text.

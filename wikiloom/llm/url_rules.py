@@ -2,14 +2,15 @@
 
 Given rules decide some URLs. Each of those becomes a transaction of its URL's
 tokens and its verdict, from which FP-growth finds token combinations that
-frequently stand with one verdict. The combinations that are frequent and
-certain enough judge the URLs that no given rule fits. They are looked up in
-an inverted index that lists a combination under its rarest token, so a URL
-meets few candidates.
+frequently stand with one verdict; tokens that always stand together are mined
+as one. The combinations that are frequent and certain enough judge the URLs
+that no given rule fits. They are looked up in an inverted index that lists a
+combination under its rarest token, so a URL meets few candidates.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -50,24 +51,37 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, words), lambda x: F.length(x) > 5)))
 
 
-def mine_rules(decided: DataFrame, min_support: float = MIN_SUPPORT,
+def token_groups(decided: DataFrame, min_support: float) -> DataFrame:
+    """(item, count, members): the tokens of at least ``min_support`` of all
+    rows, with those that always stand together as one item named by the
+    smallest. A long fixed part of many URLs is thus one item, not a power set
+    of its words. Tokens are compared by their number of rows and the sum of
+    those rows' 64-bit hashes."""
+    least = math.ceil(min_support * decided.count())
+    place = F.xxhash64("tokens").cast("decimal(38,0)")
+    return (decided.select(F.explode("tokens").alias("token"), place.alias("place"))
+            .groupBy("token").agg(F.count("*").alias("count"), F.sum("place").alias("places"))
+            .where(F.col("count") >= least).groupBy("count", "places")
+            .agg(F.min("token").alias("item"), F.collect_list("token").alias("members"))
+            .select("item", "count", "members"))
+
+
+def mine_rules(decided: DataFrame, groups: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(tokens, verdict, confidence, support, rarest) of the token
+    """(items, members, verdict, confidence, support, rarest) of the item
     combinations that occur in at least ``min_support`` of all decided URLs,
     with one verdict in at least ``min_confidence`` of those that hold them.
-    ``decided`` holds tokens and verdict."""
-    items = decided.select("tokens", F.concat(F.lit("verdict "), "verdict").alias("label"))
-    baskets = items.select(F.concat("tokens", F.array("label")).alias("items"))
+    ``decided`` holds items and verdict; members are the items' tokens."""
+    baskets = decided.select(F.concat("items", F.array(F.concat(F.lit("verdict "), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     label = F.col("consequent")[0]
-    rules = model.associationRules.where(label.startswith("verdict ")).select(
-        F.array_sort("antecedent").alias("tokens"), F.substring(label, 9, 1 << 30).alias("verdict"),
-        "confidence", "support")
-    counts = items.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    kept = staged(rules, "url_rules")
-    rarest = (kept.select("tokens", F.explode("tokens").alias("token")).join(counts, "token")
-              .groupBy("tokens").agg(F.min(F.struct("count", "token"))["token"].alias("rarest")))
-    return kept.join(rarest, "tokens")
+    rules = staged(model.associationRules.where(label.startswith("verdict ")).select(
+        F.array_sort("antecedent").alias("items"), F.substring(label, 9, 1 << 30).alias("verdict"),
+        "confidence", "support"), "url_rules")
+    parts = (rules.select("items").distinct().select("items", F.explode("items").alias("item")).join(groups, "item")
+             .groupBy("items").agg(F.min(F.struct("count", "item"))["item"].alias("rarest"),
+                                   F.flatten(F.collect_list("members")).alias("members")))
+    return rules.join(parts, "items")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow", url: str = "url",
@@ -86,14 +100,21 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow",
                           host.alias("_host"), path.alias("_path"))
              .withColumn("_given", given_rule(F.col("_host"), F.col("_path"), rules))
              .withColumn("_tokens", url_tokens(F.col("_host"), F.col("_path"))))
-    decided = parts.where(F.col("_given").isNotNull()).select(
-        F.col("_tokens").alias("tokens"), F.col("_given.verdict").alias("verdict"))
-    index = staged(mine_rules(decided, min_support, min_confidence), "url_rule_index")
-    # Each distinct set of tokens is looked up once.
-    asked = (parts.where(F.col("_given").isNull()).select("_tokens").distinct()
-             .select("_tokens", F.explode("_tokens").alias("rarest")))
-    best = F.max(F.struct("confidence", "support", F.size("tokens").alias("n"), "verdict", "tokens"))
-    mined = (asked.join(index, "rarest").where(F.size(F.array_except("tokens", "_tokens")) == 0)
+    decided = parts.where(F.col("_given").isNotNull()).select("_tokens", F.col("_given.verdict").alias("verdict"))
+    groups = staged(token_groups(decided.select(F.col("_tokens").alias("tokens")), min_support), "url_tokens")
+    # Each distinct set of tokens is turned into items, and looked up, once.
+    item_of = groups.select("item", F.explode("members").alias("token"))
+    sets = staged(parts.select("_tokens").distinct().select("_tokens", F.explode("_tokens").alias("token"))
+                  .join(item_of, "token").groupBy("_tokens").agg(F.collect_set("item").alias("_items")), "url_items")
+    baskets = decided.join(sets, "_tokens", "left").select(
+        F.coalesce("_items", F.array().cast("array<string>")).alias("items"), "verdict")
+    index = staged(mine_rules(baskets, groups, min_support, min_confidence), "url_rule_index")
+    asked = (parts.where(F.col("_given").isNull()).select("_tokens").distinct().join(sets, "_tokens")
+             .select("_tokens", "_items", F.explode("_items").alias("rarest")))
+    # A URL may hold some of an item's tokens only; those are the ones that count.
+    held = F.array_intersect("_tokens", "members")
+    best = F.max(F.struct("confidence", "support", F.size(held).alias("n"), "verdict", held.alias("tokens")))
+    mined = (asked.join(index, "rarest").where(F.size(F.array_except("items", "_items")) == 0)
              .groupBy("_tokens").agg(best.alias("_mined")))
     undecided = F.col("_given").isNull()
     return parts.join(mined, "_tokens", "left").select("_page.*", F.struct(

@@ -236,6 +236,8 @@ def test_containment_equals_brute_force(spark):
     assert sorted(map(tuple, containment.find_contained(a, b).collect())) == sorted(want)
     assert containment.find_contained(a, b.limit(0)).count() == 0
     assert containment.find_contained(a.limit(0), b).count() == 0
+    unlike = spark.createDataFrame([(1, "nothing of that kind"), (2, "?")], "doc_id long, text string")
+    assert containment.find_contained(unlike, b).count() == 0
 
 
 def test_containment_keeps_null_and_repeated_ids(spark):

@@ -13,10 +13,11 @@ holds an item therefore always shares a hash with its sketch, and more than
 one with the sketch of a smaller item: the search loses nothing.
 
 The sketches are a table. Documents are not sketched; each whole text is
-hashed where it is read, and the hashes that a filter of fixed size lets
-through are joined to the sketches. Only the pairs that share enough of them
-are compared, by exact containment of the shingles themselves. Documents are
-read twice, whatever the size of the benchmark.
+hashed where it is read, and those with hashes that a filter of fixed size
+lets through are kept with these hashes, which are joined to the sketches.
+Only the pairs that share enough of them are compared, by exact containment of
+the shingles themselves. Documents are read once, whatever the size of the
+benchmark, and those unlike any item are never shuffled.
 """
 
 from __future__ import annotations
@@ -112,14 +113,17 @@ def find_contained(docs: DataFrame, items: DataFrame, threshold: float = MIN_CON
         bits = sent.value
         for batch in batches:
             for a, b in slices(batch["text"]):
-                words = word_hashes(batch["text"].iloc[a:b].tolist())
+                part = batch.iloc[a:b]
+                words = word_hashes(part["text"].tolist())
+                hits = []
                 for length in lengths:
                     h, at = shingle_hashes(*words, length)
                     place = h >> np.uint64(64 - FILTER_BITS)
                     passed = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-                    hits = pd.DataFrame({"at": at[passed], "hash": h[passed].view(np.int64)}).drop_duplicates()
-                    yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a + hits["at"].to_numpy()].array,
-                                        "words": length, "hash": hits["hash"].array})
+                    hits.append(pd.DataFrame({"at": at[passed], "hash": h[passed].view(np.int64)}))
+                if any(map(len, hits)):
+                    found = pd.concat(hits).drop_duplicates().groupby("at")["hash"].agg(list)
+                    yield part.iloc[found.index.to_numpy(dtype=np.int64)].assign(hashes=found.tolist())
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -136,12 +140,12 @@ def find_contained(docs: DataFrame, items: DataFrame, threshold: float = MIN_CON
                     rows.append((row.doc_id, row.item_id, share))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "containment"])
 
-    hits = texts.mapInPandas(look_up, f"doc_id {doc}, words int, hash long")
-    pairs = staged(hits.join(table, ["words", "hash"]).groupBy("doc_id", "item_id")
-                   .agg(F.count("*").alias("shared"), F.min("need").alias("need"))
+    near = staged(texts.mapInPandas(look_up, f"doc_id {doc}, text string, hashes array<long>"), "near_documents")
+    pairs = staged(near.select("doc_id", F.explode("hashes").alias("hash")).join(table, "hash")
+                   .groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"), F.min("need").alias("need"))
                    .where("shared >= need").select("doc_id", "item_id"), "candidates")
     asked = (pairs.alias("p").join(wanted.alias("i"), F.expr("p.item_id <=> i.item_id"))
              .select("p.doc_id", "p.item_id", F.col("i.text").alias("item")))
-    return (texts.alias("d").join(asked.alias("a"), F.expr("d.doc_id <=> a.doc_id"))
+    return (near.alias("d").join(asked.alias("a"), F.expr("d.doc_id <=> a.doc_id"))
             .select("d.doc_id", "d.text", "a.item_id", "a.item")
             .mapInPandas(compare, f"doc_id {doc}, item_id {item}, containment double"))

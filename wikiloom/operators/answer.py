@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from wikiloom.functions.text import strip_ws
+from wikiloom.operators.keywords import terms
+from wikiloom.session import staged
 from wikiloom.workers import factory_key, once_per_worker
 
 PROMPT_TOKENS = 1024
@@ -199,3 +201,26 @@ def generate_answers(prompts: DataFrame,
     return (prompts.select("question_id", udf(F.col("prompt")).alias("generated"))
             .select("question_id", "generated", extract_answer(F.col("generated")).alias("answer"),
                     F.lit(name).alias("model")))
+
+
+def answer_support(answers: DataFrame, chunks: DataFrame) -> DataFrame:
+    """(question_id, answer, chunk_id, support) per row of ``answers``
+    (question_id, answer, chunk_ids in rank order): the chunk that holds the
+    largest share of the answer's distinct terms in its title or text, and that
+    share. Ties go to the better rank. chunk_id is null and support 0 if no chunk
+    holds any.
+
+    The answers' terms travel to the chunks, so no chunk text is copied per question.
+    """
+    rows = staged(answers.select("question_id", "answer", "chunk_ids", F.monotonically_increasing_id().alias("_row")),
+                  "answers")
+    asked = (rows.select("_row", F.array_distinct(terms(F.col("answer"))).alias("_terms"),
+                         F.posexplode("chunk_ids").alias("_rank", "chunk_id")).where(F.size("_terms") > 0))
+    own = F.array_distinct(terms(F.concat_ws("\n", "title", "chunk_text")))
+    covered = (asked.join(chunks.select("chunk_id", own.alias("_own")), "chunk_id")
+               .select("_row", "_rank", "chunk_id",
+                       (F.size(F.array_intersect("_terms", "_own")) / F.size("_terms")).alias("support"))
+               .where("support > 0"))
+    best = covered.groupBy("_row").agg(F.max_by(F.struct("chunk_id", "support"), F.struct("support", -F.col("_rank"))).alias("_b"))
+    return rows.join(best, "_row", "left").select(
+        "question_id", "answer", F.col("_b.chunk_id").alias("chunk_id"), F.coalesce("_b.support", F.lit(0.0)).alias("support"))

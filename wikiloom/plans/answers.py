@@ -132,8 +132,19 @@ def answer_new_questions(spark: SparkSession, tables_dir: str, cuts: Sequence[st
 def answer_questions_fixed_vectors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """One answer per question, retrieved with the landed vectors. A question
     is compared only with chunk vectors of the model that encoded it."""
-    questions = read_table(spark, tables_dir, "questions")
+    return _answered_with_landed_vectors(spark, tables_dir, staged_chunks(spark, tables_dir), k)
+
+
+def answer_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per answer of ``answer_questions_fixed_vectors``, the retrieved chunk that
+    backs it best and the share of the answer that it covers. Low values point to
+    answers that the wiki does not back."""
     chunks = staged_chunks(spark, tables_dir)
+    return AN.answer_support(_answered_with_landed_vectors(spark, tables_dir, chunks), chunks)
+
+
+def _answered_with_landed_vectors(spark: SparkSession, tables_dir: str, chunks: DataFrame, k: int = 5) -> DataFrame:
+    questions = read_table(spark, tables_dir, "questions")
     asked = V.usable_question_vectors(read_table(spark, tables_dir, "question_vectors"), keep_model=True)
     stored = V.usable_chunk_vectors(read_table(spark, tables_dir, "chunk_vectors"), keep_model=True)
     hits = staged(R.rank_top_k(R.score_blocks(asked, stored, k, qkey="question_id", ikey="chunk_id", scope="model"),

@@ -17,6 +17,7 @@ from wikiloom.operators import dedupe as D
 from wikiloom.operators import embed as E
 from wikiloom.operators import keywords as KW
 from wikiloom.operators import retrieve as R
+from wikiloom.operators import topics as T
 from wikiloom.operators import vectors as V
 from wikiloom.plans.curate import documents_frame, stage, staged_chunks, stg_pages
 from wikiloom.session import fresh_dir, staged
@@ -63,6 +64,13 @@ def top_k_per_question(spark: SparkSession, tables_dir: str, k: int = TOP_K) ->
                                 _chunk_vectors(spark, tables_dir), k)
 
 
+def question_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions grouped by meaning, and how close the wiki's best chunks come to
+    those of each topic: large topics with low scores lack a page."""
+    finite = F.forall("embedding", lambda x: F.abs(x) != float("inf"))
+    return T.question_topics(_question_vectors(spark, tables_dir).where(finite), top_k_per_question(spark, tables_dir, 1))
+
+
 def approx_top_k_per_question(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     return A.approx_top_k(_question_vectors(spark, tables_dir),
                           _chunk_vectors(spark, tables_dir), k)

@@ -160,6 +160,23 @@ def test_a_notice_is_found_on_small_sites(spark):
     assert texts_of(spark, pages) == [f"a story about {i} and its end {i}" for n in (2, 3, 7) for i in range(n)]
 
 
+@pytest.mark.parametrize("n", [2, 12, 150])
+def test_the_tree_alone_finds_filled_in_lines_and_changing_menus(spark, n):
+    # No tag, class or id tells boilerplate here, and no two pages share a line.
+    page = ("<div><ul><li><a href=/a>Item {0}</a><li><a href=/b>Thing {0}</a></ul></div><div><h1>Head {0}</h1>"
+            "<p>{0} is what the long story is about<ol><li>{0} eggs<li>{0} spoons of milk</ol></div>"
+            "<section>Made by Example Ltd for {0}</section>")
+    assert texts_of(spark, [("http://h.com/", page.format(f"w{i}")) for i in range(n)]) == [
+        f"Head w{i} w{i} is what the long story is about w{i} eggs w{i} spoons of milk" for i in range(n)]
+
+
+def test_links_in_an_article_stay(spark):
+    page = ("<div><a href=/>Item {0}</a></div><article><p>the long story about {0}"
+            "<ul><li><a href=/b>Source {0}</a></ul></article>")
+    assert texts_of(spark, [("http://h.com/", page.format(f"w{i}")) for i in range(9)]) == [
+        f"the long story about w{i} Source w{i}" for i in range(9)]
+
+
 @pytest.mark.parametrize("name", ["comments", "comment-list", "cookie-banner", "disqus_thread", "consent"])
 def test_comments_and_consent_notices_go_however_long(name):
     page = f"<article><p>the story</article><div class='{name}'><p>{'I liked it very much. ' * 60}</div>"

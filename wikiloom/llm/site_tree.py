@@ -3,14 +3,21 @@
 A page is a tree of elements. The pages of one host are merged into a site
 style tree whose branches are the element paths (tag and class of every block
 element from the root). For each branch the tree knows on how many pages it
-occurs, which texts it holds and how its neighbours are laid out. Both are
-weighed by entropy: a branch that holds the same text on every page is worth
-nothing, one that differs from page to page is worth 1.
+occurs, which texts it holds, how they open and how its neighbours are laid out.
+All are weighed by entropy: a branch that holds the same text on every page is
+worth nothing, one that differs from page to page is worth 1.
 
-    content      = 1 - mean over the branch's texts of log(pages with it) / log(pages of the site)
+    texts        = 1 - mean over the branch's texts of log(pages with it) / log(pages of the site)
+    openings     = the same for the first three words, each weighed by its pages
+    content      = the smaller of texts and openings
     presentation = entropy of the layouts around the branch, to the base of its pages
     importance   = 0.9 content + 0.1 presentation
 
+Openings tell lines that are filled in for every page, such as "(c) Example Ltd -"
+and a name. A text that is a link has no words of its own, so all such texts open
+alike, except in an <article> or <main> beside other text; this tells menus whose
+links differ. The openings of the branch that holds most of a page's text don't count.
+
 Copies count as one page: those whose longest text is the same in the branch
 that holds most of their text. On sites of more than 100 pages, shares of the
 pages count as they would on 100, so a branch with a limited set of texts does
@@ -52,6 +59,8 @@ MIN_IMPORTANCE = 0.3
 ARTICLE_CHARS = 300
 # Pages above which only a text's share of them counts.
 FULL_SITE = 100
+# Words by which a text's opening is known.
+OPENING_WORDS = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -283,39 +292,53 @@ def _article(found: list[Block], low: frozenset[int] = frozenset()) -> list[Bloc
     return out
 
 
-def _body(found: list[Block]) -> int:
-    """What copies of a page have in common: the longest text of the branch
-    that holds most of the page's text."""
+def _body(found: list[Block]) -> tuple[str, int]:
+    """The branch that holds most of a page's text, and what copies of the page
+    have in common: the longest text there."""
     found = _article(found) or found
     sizes: dict[str, int] = {}
     for path, text, *_ in found:
         sizes[path] = sizes.get(path, 0) + len(text)
     main = max(sizes, key=sizes.__getitem__, default="")
-    return _hash(max((text for path, text, *_ in found if path == main), key=len, default=""))
+    return main, _hash(max((text for path, text, *_ in found if path == main), key=len, default=""))
+
+
+def _opening(block: Block, in_article: bool) -> int:
+    if not in_article and all(p.linked or not p.text.strip() for p in block.pieces):
+        return _hash("<a>")
+    return _hash(" ".join(block.text.split(None, OPENING_WORDS)[:OPENING_WORDS]))
+
+
+# What is observed of a branch.
+_LAYOUT, _TEXT, _OPENING = range(3)
 
 
 def _observations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per page and branch: its distinct texts, and the layout around it. The
-    root branch stands for the page itself."""
+    """Per page and branch: its distinct texts, their openings, and the layout
+    around it. The root branch stands for the page itself."""
     for batch in batches:
         rows = []
         for host, page in zip(batch["host"], batch["html"]):
-            seen: dict[str, set[int]] = {}
+            seen: dict[str, set[tuple[int, int]]] = {}
             layout: dict[str, list[str]] = {}
             found = blocks(page)
             if not found:
                 continue
-            body = _body(found)
-            for path, text, *_ in found:
-                seen.setdefault(path, set()).add(_hash(text))
-                up, _, own = path.rpartition("/")
+            main, body = _body(found)
+            has_article = any(block.outside for block in found)
+            for block in found:
+                values = seen.setdefault(block.path, set())
+                values.add((_TEXT, _hash(block.text)))
+                if block.path != main:
+                    values.add((_OPENING, _opening(block, has_article and not block.outside)))
+                up, _, own = block.path.rpartition("/")
                 layout.setdefault(up, []).append(own)
-            rows.append((host, body, _ROOT, True, 0))
-            for path, texts in seen.items():
+            rows.append((host, body, _ROOT, _LAYOUT, 0))
+            for path, values in seen.items():
                 branch = _hash(path)
-                rows.append((host, body, branch, True, _hash(" ".join(layout[path.rpartition("/")[0]]))))
-                rows += [(host, body, branch, False, t) for t in texts]
-        yield pd.DataFrame(rows, columns=["host", "body", "branch", "is_layout", "value"])
+                rows.append((host, body, branch, _LAYOUT, _hash(" ".join(layout[path.rpartition("/")[0]]))))
+                rows += [(host, body, branch, kind, value) for kind, value in values]
+        yield pd.DataFrame(rows, columns=["host", "body", "branch", "kind", "value"])
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
@@ -323,17 +346,21 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     branch a hash of the element path and copies counted as one page.
     ``pages`` holds host and html."""
     seen = pages.select("host", "html").mapInPandas(
-        _observations, "host string, body long, branch long, is_layout boolean, value long").distinct()
-    values = seen.groupBy("host", "branch", "is_layout", "value").agg(F.count("value").alias("k"))
-    layout = F.col("is_layout")
+        _observations, "host string, body long, branch long, kind int, value long").distinct()
+    values = seen.groupBy("host", "branch", "kind", "value").agg(F.count("value").alias("k"))
+    layout, opening = F.col("kind") == _LAYOUT, F.col("kind") == _OPENING
     # Copies can differ in layout, so a branch's layouts sum to its pages or a few more.
     sums = staged(values.groupBy("host", "branch").agg(
         F.sum(F.when(layout, F.col("k"))).alias("pages"),
         F.sum(F.when(layout, F.col("k") * F.log("k"))).alias("layout_sum"),
-        F.avg(F.when(~layout, F.log("k"))).alias("text_mean")), "branch_sums")
+        F.avg(F.when(F.col("kind") == _TEXT, F.log("k"))).alias("text_mean"),
+        (F.sum(F.when(opening, F.col("k") * F.log("k"))) / F.sum(F.when(opening, F.col("k")))).alias("opening_mean")),
+        "branch_sums")
     site = sums.where(F.col("branch") == _ROOT).select("host", F.col("pages").alias("site_pages"))
     n = F.col("site_pages")
-    content = F.least(F.lit(1.0), (F.log(n) - F.col("text_mean")) / F.log(F.least(n, F.lit(FULL_SITE))))
+    # A branch that holds most of the text wherever it occurs has no openings.
+    common = F.greatest("text_mean", "opening_mean")
+    content = F.least(F.lit(1.0), (F.log(n) - common) / F.log(F.least(n, F.lit(FULL_SITE))))
     presentation = F.when(F.col("pages") > 1, 1 - F.col("layout_sum") / F.col("pages") / F.log("pages")).otherwise(1.0)
     return (sums.where(F.col("branch") != _ROOT).join(site, "host")
             .select("host", "branch", "pages", F.when(n > 1, 0.9 * content + 0.1 * presentation)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from wikiloom.operators import neighbors as N
 from wikiloom.operators import retrieve as R
 from wikiloom.operators import vectors as V
 from wikiloom.plans import retrieval as RP
@@ -126,3 +127,18 @@ def test_space_scope_limits_candidates(spark):
     rows = {(r.question_id, r.rank): r.chunk_id
             for r in R.space_scoped_top_k(q, c, spaces, 5).collect()}
     assert rows == {(1, 1): "x", (2, 1): "a", (2, 2): "b", (2, 3): "x"}
+
+
+def test_neighbors_across_lists_are_exact(spark):
+    rng = np.random.default_rng(5)
+    # Made-up vectors: some topics, copies, and strays between the topics.
+    rows = np.concatenate([rng.normal(size=(12, 8)).repeat(40, axis=0) + 0.4 * rng.normal(size=(480, 8)),
+                           np.ones((30, 8)), rng.normal(size=(60, 8))]).astype(np.float32)
+    chunks = spark.createDataFrame([(f"c{i}", r.tolist()) for i, r in enumerate(rows)], "chunk_id string, embedding array<float>")
+
+    def found(df):
+        return sorted((r.chunk_id, r.rank, r.neighbor_id, r.score) for r in df.collect())
+
+    want = found(R.related_chunks(chunks, 5))
+    got = found(N.nearest_chunks(chunks, 5, block_rows=50, query_rows=40, list_rows=20))
+    assert got == want and len(want) == 5 * len(rows)

@@ -67,10 +67,10 @@ def fit_lists(vectors: np.ndarray, lists: int, iterations: int = ITERATIONS) ->
     return centroids
 
 
-def train_lists(vectors: DataFrame, lists: int, n_vectors: int) -> DataFrame:
+def train_lists(vectors: DataFrame, lists: int, n_vectors: int, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(list_id, embedding): centroids fitted in one task on at most about
-    SAMPLE_ROWS of the ``n_vectors`` vectors, chosen by a hash of chunk_id."""
-    share = int(1e6 * min(1.0, SAMPLE_ROWS / max(1, n_vectors)))
+    ``sample_rows`` of the ``n_vectors`` vectors, chosen by a hash of chunk_id."""
+    share = int(1e6 * min(1.0, sample_rows / max(1, n_vectors)))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         found = fit_lists(np.stack(rows.sort_values("chunk_id")["embedding"]), lists)

@@ -22,7 +22,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,6 +31,7 @@ from pyspark.sql.window import Window
 QUERY_BLOCK_ROWS = 65536
 ITEM_BLOCK_ROWS = 65536
 _SUB_BLOCK = 64
+_GROUPED = 32
 
 
 def _type_of(df: DataFrame, col: str) -> str:
@@ -40,53 +42,112 @@ def _blocks(rows: int, per_block: int) -> int:
     return max(1, math.ceil(rows / per_block))
 
 
-def _scorer(k, qkey, ikey, exclude_self, decimals):
-    # How far apart two scores that tie can be.
-    slack = 1e-9 if decimals is None else 1e-9 + 10.0 ** -decimals
-
-    def score(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({qkey: pd.Series([], dtype=object),
-                              ikey: pd.Series([], dtype=object),
-                              "score": pd.Series([], dtype="float64")})
-        if q.empty or items.empty:
-            return empty
-        qv = np.stack(q["embedding"].to_numpy()).astype(np.float64)
-        iv = np.stack(items["embedding"].to_numpy()).astype(np.float64)
-        qn = np.sqrt(np.einsum("ij,ij->i", qv, qv))
-        inn = np.sqrt(np.einsum("ij,ij->i", iv, iv))
-        ikeys = items[ikey].to_numpy()
-        qkeys = q[qkey].to_numpy()
-        # Rank of each item key in ascending order, for tie-breaking.
-        key_rank = np.empty(len(ikeys), dtype=np.int64)
-        key_rank[np.argsort(ikeys.astype(str) if ikeys.dtype == object else ikeys,
-                            kind="stable")] = np.arange(len(ikeys))
-        out_q, out_i, out_s = [], [], []
-        for a in range(0, len(qv), _SUB_BLOCK):
-            b = min(a + _SUB_BLOCK, len(qv))
-            # A matrix product is fast, but how it rounds depends on a pair's
-            # place in the block. It only picks the pairs that can matter.
-            rough = (qv[a:b] @ iv.T) / np.outer(qn[a:b], inn)
-            if exclude_self:
-                rough[qkeys[a:b, None] == ikeys[None, :]] = -np.inf
-            for r in range(b - a):
-                idx = np.flatnonzero(rough[r] > -np.inf)
-                if k is not None and len(idx) > k:
-                    kth = np.partition(rough[r][idx], len(idx) - k)[len(idx) - k]
-                    idx = idx[rough[r][idx] >= kth - slack]
-                # These are summed in a fixed order, so equal pairs tie.
-                row = np.einsum("id,d->i", iv[idx], qv[a + r]) / (qn[a + r] * inn[idx])
-                if decimals is not None:
-                    row = row.round(decimals)
-                if k is not None and len(idx) > k:
-                    best = np.lexsort((key_rank[idx], -row))[:k]
-                    idx, row = idx[best], row[best]
-                out_q.append(np.repeat(qkeys[a + r:a + r + 1], len(idx)))
-                out_i.append(ikeys[idx])
-                out_s.append(row)
-        if not out_q:
-            return empty
-        return pd.DataFrame({qkey: np.concatenate(out_q), ikey: np.concatenate(out_i),
-                             "score": np.concatenate(out_s)})
+def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The rows of an Arrow column of equally long vectors, as stored."""
+    lengths = pc.min_max(pc.list_value_length(vectors)).as_py()
+    if lengths["min"] != lengths["max"]:
+        raise ValueError(f"vectors of {lengths['min']} to {lengths['max']} components can't be compared")
+    flat = pc.list_flatten(vectors).combine_chunks()
+    return flat.to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _units(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the rows that have a direction, these rows at unit length
+    in single precision, and the lengths of all rows."""
+    norms, units = np.empty(len(rows)), np.empty(rows.shape, dtype=np.float32)
+    for a in range(0, len(rows), 4096):
+        part = rows[a:a + 4096].astype(np.float64)
+        norms[a:a + 4096] = np.sqrt(np.einsum("ij,ij->i", part, part))
+        with np.errstate(all="ignore"):
+            units[a:a + 4096] = part / norms[a:a + 4096, None]
+    sound = np.flatnonzero((norms > 0) & np.isfinite(norms))
+    return sound, units[sound], norms
+
+
+def _needed(rows: np.ndarray, by_key: np.ndarray, copies: int) -> np.ndarray:
+    """Of equal rows the first ``copies`` by key: the others can't be among the best."""
+    row = np.ascontiguousarray(rows[by_key]).view(f"V{rows.dtype.itemsize * rows.shape[1]}").ravel()
+    _, first, group = np.unique(row, return_index=True, return_inverse=True)
+    if len(first) == len(rows):
+        return np.arange(len(rows))
+    order = np.argsort(group, kind="stable")
+    starts = np.r_[0, np.cumsum(np.bincount(group))[:-1]]
+    return np.sort(by_key[order[np.arange(len(order)) - starts[group[order]] < copies]])
+
+
+def _best_pairs(qv, iv, qcode, icode, key_rank, k, decimals, least):
+    """(query, item, score) places of every query's best ``k`` items."""
+    q_at, q_unit, qn = _units(qv)
+    i_at, i_unit, inn = _units(iv)
+    if not len(q_at) or not len(i_at):
+        return
+    # How far a rough score can be off, and how far apart two scores that tie can be.
+    slack = (qv.shape[1] + 8) * 2.5e-7 + (0 if decimals is None else 10.0 ** -decimals)
+    own = np.argsort(icode[i_at], kind="stable")
+    own_codes = icode[i_at][own]
+    groups = len(i_at) // _GROUPED
+    for a in range(0, len(q_at), _SUB_BLOCK):
+        at = q_at[a:a + _SUB_BLOCK]
+        # A matrix product is fast, but how it rounds depends on a pair's
+        # place in the block. It only picks the pairs that can matter.
+        rough = q_unit[a:a + _SUB_BLOCK] @ i_unit.T
+        if qcode is not None:
+            ends = zip(np.searchsorted(own_codes, qcode[at]), np.searchsorted(own_codes, qcode[at], "right"))
+            for r, (x, y) in enumerate(ends):
+                rough[r, own[x:y]] = -np.inf
+        bar = np.full(len(at), np.finfo(np.float32).min)
+        if k is not None and len(i_at) > k:
+            tops = rough
+            if groups >= 4 * k:
+                # The best of each group: k groups that reach a score hold k pairs that do.
+                tops = rough[:, :groups].copy()
+                for x in range(groups, groups * _GROUPED, groups):
+                    np.maximum(tops, rough[:, x:x + groups], out=tops)
+            bar = np.maximum(bar, np.partition(tops, tops.shape[1] - k, axis=1)[:, -k] - slack)
+        if least is not None:
+            bar = np.maximum(bar, least[at] - slack)
+        near = np.flatnonzero(rough >= bar.astype(np.float32)[:, None])
+        r, i = near // len(i_at), i_at[near % len(i_at)]
+        score = np.empty(len(near))
+        for x in range(0, len(near), 16384):
+            # These are summed in a fixed order, so equal pairs tie.
+            q_part, i_part = at[r[x:x + 16384]], i[x:x + 16384]
+            score[x:x + 16384] = np.einsum("id,id->i", iv[i_part].astype(np.float64), qv[q_part].astype(np.float64)) / (
+                qn[q_part] * inn[i_part])
+        if decimals is not None:
+            score = score.round(decimals)
+        if k is not None:
+            order = np.lexsort((key_rank[i], -score, r))
+            r, i, score = r[order], i[order], score[order]
+            best = np.arange(len(r)) - np.searchsorted(r, r) < k
+            r, i, score = r[best], i[best], score[best]
+        yield at[r], i, score
+
+
+def scorer(k: int | None, qkey: str, ikey: str, exclude_self: bool = False, decimals: int | None = None):
+    """Scores a block of queries (qkey, embedding) against a block of items
+    (ikey, embedding): every query's best ``k``, as (qkey, ikey, score). Queries
+    can bring the score that a pair must reach to count, as ``least``."""
+
+    def score(q: pa.Table, items: pa.Table) -> pa.Table:
+        found = []
+        if q.num_rows and items.num_rows:
+            qkeys, ikeys = q[qkey].combine_chunks(), items[ikey].combine_chunks()
+            codes = pc.fill_null(pa.chunked_array([ikeys, qkeys.cast(ikeys.type)]).combine_chunks().dictionary_encode().indices, -1) \
+                .to_numpy(zero_copy_only=False) if exclude_self else np.zeros(len(ikeys), dtype=np.int64)
+            icode, qcode = codes[:len(ikeys)], codes[len(ikeys):] if exclude_self else None
+            iv, by_key = matrix(items["embedding"]), pc.array_sort_indices(ikeys).to_numpy()
+            key_rank = np.empty(len(ikeys), dtype=np.int64)
+            key_rank[by_key] = np.arange(len(ikeys))
+            kept = np.arange(len(ikeys))
+            if k is not None:
+                kept = _needed(iv, by_key, k + (np.unique(icode, return_counts=True)[1].max() if exclude_self else 0))
+            least = q["least"].to_numpy() if "least" in q.column_names else None
+            found = [(qkeys.take(pa.array(a)), ikeys.take(pa.array(kept[b])), pa.array(s)) for a, b, s in _best_pairs(
+                matrix(q["embedding"]), iv[kept], qcode, icode[kept], key_rank[kept], k, decimals, least)]
+        kinds = (q[qkey].type, items[ikey].type, pa.float64())
+        columns = zip(*found) if found else [()] * 3
+        return pa.table([pa.chunked_array(list(c), type=t) for c, t in zip(columns, kinds)], names=[qkey, ikey, "score"])
     return score
 
 
@@ -126,7 +187,7 @@ def score_blocks(queries: DataFrame, items: DataFrame, k: int | None, *,
     schema = (f"{qkey} {_type_of(queries, qkey)}, {ikey} {_type_of(items, ikey)}, "
               "score double")
     return (q.groupBy(*group).cogroup(it.groupBy(*group))
-            .applyInPandas(_scorer(k, qkey, ikey, exclude_self, decimals), schema))
+            .applyInArrow(scorer(k, qkey, ikey, exclude_self, decimals), schema))
 
 
 def rank_top_k(candidates: DataFrame, k: int, qkey: str, ikey: str) -> DataFrame:

@@ -16,6 +16,7 @@ from wikiloom.operators import curate as M
 from wikiloom.operators import dedupe as D
 from wikiloom.operators import embed as E
 from wikiloom.operators import keywords as KW
+from wikiloom.operators import neighbors as N
 from wikiloom.operators import retrieve as R
 from wikiloom.operators import topics as T
 from wikiloom.operators import vectors as V
@@ -87,7 +88,7 @@ def space_scoped_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_K) ->
 
 
 def related_chunks(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
-    return R.related_chunks(_chunk_vectors(spark, tables_dir), k)
+    return N.nearest_chunks(_chunk_vectors(spark, tables_dir), k)
 
 
 def lookup_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:

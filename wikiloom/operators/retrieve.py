@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -186,8 +187,12 @@ def score_blocks(queries: DataFrame, items: DataFrame, k: int | None, *,
     group = [*scope_cols, "_qb", "_ib"]
     schema = (f"{qkey} {_type_of(queries, qkey)}, {ikey} {_type_of(items, ikey)}, "
               "score double")
-    return (q.groupBy(*group).cogroup(it.groupBy(*group))
-            .applyInArrow(scorer(k, qkey, ikey, exclude_self, decimals), schema))
+    score = scorer(k, qkey, ikey, exclude_self, decimals)
+
+    def pairs(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        return score(*(pa.Table.from_pandas(x, preserve_index=False) for x in (q, items))).to_pandas()
+
+    return q.groupBy(*group).cogroup(it.groupBy(*group)).applyInPandas(pairs, schema)
 
 
 def rank_top_k(candidates: DataFrame, k: int, qkey: str, ikey: str) -> DataFrame:

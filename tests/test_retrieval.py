@@ -1,7 +1,11 @@
 """Retrieval against brute-force numpy scoring, block-layout independence,
 and the hand-worked ranking example."""
 
+import tracemalloc
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +146,32 @@ def test_neighbors_across_lists_are_exact(spark):
     want = found(R.related_chunks(chunks, 5))
     got = found(N.nearest_chunks(chunks, 5, block_rows=50, query_rows=40, list_rows=20))
     assert got == want and len(want) == 5 * len(rows)
+
+
+def test_scoring_a_block_takes_little_memory_beyond_it():
+    vectors = np.random.default_rng(5).normal(size=(40_000, 64)).astype(np.float32)
+
+    def table(key, rows):
+        return pa.table({key: np.arange(len(rows)), "embedding": pa.ListArray.from_arrays(
+            np.arange(len(rows) + 1) * 64, rows.ravel())})
+
+    questions, chunks = table("question_id", vectors[:100]), table("chunk_id", vectors)
+    tracemalloc.start()
+    try:
+        best = R.scorer(1, "question_id", "chunk_id")(questions, chunks)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert best["chunk_id"].to_pylist() == list(range(100))
+    assert peak < 2.5 * vectors.nbytes
+
+
+def test_equal_vectors_are_kept_as_often_as_they_can_count():
+    rng = np.random.default_rng(6)
+    rows, by_key = rng.normal(size=(300, 4)).astype(np.float32)[rng.integers(0, 300, 900)], rng.permutation(900).astype(np.uint64)
+    seen, wanted = Counter(), []
+    for at in by_key.tolist():
+        seen[rows[at].tobytes()] += 1
+        if seen[rows[at].tobytes()] <= 2:
+            wanted.append(at)
+    assert R._needed(rows, by_key, 2).tolist() == sorted(wanted)

@@ -22,7 +22,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -31,7 +30,7 @@ from pyspark.sql.window import Window
 
 QUERY_BLOCK_ROWS = 65536
 ITEM_BLOCK_ROWS = 65536
-_SUB_BLOCK = 64
+_SUB_BLOCK = 32
 _GROUPED = 32
 
 
@@ -62,18 +61,39 @@ def _units(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         with np.errstate(all="ignore"):
             units[a:a + 4096] = part / norms[a:a + 4096, None]
     sound = np.flatnonzero((norms > 0) & np.isfinite(norms))
-    return sound, units[sound], norms
+    return sound, _rows(units, sound), norms
+
+
+def _rows(rows: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """The rows at the places ``kept``, in order; not copied if it is all of them."""
+    return rows if len(kept) == len(rows) else rows[kept]
+
+
+def _repeated(rows: np.ndarray) -> np.ndarray:
+    """Whether another row may be equal, by a number formed from each row's bits.
+    Equal rows always share it; few others do."""
+    bits = np.ascontiguousarray(rows).view(f"u{rows.dtype.itemsize}")
+    marks = np.zeros(len(rows), dtype=np.uint64)
+    for column in bits.T:
+        marks = (marks ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        marks ^= marks >> np.uint64(32)
+    _, group, size = np.unique(marks, return_inverse=True, return_counts=True)
+    return size[group] > 1
 
 
 def _needed(rows: np.ndarray, by_key: np.ndarray, copies: int) -> np.ndarray:
     """Of equal rows the first ``copies`` by key: the others can't be among the best."""
-    row = np.ascontiguousarray(rows[by_key]).view(f"V{rows.dtype.itemsize * rows.shape[1]}").ravel()
-    _, first, group = np.unique(row, return_index=True, return_inverse=True)
-    if len(first) == len(rows):
+    repeated = _repeated(rows)
+    if not repeated.any():
         return np.arange(len(rows))
+    by_key = by_key[repeated[by_key]]
+    row = np.ascontiguousarray(rows[by_key]).view(f"V{rows.dtype.itemsize * rows.shape[1]}").ravel()
+    group = np.unique(row, return_inverse=True)[1]
     order = np.argsort(group, kind="stable")
     starts = np.r_[0, np.cumsum(np.bincount(group))[:-1]]
-    return np.sort(by_key[order[np.arange(len(order)) - starts[group[order]] < copies]])
+    needed = ~repeated
+    needed[by_key[order[np.arange(len(order)) - starts[group[order]] < copies]]] = True
+    return np.flatnonzero(needed)
 
 
 def _best_pairs(qv, iv, qcode, icode, key_rank, k, decimals, least):
@@ -145,7 +165,7 @@ def scorer(k: int | None, qkey: str, ikey: str, exclude_self: bool = False, deci
                 kept = _needed(iv, by_key, k + (np.unique(icode, return_counts=True)[1].max() if exclude_self else 0))
             least = q["least"].to_numpy() if "least" in q.column_names else None
             found = [(qkeys.take(pa.array(a)), ikeys.take(pa.array(kept[b])), pa.array(s)) for a, b, s in _best_pairs(
-                matrix(q["embedding"]), iv[kept], qcode, icode[kept], key_rank[kept], k, decimals, least)]
+                matrix(q["embedding"]), _rows(iv, kept), qcode, icode[kept], key_rank[kept], k, decimals, least)]
         kinds = (q[qkey].type, items[ikey].type, pa.float64())
         columns = zip(*found) if found else [()] * 3
         return pa.table([pa.chunked_array(list(c), type=t) for c, t in zip(columns, kinds)], names=[qkey, ikey, "score"])
@@ -187,12 +207,8 @@ def score_blocks(queries: DataFrame, items: DataFrame, k: int | None, *,
     group = [*scope_cols, "_qb", "_ib"]
     schema = (f"{qkey} {_type_of(queries, qkey)}, {ikey} {_type_of(items, ikey)}, "
               "score double")
-    score = scorer(k, qkey, ikey, exclude_self, decimals)
-
-    def pairs(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        return score(*(pa.Table.from_pandas(x, preserve_index=False) for x in (q, items))).to_pandas()
-
-    return q.groupBy(*group).cogroup(it.groupBy(*group)).applyInPandas(pairs, schema)
+    return q.groupBy(*group).cogroup(it.groupBy(*group)).applyInArrow(
+        scorer(k, qkey, ikey, exclude_self, decimals), schema)
 
 
 def rank_top_k(candidates: DataFrame, k: int, qkey: str, ikey: str) -> DataFrame:

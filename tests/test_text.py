@@ -2,7 +2,9 @@
 
 import html
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -106,3 +108,15 @@ def test_answer_questions(spark):
     questions = spark.read.parquet(os.path.join(data_dir("sf0.01"), "questions.parquet")).count()
     assert len(rows) == questions
     assert all(r.answer is not None and "Context:\n" not in r.answer for r in rows)
+
+
+def test_texts_without_references_are_not_copied_to_python():
+    texts = pa.array(["x" * 100_000] * 100 + [None, "a &amp; b"])
+    tracemalloc.start()
+    try:
+        decoded = T._unescape_batch(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert decoded.to_pylist() == ["x" * 100_000] * 100 + [None, "a & b"]
+    assert peak < 100_000

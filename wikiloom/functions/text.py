@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import html
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # Characters that count as whitespace, as a regex class: the characters for
 # which Python's str.isspace() is true, written so that Java and RE2 read it
@@ -48,8 +49,11 @@ def strip_markup(c) -> Column:
     return F.regexp_replace(out, _ANY_TAG, " ")
 
 
-def _unescape_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda s: s if s is None else html.unescape(s))
+def _unescape_batch(texts: pa.Array) -> pa.Array:
+    # Only texts with an ampersand become Python strings.
+    found = pc.fill_null(pc.match_substring(texts, "&"), False)
+    decoded = pa.array([html.unescape(t.as_py()) for t in texts.filter(found)], texts.type)
+    return pc.replace_with_mask(texts, found, decoded)
 
 
 _UDFS: dict = {}
@@ -57,7 +61,7 @@ _UDFS: dict = {}
 
 def _unescape_udf():
     if "unescape" not in _UDFS:
-        _UDFS["unescape"] = pandas_udf(_unescape_batch, "string")
+        _UDFS["unescape"] = arrow_udf(_unescape_batch, "string")
     return _UDFS["unescape"]
 
 

@@ -3,6 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
+from wikiloom.plans.landing import landed_table
 from wikiloom.sources.tables import BATCH_BYTES, read_table
 
 
@@ -13,3 +14,14 @@ def test_batches_of_long_texts_are_small(spark, scratch):
         lambda batches: (pd.DataFrame({"n": [int(b["html"].str.len().sum())]}) for b in batches), "n long").collect()
     assert sum(r.n for r in sizes) == 2000 * 20000
     assert max(r.n for r in sizes) <= 1.1 * BATCH_BYTES
+
+
+def test_landed_items_move_in_small_batches_too(spark, scratch):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, str(16 * BATCH_BYTES))
+    try:
+        landed_table(spark, scratch, "page_feed")
+        assert int(spark.conf.get(limit).rstrip("b")) == BATCH_BYTES
+    finally:
+        spark.conf.set(limit, before)

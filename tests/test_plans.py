@@ -47,6 +47,11 @@ def test_top_k_is_blocked_and_group_limited(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_generation_has_one_python_worker_per_task(spark):
+    plan = _plan(answers.generate_answers(spark, data_dir("sf0.01")))
+    assert plan.split("\n\n")[0].count("ArrowEvalPython") == 1
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(vectors.vector_quality(spark, data_dir("sf0.01")))
     assert "embedded_at" not in plan.split("ReadSchema:")[1].split("\n")[0]

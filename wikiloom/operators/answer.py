@@ -147,7 +147,10 @@ def fit_prompt(tok, context: str, question: str, max_tokens: int = PROMPT_TOKENS
 def fitted_prompts(questions: DataFrame, contexts: DataFrame, max_tokens: int = PROMPT_TOKENS,
                    tokenizer_factory: Callable[[], object] | None = None) -> DataFrame:
     """One prompt per question within the generator's limit (see
-    :func:`fit_prompt`), and whether it was cut."""
+    :func:`fit_prompt`), and whether it was cut.
+
+    The prompts are written first. A task that fits prompts and generates from
+    them holds two Python workers, each with its own models."""
     make = tokenizer_factory or default_tokenizer()
     key = factory_key(make)
 
@@ -158,10 +161,10 @@ def fitted_prompts(questions: DataFrame, contexts: DataFrame, max_tokens: int =
                                columns=["text", "truncated"])
 
     udf = pandas_udf(fit, "text string, truncated boolean")
-    return (questions.select("question_id", "question")
-            .join(contexts.select("question_id", "context"), "question_id", "left")
-            .select("question_id", udf("context", "question").alias("t"))
-            .select("question_id", F.col("t.text").alias("prompt"), "t.truncated"))
+    return staged(questions.select("question_id", "question")
+                  .join(contexts.select("question_id", "context"), "question_id", "left")
+                  .select("question_id", udf("context", "question").alias("t"))
+                  .select("question_id", F.col("t.text").alias("prompt"), "t.truncated"), "prompts")
 
 
 class ExtractiveGenerator:

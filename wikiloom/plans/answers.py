@@ -59,7 +59,7 @@ def answer_from_tables(questions: DataFrame, chunks: DataFrame, chunk_vectors: D
     """
     hits = staged(R.top_k_per_question(question_vectors, chunk_vectors, k), "hits")
     context = R.build_context(questions, R.lookup_chunks(hits, chunks))
-    prompts = staged(AN.fitted_prompts(questions, context, tokenizer_factory=tokenizer_factory), "prompts")
+    prompts = AN.fitted_prompts(questions, context, tokenizer_factory=tokenizer_factory)
     answers = AN.generate_answers(prompts, generator_factory)
     found = hits.groupBy("question_id").agg(F.count("chunk_id").cast("int").alias("n_hits"),
                                             F.max("score").alias("top_score"))
